@@ -19,7 +19,7 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -39,7 +39,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
 
     def key(r):
-        return tuple((x is None, round(x, 6) if isinstance(x, float) else str(x)) for x in r)
+        out = []
+        for x in r:
+            if x is None:
+                out.append((2, 0.0, ""))
+            elif isinstance(x, (int, float)) and not isinstance(x, bool):
+                out.append((0, float(f"{float(x):.6g}"), ""))
+            else:
+                out.append((1, 0.0, str(x)))
+        return tuple(out)
 
     return sorted(rows, key=key)
 
