@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .quantiles import exact_quantiles, quantile_columns
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -108,7 +109,7 @@ def quality_report(df: DataFrame) -> DataFrame:
 
 def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Quartiles, mean, whiskers (furthest points within 1.5 IQR) and outlier count per group."""
-    data = df.filter(F.col(value).isNotNull())
+    data = materialize(df.select(*by, value).filter(F.col(value).isNotNull()))
     q = quantile_columns(
         exact_quantiles(data, value, [0.25, 0.5, 0.75], by), by, {0.25: "q1", 0.5: "median", 0.75: "q3"}
     )
@@ -129,7 +130,7 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 
 def histogram(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
     """Equal-width bins from min to max (last bin closed), with mean and median on every row."""
-    data = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    data = materialize(df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v")))
     stats = data.agg(
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.avg("_v").alias("mean"), F.count("*").alias("_n")
     ).withColumn("_nb", F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1)))

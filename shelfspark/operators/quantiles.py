@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
 
 def _state_schema(by: list[str], df: DataFrame) -> T.StructType:
     fields = [df.schema[c] for c in by]
@@ -109,11 +111,13 @@ def exact_quantiles(
     """Quantiles with linear interpolation between order statistics, per group.
 
     Returns the group columns, ``p`` and ``value``; groups with no non-null
-    values are absent.
+    values are absent. The (group, value) projection is materialised once,
+    since every refinement pass rereads it.
     """
     by = list(by or [])
+    df = materialize(df.select(*by, value).filter(F.col(value).isNotNull()))
     stats = (
-        df.filter(F.col(value).isNotNull())
+        df
         .groupBy(*by)
         .agg(
             F.count(value).alias("_n"),

@@ -15,11 +15,16 @@ ROADSHOW_CHANNEL = "Bookfair - Roadshow"
 def unique_sales(sales: DataFrame, key: str = "sale_id") -> DataFrame:
     """One row per sale line.
 
-    Repeated loads of a line are exact copies, so any copy may be kept; the
-    de-duplication is a hash exchange on the line id, which has no hot keys.
-    Select the needed columns first so only those travel through the shuffle.
+    Repeated loads of a line are exact copies in every column, so distinct
+    rows of any projection that includes the line id are exactly one row per
+    line. ``distinct`` plans as a hash aggregate on the projected columns
+    (partial de-duplication before the exchange, no sort, no hot keys since
+    the line id is in the key); select the needed columns first so only those
+    travel through the shuffle.
     """
-    return sales.dropDuplicates([key])
+    if key not in sales.columns:
+        raise ValueError(f"{key} must be among the selected columns")
+    return sales.distinct()
 
 
 def reassign_channel(
