@@ -431,7 +431,13 @@ UNION ALL SELECT 'top', CAST(r AS INTEGER), term, CAST(c AS DOUBLE) FROM top WHE
 def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rate: float = 7.8) -> DataFrame:
     """Product master with TF-IDF keywords of each book's description and converted prices."""
     raw = read_table(spark, root, "raw_catalog").withColumn("key", C.digits_only(F.col("barcode")))
-    order = F.struct((-F.coalesce(F.length("description"), F.lit(-1))).alias("a"), F.col("description").alias("b"))
+    order = F.struct(
+        (-F.coalesce(F.length("description"), F.lit(-1))).alias("a"),
+        F.col("description").isNull().alias("b"),
+        F.col("description").alias("c"),
+        F.col("price").isNull().alias("d"),
+        F.col("price").alias("e"),
+    )
     recs = raw.groupBy("key").agg(
         F.min_by(F.struct("description", "price"), order).alias("r")
     ).select("key", "r.description", "r.price")
@@ -454,7 +460,8 @@ def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rat
 KEYWORD_ENRICHED_CATALOG_SQL = "WITH " + _tfidf_sql(
     """rk0 AS (SELECT *, regexp_replace(barcode, '[^0-9]', '', 'g') AS key,
                 ROW_NUMBER() OVER (PARTITION BY regexp_replace(barcode, '[^0-9]', '', 'g')
-                                   ORDER BY COALESCE(length(description), -1) DESC, description NULLS LAST) AS rn
+                                   ORDER BY COALESCE(length(description), -1) DESC, description NULLS LAST,
+                                            price NULLS LAST) AS rn
          FROM raw_catalog),
 docs AS (SELECT key, description, price FROM rk0 WHERE rn = 1)""",
     5,

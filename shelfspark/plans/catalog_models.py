@@ -162,6 +162,12 @@ def save_catalog_model(spark: SparkSession, root: str, path: str) -> DataFrame:
     return A.apply_model(rows, state, cols, "key", "code")
 
 
+def catalog_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per-record bottleneck codes of the trained catalog autoencoder (train and test rows)."""
+    rows, cols, params, state, _ = train_catalog_model(spark, root)
+    return A.apply_model(rows, state, cols, "key", "code")
+
+
 def _test_reconstructions(spark: SparkSession, root: str):
     rows, cols, params, state, _ = train_catalog_model(spark, root)
     test = rows.filter(F.col("split") == "test")

@@ -39,3 +39,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duckdb_frame(sf001, sql), rtol=1e-6)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    assert_same(job(spark, odd), duckdb_frame(odd, sql), rtol=1e-6)
