@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +48,12 @@ def profile_table(df: DataFrame) -> DataFrame:
 
     text = _long_form(df, strings, "string").filter(F.col("value").isNotNull())
     freq = text.groupBy("column", "value").agg(F.count("*").alias("freq"))
-    w = Window.partitionBy("column").orderBy(F.col("freq").desc(), F.col("value").asc())
-    tops = freq.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
-        "column", F.col("value").alias("top"), "freq"
-    )
-    uniq = freq.groupBy("column").agg(F.count("*").alias("unique"))
+    # Most frequent value per column (ties: smallest) as a partially aggregated
+    # min_by, so a column's distinct values are never ranked in one task.
+    best = F.min_by(F.struct("value", "freq"), F.struct((-F.col("freq")).alias("a"), F.col("value").alias("b")))
+    per_col = freq.groupBy("column").agg(best.alias("_b"), F.count("*").alias("unique"))
+    tops = per_col.select("column", F.col("_b.value").alias("top"), F.col("_b.freq").alias("freq"))
+    uniq = per_col.select("column", "unique")
 
     nums = _long_form(df, numbers, "double").filter(F.col("value").isNotNull())
     moments = nums.groupBy("column").agg(

@@ -57,8 +57,12 @@ def client_share(sales: DataFrame) -> DataFrame:
     per = sales.filter(F.col("clients").isNotNull()).groupBy("channel", "clients").agg(
         revenue().alias("revenue")
     )
-    total = F.sum("revenue").over(Window.partitionBy("channel"))
-    return per.withColumn("share_pct", F.try_divide(F.col("revenue"), total) * F.lit(100.0))
+    # Channel totals come from a second aggregate joined back (one row per
+    # channel), not a window: a channel's clients never meet in one task.
+    totals = per.groupBy("channel").agg(F.sum("revenue").alias("_total"))
+    return per.join(totals, "channel").select(
+        "channel", "clients", "revenue", (F.try_divide(F.col("revenue"), F.col("_total")) * F.lit(100.0)).alias("share_pct")
+    )
 
 
 def top_clients(sales: DataFrame, k: int = 5) -> DataFrame:

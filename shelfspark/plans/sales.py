@@ -509,6 +509,41 @@ def profile_sales_table(spark: SparkSession, root: str) -> DataFrame:
     return profile.profile_table(read_table(spark, root, "book_sales"))
 
 
+def _profile_sql() -> str:
+    kinds = [
+        ("sale_id", "num"), ("trandate", "other"), ("location", "text"), ("product", "text"), ("channel", "text"),
+        ("clients", "text"), ("quantity", "num"), ("price", "num"), ("discount", "num"), ("amount", "num"),
+        ("entered_at", "other"),
+    ]
+    parts = []
+    for c, kind in kinds:
+        base = f"SELECT '{c}' AS \"column\", COUNT({c}) AS count, COUNT(*) - COUNT({c}) AS nulls"
+        if kind == "text":
+            top = (f"(SELECT {c} FROM book_sales WHERE {c} IS NOT NULL GROUP BY {c} "
+                   f"ORDER BY COUNT(*) DESC, {c} LIMIT 1)")
+            freq = (f"(SELECT COUNT(*) FROM book_sales WHERE {c} IS NOT NULL GROUP BY {c} "
+                    f"ORDER BY COUNT(*) DESC, {c} LIMIT 1)")
+            rest = (f", COUNT(DISTINCT {c}) AS \"unique\", {top} AS top, {freq} AS freq, "
+                    "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+                    "CAST(NULL AS DOUBLE) AS p25, CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, "
+                    "CAST(NULL AS DOUBLE) AS max")
+        elif kind == "num":
+            x = f"CAST({c} AS DOUBLE)"
+            rest = (", CAST(NULL AS BIGINT) AS \"unique\", CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq, "
+                    f"AVG({x}) AS mean, STDDEV_SAMP({x}) AS std, MIN({x}) AS min, quantile_cont({x}, 0.25) AS p25, "
+                    f"quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, MAX({x}) AS max")
+        else:
+            rest = (", CAST(NULL AS BIGINT) AS \"unique\", CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq, "
+                    "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+                    "CAST(NULL AS DOUBLE) AS p25, CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, "
+                    "CAST(NULL AS DOUBLE) AS max")
+        parts.append(base + rest + " FROM book_sales")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_SALES_TABLE_SQL = _profile_sql()
+
+
 def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
     """Calendar parts and quarter labels for every distinct sale date."""
     return reports.calendar_columns(read_table(spark, root, "book_sales").select("trandate").distinct())

@@ -33,6 +33,7 @@ CASES = [
     (q.zero_price_products, q.ZERO_PRICE_PRODUCTS_SQL),
     (q.distinct_barcodes, q.DISTINCT_BARCODES_SQL),
     (q.calendar_columns, q.CALENDAR_COLUMNS_SQL),
+    (q.profile_sales_table, q.PROFILE_SALES_TABLE_SQL),
     (q.crosstab_channel_return, q.CROSSTAB_CHANNEL_RETURN_SQL),
     (q.box_stats, q.BOX_STATS_SQL),
     (q.amount_histogram, q.AMOUNT_HISTOGRAM_SQL),
