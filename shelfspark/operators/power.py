@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .regression import gram_exprs, gram_from_row
 
 
@@ -128,8 +129,10 @@ def yeo_johnson_fit(
     Returns a DataFrame of (group columns, lambda, mean, std, loglik).
     """
     spark = df.sparkSession
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x")).agg(
-        F.count("*").alias("_c")
+    counts = materialize(
+        df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x")).agg(
+            F.count("*").alias("_c")
+        )
     )
     stats = counts.groupBy(*by).agg(
         F.sum("_c").alias("_n"),
@@ -141,7 +144,7 @@ def yeo_johnson_fit(
     else:
         one = stats.first()
         base = counts.withColumns({c: F.lit(one[c]) for c in ["_n", "_slog", "_xm"]})
-    base = base.cache()
+    base = materialize(base)
     keys = [tuple(r[c] for c in by) for r in stats.select(*by).collect()] if by else [()]
     centres = {k: (lo + hi) / 2.0 for k in keys}
     half = {k: (hi - lo) / 2.0 for k in centres}
@@ -182,14 +185,25 @@ def yeo_johnson_fit(
     else:
         lam, ll = best[()]
         fitted = base.withColumns({"lambda": F.lit(float(lam)), "loglik": F.lit(float(ll))})
-    fitted = fitted.withColumn("_t", yeo_johnson(F.col("_x"), F.col("lambda")))
+    shift = yeo_johnson(F.col("_xm"), F.col("lambda"))
+    fitted = fitted.withColumn("_t", yeo_johnson(F.col("_x"), F.col("lambda")) - shift).withColumn("_shift", shift)
     moments = fitted.groupBy(*by, "lambda", "loglik").agg(
-        (F.sum(F.col("_c") * F.col("_t")) / F.sum("_c")).alias("mean"),
+        (F.sum(F.col("_c") * F.col("_t")) / F.sum("_c")).alias("_mt"),
         F.sum(F.col("_c") * F.col("_t") * F.col("_t")).alias("_tt"),
         F.sum("_c").alias("_n"),
+        F.first("_shift").alias("_shift"),
     )
-    std = F.sqrt(F.greatest(F.col("_tt") / F.col("_n") - F.col("mean") * F.col("mean"), F.lit(0.0)))
-    return moments.select(*by, "lambda", "mean", std.alias("std"), "loglik")
+    std = F.sqrt(F.greatest(F.col("_tt") / F.col("_n") - F.col("_mt") * F.col("_mt"), F.lit(0.0)))
+    return moments.select(*by, "lambda", (F.col("_shift") + F.col("_mt")).alias("mean"), std.alias("std"), "loglik")
+
+
+def yeo_johnson_fit_columns(df: DataFrame, cols: list[str], by: list[str], **kw) -> DataFrame:
+    """Fit several columns in the same passes: the values are stacked with their column name as a key."""
+    long = df.select(
+        *by,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in cols])).alias("_r"),
+    ).select(*by, "_r._column", "_r._value")
+    return yeo_johnson_fit(long, "_value", [*by, "_column"], **kw)
 
 
 def yeo_johnson_apply(df: DataFrame, value: str, params: DataFrame, by: list[str], out: str) -> DataFrame:

@@ -437,9 +437,10 @@ def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFram
 def yeo_johnson_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, maximum-likelihood Yeo-Johnson transforms of quantity and discount, standardised."""
     lines = sale_lines(spark, root, ["channel", "quantity", "discount"])
+    fitted = power.yeo_johnson_fit_columns(lines, ["quantity", "discount"], ["channel"])
     out = lines
     for col, name in [("quantity", "quantity_t"), ("discount", "discount_t")]:
-        params = power.yeo_johnson_fit(lines, col, ["channel"])
+        params = fitted.filter(F.col("_column") == col).drop("_column")
         out = power.yeo_johnson_apply(out, col, params, ["channel"], name)
     return out.select("sale_id", "channel", "quantity_t", "discount_t")
 

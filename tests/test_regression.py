@@ -161,3 +161,35 @@ def test_split_is_stable_and_near_share(spark, sf001):
     assert a.exceptAll(b).count() == 0
     share = a.filter("split = 'test'").count() / a.count()
     assert abs(share - 0.2) < 0.01
+
+
+def _yj(x, lam):
+    x = np.asarray(x, float)
+    out = np.empty_like(x)
+    p = x >= 0
+    out[p] = np.log1p(x[p]) if lam == 0 else ((x[p] + 1) ** lam - 1) / lam
+    out[~p] = -np.log1p(-x[~p]) if lam == 2 else -((1 - x[~p]) ** (2 - lam) - 1) / (2 - lam)
+    return out
+
+
+def _yj_loglik(x, lam):
+    t = _yj(x, lam)
+    return -len(x) / 2 * math.log(t.var()) + (lam - 1) * np.sum(np.sign(x) * np.log1p(np.abs(x)))
+
+
+def test_yeo_johnson_lambda_is_the_maximum(spark, sf001):
+    from shelfspark.operators import power
+    from shelfspark.plans.sales import sale_lines
+
+    lines = sale_lines(spark, sf001, ["channel", "quantity", "discount"])
+    fitted = power.yeo_johnson_fit_columns(lines, ["quantity", "discount"], ["channel"]).collect()
+    pdf = lines.toPandas()
+    grid = np.linspace(-5, 5, 4001)
+    for r in fitted:
+        x = pdf.loc[pdf["channel"] == r["channel"], r["_column"]].dropna().to_numpy(float)
+        best = max(_yj_loglik(x, v) for v in grid)
+        got = _yj_loglik(x, r["lambda"])
+        assert got >= best - 1e-6 * abs(best)
+        t = _yj(x, r["lambda"])
+        assert r["mean"] == pytest.approx(t.mean(), rel=1e-6, abs=1e-9)
+        assert r["std"] == pytest.approx(t.std(), rel=1e-6)
