@@ -221,3 +221,13 @@ def reconstruction_errors(spark: SparkSession, root: str) -> DataFrame:
 
     w = Window.orderBy(F.col("mae_over_range").desc(), F.col("feature"))
     return out.select("feature", "mse", "mae", "mae_over_range", F.row_number().over(w).alias("worst_rank"))
+
+
+def compare_keywords(spark: SparkSession, root: str, complete: Callable[[str], str] | None = None) -> DataFrame:
+    """TF-IDF keywords and text-model keywords side by side for every record."""
+    rec = scraped_records(spark, root)
+    tfidf = text.tfidf_keywords(rec, "key", "description", 5).withColumnRenamed("keywords", "tfidf_keywords")
+    model = text.model_keywords(rec, "key", "description", complete or frequent_words_model(5), 5).withColumnRenamed(
+        "keywords", "model_keywords"
+    )
+    return tfidf.join(model, "key", "left")

@@ -455,3 +455,34 @@ def lifecycle_curve_transformed(spark: SparkSession, root: str) -> DataFrame:
     lam = float(params.first()["lambda"])
     return t.groupBy("Quarters_since_first").agg(F.avg("_t").alias("mean_transformed")).withColumn("lambda", F.lit(lam))
 
+
+
+def revenue_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Actual revenue next to the prediction of the model fitted on the training split."""
+    df = model_rows(spark, root).withColumn(
+        "split", F.when(F.pmod(F.col("sale_id"), F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train"))
+    )
+    f = R.fit(R.gram(df.filter(F.col("split") == "train"), [*PREDICTORS, Y]), PREDICTORS, Y)
+    return df.select("sale_id", "split", F.col(Y).alias("actual"), f.fitted().alias("predicted"))
+
+
+def feature_importances(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Predictors ranked by their signed OLS coefficient (largest first)."""
+    _, _, f = _fit(spark, root, CANDIDATES)
+    rows = sorted(zip(CANDIDATES, map(float, f.coef[1:])), key=lambda t: (-t[1], t[0]))[:n]
+    return _frame(spark, [(i + 1, t, c) for i, (t, c) in enumerate(rows)], "rank int, term string, coef double")
+
+
+def polynomial_trend(spark: SparkSession, root: str, degree: int = 2) -> DataFrame:
+    """Per predictor, a polynomial fit of revenue on its powers (one Gram pass for all predictors)."""
+    df = model_rows(spark, root)
+    powers = {f"{c}_pow{d}": F.pow(F.col(c), d) for c in PREDICTORS for d in range(2, degree + 1)}
+    wide = df.select(Y, *PREDICTORS, *[e.alias(k) for k, e in powers.items()])
+    g = R.gram(wide, [*PREDICTORS, *powers, Y])
+    rows = []
+    for c in PREDICTORS:
+        terms = [c, *[f"{c}_pow{d}" for d in range(2, degree + 1)]]
+        f = R.fit(g, terms, Y)
+        for t, b in zip(["intercept", *terms], f.coef):
+            rows.append((c, t, float(b), float(f.r2)))
+    return _frame(spark, rows, "predictor string, term string, coef double, r2 double")
