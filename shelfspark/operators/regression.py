@@ -279,11 +279,9 @@ def stepwise(g: Gram, xs: list[str], y: str, sle: float = 0.1, sls: float = 0.1)
             else:
                 break
         key = frozenset(chosen)
-        if not changed or (key in seen and changed and out and out[-1][0] == stage and key != frozenset()):
+        if not changed or key in seen:
             break
         seen.add(key)
-        if len(out) > 10 * len(xs) + 10:
-            break
     return out
 
 

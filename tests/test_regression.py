@@ -193,3 +193,19 @@ def test_yeo_johnson_lambda_is_the_maximum(spark, sf001):
         t = _yj(x, r["lambda"])
         assert r["mean"] == pytest.approx(t.mean(), rel=1e-6, abs=1e-9)
         assert r["std"] == pytest.approx(t.std(), rel=1e-6)
+
+
+def test_stepwise_on_a_hand_built_gram():
+    rng = np.random.default_rng(5)
+    n = 400
+    a, b, noise = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    y = 3 * a + 0.5 * b + rng.normal(size=n)
+    cols = np.column_stack([a, b, noise, y])
+    mean = cols.mean(0)
+    cross = (cols - mean).T @ (cols - mean)
+    g = R.Gram(["a", "b", "noise", "y"], n, mean, cross)
+    steps = R.stepwise(g, ["a", "b", "noise"], "y", 0.1, 0.1)
+    assert [(s[1], s[2]) for s in steps][:2] == [("a", 1), ("b", 1)]
+    assert all(s[1] != "noise" or s[2] == -1 for s in steps) or "noise" not in [s[1] for s in steps]
+    fwd = R.forward_selection(g, ["a", "b", "noise"], "y", 0.05)
+    assert [t for _, t, _ in fwd][:2] == ["a", "b"]
