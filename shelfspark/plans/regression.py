@@ -486,3 +486,27 @@ def polynomial_trend(spark: SparkSession, root: str, degree: int = 2) -> DataFra
         for t, b in zip(["intercept", *terms], f.coef):
             rows.append((c, t, float(b), float(f.r2)))
     return _frame(spark, rows, "predictor string, term string, coef double, r2 double")
+
+
+MODEL_ROWS_CTE = """s AS (SELECT DISTINCT * FROM book_sales),
+m AS (SELECT sale_id, CAST(amount AS DOUBLE) AS amount, CAST(quantity AS DOUBLE) AS quantity,
+             CAST(discount AS DOUBLE) AS discount, CAST(price AS DOUBLE) AS price
+      FROM s WHERE amount IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL AND price IS NOT NULL)"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {MODEL_ROWS_CTE},
+p AS (SELECT {", ".join(f"AVG({c}) AS m_{c}, STDDEV_SAMP({c}) AS s_{c}" for c in FEATURE_COLUMNS)} FROM m)
+SELECT sale_id, {", ".join(f"CASE WHEN s_{c} = 0 THEN NULL ELSE ({c} - m_{c}) / s_{c} END AS {c}_z" for c in FEATURE_COLUMNS)}
+FROM m, p"""
+
+FEATURE_INTERACTIONS_SQL = f"""WITH {MODEL_ROWS_CTE}
+SELECT sale_id, 'quantity_discount' AS term, quantity * discount AS value FROM m
+UNION ALL SELECT sale_id, 'quantity_price', quantity * price FROM m
+UNION ALL SELECT sale_id, 'discount_price', discount * price FROM m"""
+
+ONE_HOT_FEATURES_SQL = """WITH s AS (SELECT DISTINCT sale_id, channel, location FROM book_sales),
+lv AS (SELECT DISTINCT 'channel' AS feature, channel AS level FROM s WHERE channel IS NOT NULL
+       UNION SELECT DISTINCT 'location', location FROM s WHERE location IS NOT NULL)
+SELECT s.sale_id, lv.feature, lv.level,
+       CAST(CASE WHEN lv.feature = 'channel' AND s.channel = lv.level THEN 1
+                 WHEN lv.feature = 'location' AND s.location = lv.level THEN 1 ELSE 0 END AS INTEGER) AS indicator
+FROM s CROSS JOIN lv"""

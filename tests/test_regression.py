@@ -209,3 +209,18 @@ def test_stepwise_on_a_hand_built_gram():
     assert all(s[1] != "noise" or s[2] == -1 for s in steps) or "noise" not in [s[1] for s in steps]
     fwd = R.forward_selection(g, ["a", "b", "noise"], "y", 0.05)
     assert [t for _, t, _ in fwd][:2] == ["a", "b"]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (q.standardize_features, q.STANDARDIZE_FEATURES_SQL),
+        (q.feature_interactions, q.FEATURE_INTERACTIONS_SQL),
+        (q.one_hot_features, q.ONE_HOT_FEATURES_SQL),
+    ],
+    ids=["standardize_features", "feature_interactions", "one_hot_features"],
+)
+def test_feature_jobs_match_sql(spark, sf001, job, sql):
+    from compare import assert_same, duckdb_frame
+
+    assert_same(job(spark, sf001), duckdb_frame(sf001, sql), rtol=1e-7)
