@@ -231,3 +231,47 @@ def compare_keywords(spark: SparkSession, root: str, complete: Callable[[str], s
         "keywords", "model_keywords"
     )
     return tfidf.join(model, "key", "left")
+
+
+def _variance_filter_sql() -> str:
+    from . import catalog as K
+
+    dim = C.DIMENSIONS
+    factor = f"CASE WHEN lower(regexp_extract(dimensions, '{dim}', 4)) IN ('cm', 'centimeters', 'centimetres') THEN 0.393701 ELSE 1.0 END"
+
+    def part(i: int) -> str:
+        return f"CASE WHEN regexp_matches(dimensions, '{dim}') THEN round(TRY_CAST(regexp_extract(dimensions, '{dim}', {i}) AS DOUBLE) * {factor}, 2) END"
+
+    mixed, single = K._MIXED, K._SINGLE
+    weight = f"""round(CASE WHEN regexp_matches(lower(item_weight), '{mixed}')
+        THEN TRY_CAST(regexp_extract(lower(item_weight), '{mixed}', 1) AS DOUBLE) * 16.0
+             + TRY_CAST(regexp_extract(lower(item_weight), '{mixed}', 2) AS DOUBLE)
+        ELSE TRY_CAST(regexp_extract(lower(item_weight), '{single}', 1) AS DOUBLE) * CASE
+          WHEN regexp_extract(lower(item_weight), '{single}', 2) IN ('ounces', 'ounce', 'oz') THEN 1.0
+          WHEN regexp_extract(lower(item_weight), '{single}', 2) IN ('pounds', 'pound', 'lbs', 'lb') THEN 16.0
+          WHEN regexp_extract(lower(item_weight), '{single}', 2) IN ('grams', 'gram', 'g') THEN 0.035274
+          WHEN regexp_extract(lower(item_weight), '{single}', 2) IN ('kilograms', 'kilogram', 'kg') THEN 35.274 END END, 2)"""
+    count = "CAST(TRY_CAST(replace(regexp_extract({x}, '([0-9][0-9,]*)', 1), ',', '') AS BIGINT) AS DOUBLE)"
+    price_v = "TRY_CAST(replace(regexp_extract(price, '([0-9][0-9,]*(?:\\.[0-9]+)?)', 1), ',', '') AS DOUBLE)"
+    exprs = {
+        "price": f"CASE WHEN contains(price, 'EUR') OR contains(price, '€') THEN round({price_v} * 1.08, 2) ELSE {price_v} END",
+        "rating": "round(TRY_CAST(regexp_extract(rating, '([0-9]+(?:\\.[0-9]+)?)\\s*out of', 1) AS DOUBLE), 1)",
+        "number_of_reviews": count.format(x="number_of_reviews"),
+        "print_length": count.format(x="print_length"),
+        "weight_oz": f"CASE WHEN {weight} = 0 THEN NULL ELSE {weight} END",
+        "length": part(1),
+        "width": part(2),
+        "height": part(3),
+        "age": K.AGE_SQL_EXPR.format(x="reading_age"),
+        "best_sellers_rank": "CAST(TRY_CAST(replace(regexp_extract(best_sellers_rank, '#([0-9][0-9,]*) in Books', 1), ',', '') AS BIGINT) AS DOUBLE)",
+    }
+    feats = ", ".join(f"{e} AS {n}" for n, e in exprs.items())
+    rows = " UNION ALL ".join(f"SELECT '{n}' AS feature, VAR_POP({n}) AS variance FROM f" for n in NUMERIC_FEATURES)
+    return f"""WITH {K.DEDUPE_CTE},
+f AS (SELECT {feats} FROM d),
+v AS ({rows})
+SELECT feature, variance, COALESCE(variance > 0.01, false) AS kept,
+       CAST(ROW_NUMBER() OVER (ORDER BY variance DESC NULLS LAST, feature) AS INTEGER) AS rank FROM v"""
+
+
+VARIANCE_FILTER_SQL = _variance_filter_sql()

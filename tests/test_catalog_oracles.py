@@ -49,3 +49,9 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_same(job(spark, odd), duckdb_frame(odd, sql), rtol=1e-6)
+
+
+def test_variance_filter_matches_sql(spark, sf001):
+    from shelfspark.plans import catalog_models as m
+
+    assert_same(m.variance_filter(spark, sf001), duckdb_frame(sf001, m.VARIANCE_FILTER_SQL), rtol=1e-6)
