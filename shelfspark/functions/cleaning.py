@@ -217,3 +217,13 @@ def canonical_format(c: Column, keep: list[str] = CANONICAL_FORMATS) -> Column:
     )
     s = F.regexp_replace(s, r"[ \-]", "_")
     return F.when(s.isin(*keep), s)
+
+
+def safe_key(c: Column, max_length: int = 200) -> Column:
+    """Path-safe key: reserved and control characters to '_', space runs collapsed, leading and
+    trailing spaces and dots stripped, cut to ``max_length``; nothing left gives 'unnamed'."""
+    s = F.regexp_replace(c, r'[<>:"/\\|?*\p{Cc}]', "_")
+    s = F.regexp_replace(s, r"\s+", " ")
+    s = F.regexp_replace(s, r"^[ .]+|[ .]+$", "")
+    s = F.substring(s, 1, max_length)
+    return F.when(F.length(s) > 0, s).otherwise(F.lit("unnamed"))

@@ -203,6 +203,16 @@ def image_candidates(root: Node) -> list[str]:
     return [u for u in out if u and not u.startswith("data:image")]
 
 
+def first_product_link(root: Node) -> str | None:
+    """First search-result link to a product page ('/dp/') that has text; offer listings are skipped."""
+    results = [a for item in root.find_all(cls={"s-result-item"}) for a in item.find_all("a")]
+    for a in results or list(root.find_all("a")):
+        href = a.attrs.get("href") or ""
+        if "/dp/" in href and "offer-listing" not in href and a.text().strip():
+            return href
+    return None
+
+
 def _ancestors(n: Node) -> Iterator[Node]:
     p = n.parent
     while p is not None:
@@ -227,7 +237,7 @@ PAGE_FIELDS = (
     "title string, rating_text string, reviews_text string, availability string, description string, "
     "features string, authors string, link string, book_format string, price_text string, "
     "details map<string,string>, fields map<string,string>, image_url string, image_score int, "
-    "parse_error string"
+    "result_link string, parse_error string"
 )
 
 
@@ -271,6 +281,7 @@ def extract_page(html: str) -> dict:
     out["details"] = detail_pairs(root)
     out["fields"] = {re.sub(r"[^a-z0-9]", "", k.lower()): v for k, v in out["details"].items()}
     out["image_url"], out["image_score"] = best_image(image_candidates(root))
+    out["result_link"] = first_product_link(root)
     out["parse_error"] = None
     return out
 

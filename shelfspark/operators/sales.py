@@ -115,3 +115,22 @@ def flag_keywords(title: Column, keywords: list[str], whole_word: bool = False)
         for k in keywords:
             hit = hit | F.contains(low, F.lit(k.lower()))
     return F.coalesce(hit, F.lit(False)).cast("int")
+
+
+def slice_sales(
+    df: DataFrame,
+    channel: str | None = None,
+    product: str | None = None,
+    after: str | None = None,
+    from_year: int | None = None,
+) -> DataFrame:
+    """Optional equality and date filters: ``after`` is strict, ``from_year`` inclusive."""
+    if channel is not None:
+        df = df.filter(F.col("channel") == channel)
+    if product is not None:
+        df = df.filter(F.col("product") == product)
+    if after is not None:
+        df = df.filter(F.col("trandate") > F.lit(after).cast("date"))
+    if from_year is not None:
+        df = df.filter(F.col("trandate") >= F.make_date(F.lit(from_year), F.lit(1), F.lit(1)))
+    return df

@@ -53,6 +53,11 @@ def best_image_url(spark: SparkSession, root: str) -> DataFrame:
     return extracted(spark, root).select(*KEYS, "image_url", "image_score")
 
 
+def first_product_link(spark: SparkSession, root: str) -> DataFrame:
+    """First product link among the search results of each stored page (NULL on product pages)."""
+    return extracted(spark, root).select(*KEYS, F.col("result_link").alias("link"))
+
+
 def _field(name: str) -> F.Column:
     return F.element_at(F.col("fields"), F.lit(name))
 

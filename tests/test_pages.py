@@ -73,3 +73,11 @@ def test_every_stored_page_gives_a_row(spark, sf001):
     assert q.product_page_extraction(spark, sf001).count() == pages
     pairs = q.page_detail_pairs(spark, sf001)
     assert pairs.groupBy("query", "fetched_at", "label").count().filter("count > 1").count() == 0
+
+
+def test_first_product_link_skips_offers_and_empty_links():
+    # made-up search result page
+    html = """<div class="s-result-item"><a href="/gp/offer-listing/X">offers</a><a href="/dp/B1"></a>
+    <a href="/dp/B2/ref">Book two</a></div>"""
+    assert P.first_product_link(P.parse_html(html)) == "/dp/B2/ref"
+    assert P.first_product_link(P.parse_html("<p>none</p>")) is None

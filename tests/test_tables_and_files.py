@@ -64,3 +64,20 @@ def test_polynomial_trend_matches_polyfit(spark, sf001):
     assert got[("quantity", "quantity_pow2")] == pytest.approx(c[0], rel=1e-6)
     assert got[("quantity", "quantity")] == pytest.approx(c[1], rel=1e-6)
     assert got[("quantity", "intercept")] == pytest.approx(c[2], rel=1e-6, abs=1e-6)
+
+
+def test_safe_key_and_slices(spark):
+    from pyspark.sql import functions as F
+
+    from shelfspark.functions import cleaning as C
+    from shelfspark.operators import sales as S
+
+    df = spark.createDataFrame([('a/b:c  d.',), ('...',), ("x" * 300,)], "k string")
+    got = [r[0] for r in df.select(C.safe_key(df["k"])).collect()]
+    assert got == ["a_b_c d", "unnamed", "x" * 200]
+    lines = spark.createDataFrame(
+        [(1, "Retail", "P1", "2023-12-31"), (2, "Retail", "P1", "2024-01-01"), (3, "Wholesale", "P2", "2022-06-01")],
+        "sale_id int, channel string, product string, trandate string",
+    ).withColumn("trandate", F.to_date("trandate"))
+    assert [r["sale_id"] for r in S.slice_sales(lines, channel="Retail", after="2023-12-31").collect()] == [2]
+    assert sorted(r["sale_id"] for r in S.slice_sales(lines, from_year=2023).collect()) == [1, 2]
