@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from .quantiles import exact_quantiles, quantile_columns
+from .quantiles import approx_quantiles, exact_quantiles, quantile_columns
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -22,8 +22,12 @@ def _long_form(df: DataFrame, cols: list[str], cast: str) -> DataFrame:
     return df.select(F.explode(arr).alias("r")).select("r.column", "r.value")
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """One row per column: count and nulls; unique/top/freq for text; moments and quartiles for numbers."""
+def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """One row per column: count and nulls; unique/top/freq for text; moments and quartiles for numbers.
+
+    Quartiles are exact (linear interpolation) unless ``approximate``, which
+    uses one ``percentile_approx`` pass with rank error about n/accuracy.
+    """
     fields = df.schema.fields
     strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
     numbers = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
@@ -62,11 +66,11 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quarts = quantile_columns(
-        exact_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"]),
-        ["column"],
-        {0.25: "p25", 0.5: "p50", 0.75: "p75"},
-    )
+    if approximate:
+        q = approx_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"], accuracy)
+    else:
+        q = exact_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"])
+    quarts = quantile_columns(q, ["column"], {0.25: "p25", 0.5: "p50", 0.75: "p75"})
     return (
         base.join(uniq, "column", "left")
         .join(tops, "column", "left")
@@ -175,3 +179,29 @@ def normal_fit(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
         "mean",
         "std",
     )
+
+
+def density_curve(df: DataFrame, value: str, points: int = 200, bins: int = 2048, bandwidth: float | None = None) -> DataFrame:
+    """Gaussian kernel density of ``value`` on ``points`` grid points, from counts in fine bins.
+
+    One aggregation gives the counts per bin (bounded by ``bins``); the kernel
+    is applied to the binned counts on the driver. The default bandwidth is
+    Silverman's rule, 1.06 * std * n^(-1/5).
+    """
+    import numpy as np
+
+    data = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    st = data.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.stddev_samp("_v").alias("sd"), F.count("*").alias("n")).first()
+    spark = df.sparkSession
+    if st["n"] == 0:
+        return spark.createDataFrame([], "x double, density double")
+    lo, hi, n = float(st["lo"]), float(st["hi"]), int(st["n"])
+    width = (hi - lo) / bins if hi > lo else 1.0
+    idx = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
+    counts = dict(data.groupBy(idx.alias("b")).count().collect())
+    centres = lo + (np.arange(bins) + 0.5) * width
+    weights = np.array([counts.get(i, 0) for i in range(bins)], dtype=float)
+    h = bandwidth or (1.06 * float(st["sd"] or 0.0) * n ** (-0.2)) or width
+    grid = np.linspace(lo - 3 * h, hi + 3 * h, points)
+    dens = (weights[None, :] * np.exp(-0.5 * ((grid[:, None] - centres[None, :]) / h) ** 2)).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    return spark.createDataFrame([(float(x), float(d)) for x, d in zip(grid, dens)], "x double, density double")

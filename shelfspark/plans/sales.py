@@ -627,6 +627,11 @@ SELECT bin, blo AS lo, bhi AS hi, count / (n * (bhi - blo)) AS density,
        mean, std FROM h"""
 
 
+def amount_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    """Kernel density curve of line revenue, from binned counts."""
+    return profile.density_curve(sale_lines(spark, root, ["amount"]), "amount", points)
+
+
 def approx_sales_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of line revenue per channel, one aggregation pass."""
     return quantiles.approx_quantiles(

@@ -81,3 +81,16 @@ def test_safe_key_and_slices(spark):
     ).withColumn("trandate", F.to_date("trandate"))
     assert [r["sale_id"] for r in S.slice_sales(lines, channel="Retail", after="2023-12-31").collect()] == [2]
     assert sorted(r["sale_id"] for r in S.slice_sales(lines, from_year=2023).collect()) == [1, 2]
+
+
+def test_density_integrates_to_one_and_profile_approximate(spark, sf001):
+    from shelfspark.operators import profile
+    from shelfspark.plans import sales
+
+    rows = sales.amount_density(spark, sf001).collect()
+    xs = np.array([r["x"] for r in rows])
+    ds = np.array([r["density"] for r in rows])
+    assert np.trapezoid(ds, xs) == pytest.approx(1.0, abs=0.02)
+    exact = {r["column"]: r["p50"] for r in profile.profile_table(sales.sale_lines(spark, sf001, ["quantity"])).collect()}
+    approx = {r["column"]: r["p50"] for r in profile.profile_table(sales.sale_lines(spark, sf001, ["quantity"]), approximate=True).collect()}
+    assert approx["quantity"] == pytest.approx(exact["quantity"], rel=0.05)
