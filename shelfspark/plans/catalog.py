@@ -363,6 +363,16 @@ tf AS (SELECT *, count / SUM(count) OVER (PARTITION BY key) AS tf FROM tc)"""
 TERM_FREQUENCIES_SQL = f"WITH {TERMS_CTE} SELECT key, term, count, tf FROM tf"
 
 
+def inverse_doc_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency and inverse document frequency ln(N / (df + 1)) of every kept description word."""
+    return text.inverse_doc_frequencies(scraped_records(spark, root), "key", "description")
+
+
+INVERSE_DOC_FREQUENCIES_SQL = f"""WITH {TERMS_CTE},
+n AS (SELECT COUNT(*) AS n FROM d)
+SELECT term, COUNT(*) AS df, ln(MAX(n.n) / (COUNT(*) + 1)) AS idf FROM tf, n GROUP BY term"""
+
+
 def _tfidf_sql(docs_cte: str, top_n: int) -> str:
     return f"""{docs_cte},
 tok AS (SELECT key, regexp_extract_all(lower(description), '[\\p{{L}}\\p{{N}}_]+') AS l FROM docs),

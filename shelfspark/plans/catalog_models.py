@@ -111,6 +111,25 @@ def model_keywords(spark: SparkSession, root: str, complete: Callable[[str], str
     return text.model_keywords(scraped_records(spark, root), "key", "description", complete or frequent_words_model(k), k)
 
 
+# model matrix ---------------------------------------------------------------------------
+
+CATEGORICAL_FEATURES = ["book_format", "reading_age"]
+
+
+def catalog_feature_matrix(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
+    """The catalog's model matrix and its feature names (see ``features.feature_matrix``)."""
+    return features.feature_matrix(record_features(spark, root), "key", NUMERIC_FEATURES, CATEGORICAL_FEATURES, seed)
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: seeded 80/20 split and the standardised feature vector.
+
+    Numeric catalog features, then canonical-format and age-band indicators;
+    NULLs filled with column means, scaling fitted on the train rows only.
+    """
+    return catalog_feature_matrix(spark, root)[0]
+
+
 # autoencoders ---------------------------------------------------------------------------
 
 def autoencoder_features(spark: SparkSession, root: str, threshold: float = 0.01):

@@ -25,6 +25,7 @@ CASES = [
     (q.frequent_publishers, q.FREQUENT_PUBLISHERS_SQL),
     (q.catalog_quality_report, q.CATALOG_QUALITY_REPORT_SQL),
     (q.term_frequencies, q.TERM_FREQUENCIES_SQL),
+    (q.inverse_doc_frequencies, q.INVERSE_DOC_FREQUENCIES_SQL),
     (q.tfidf_keywords, q.TFIDF_KEYWORDS_SQL),
     (q.merge_keyword_lists, q.MERGE_KEYWORD_LISTS_SQL),
     (q.keyword_stats, q.KEYWORD_STATS_SQL),
