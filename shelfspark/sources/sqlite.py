@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 import sqlite3
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
@@ -90,3 +91,52 @@ def list_tables(path: str) -> list[str]:
         raise FileNotFoundError(path)
     with sqlite3.connect(f"file:{path}?mode=ro", uri=True) as con:
         return [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type='table' AND name NOT LIKE 'sqlite_%' ORDER BY name")]
+
+
+def _spark_type(declared: str) -> str:
+    """Spark type for a SQLite declared column type, by SQLite's type-affinity rules."""
+    t = (declared or "").upper()
+    if "INT" in t:
+        return "bigint"
+    if any(k in t for k in ("CHAR", "CLOB", "TEXT")):
+        return "string"
+    if "BLOB" in t:
+        return "binary"
+    if any(k in t for k in ("REAL", "FLOA", "DOUB")):
+        return "double"
+    return "string"
+
+
+def table_schema(path: str, table: str) -> str:
+    """DDL schema of a table from its declared column types."""
+    if not os.path.exists(path):
+        raise FileNotFoundError(path)
+    with sqlite3.connect(f"file:{path}?mode=ro", uri=True) as con:
+        cols = con.execute(f'PRAGMA table_info("{table}")').fetchall()
+    if not cols:
+        raise ValueError(f"no table {table} in {path}")
+    return ", ".join(f"`{c[1]}` {_spark_type(c[2])}" for c in cols)
+
+
+def export_database(spark: SparkSession, path: str, out: str, fmt: str = "parquet", partitions: int = 4,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Write every user table of a database file under ``out/<table>`` and report its rows and columns.
+
+    Each table is scanned in parallel rowid ranges and written by the
+    executors; its row count is observed during the write, so nothing is
+    read twice. A file without user tables is an error.
+    """
+    register(spark)
+    tables = list_tables(path)
+    if not tables:
+        raise ValueError(f"no user tables in {path}")
+    report = []
+    for t in tables:
+        df = read_sqlite(spark, path, t, table_schema(path, t), partitions=partitions)
+        obs = Observation(f"export_{t}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(f"{out.rstrip('/')}/{t}")
+        report.append((t, int(obs.get["rows"]), len(df.columns)))
+    return spark.createDataFrame(report, "table string, rows bigint, columns int")
