@@ -398,6 +398,33 @@ panel AS (
 QUARTERLY_DEMAND_PANEL_SQL = f"WITH {QUARTERLY_PANEL_CTE} SELECT * FROM panel"
 
 
+def monthly_demand_panel(spark: SparkSession, root: str, keywords: list[str] | None = None, horizon: int = 4) -> DataFrame:
+    """Gap-free monthly units per channel and book, with the previous and next ``horizon`` months.
+
+    The same panel as ``quarterly_demand_panel`` at month grain, for
+    forecasters that need finer targets.
+    """
+    lines = sale_lines(spark, root, ["trandate", "product", "channel", "clients", "quantity", "amount"])
+    products = read_table(spark, root, "book_products")
+    flags = panel.book_flags(products, keywords or panel.DEFAULT_SERIES_KEYWORDS)
+    return panel.period_panel(panel.panel_lines(lines, products), flags, "month", fill=0, horizon=horizon)
+
+
+# The quarterly statement with month indexes, labels and column names.
+MONTHLY_DEMAND_PANEL_SQL = (
+    QUARTERLY_PANEL_CTE.replace("year(s.trandate) * 4 + quarter(s.trandate) - 1 AS q", "year(s.trandate) * 12 + month(s.trandate) - 1 AS q")
+    .replace(
+        "CAST(q // 4 AS VARCHAR) || 'Q' || CAST(q % 4 + 1 AS VARCHAR) AS Current_quarter",
+        "CAST(q // 12 AS VARCHAR) || '-' || lpad(CAST(q % 12 + 1 AS VARCHAR), 2, '0') AS Current_month",
+    )
+    .replace("CAST(q % 4 + 1 AS INTEGER) AS Quarter_num", "CAST(q % 12 + 1 AS INTEGER) AS Month_num")
+    .replace("AS Quarters_since_first", "AS Months_since_first")
+    .replace("AS Previous_quarter_qty, qty AS Current_quarter_qty", "AS Previous_month_qty, qty AS Current_month_qty")
+    .replace("AS Next_Q", "AS Next_M")
+    + " SELECT * FROM panel"
+).replace("s AS (SELECT DISTINCT", "WITH s AS (SELECT DISTINCT", 1)
+
+
 def lifecycle_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean units per flagged retail book by quarters since its first sale."""
     return panel.lifecycle_curve(demand_panel(spark, root))

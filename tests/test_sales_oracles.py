@@ -26,6 +26,7 @@ CASES = [
     (q.daily_uplift, q.DAILY_UPLIFT_SQL),
     (q.holiday_impact, q.HOLIDAY_IMPACT_SQL),
     (q.quarterly_demand_panel, q.QUARTERLY_DEMAND_PANEL_SQL),
+    (q.monthly_demand_panel, q.MONTHLY_DEMAND_PANEL_SQL),
     (q.lifecycle_curve, q.LIFECYCLE_CURVE_SQL),
     (q.launch_summary, q.LAUNCH_SUMMARY_SQL),
     (q.title_search, q.TITLE_SEARCH_SQL),
