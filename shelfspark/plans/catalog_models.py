@@ -174,6 +174,24 @@ def denoising_autoencoder(spark: SparkSession, root: str, epochs: int = 100) ->
     return _history_frame(spark, history)
 
 
+def deep_autoencoder(spark: SparkSession, root: str, epochs: int = 200) -> DataFrame:
+    """Train the deep d-256-128-64-k autoencoder and report train and test loss per epoch.
+
+    Batch norm, leaky ReLU (0.2) and dropout (0.3) on the wide layers; AdamW
+    (decay 1e-4), an L1 penalty of 1e-4 on all parameters, gradients clipped
+    to norm 1, cosine annealing with warm restarts (20 epochs, doubling) and
+    early stopping after 20 epochs without a better test loss.
+    """
+    rows, cols, params = autoencoder_features(spark, root)
+    cfg = A.Config(
+        hidden=(256, 128, 64), code=max(1, min(64, len(cols) // 2)), deep=True, dropout=0.3, slope=0.2,
+        decoupled_decay=True, weight_decay=1e-4, l1=1e-4, clip=1.0, restart_period=20, restart_mult=2,
+        early_stop=20, epochs=epochs,
+    )
+    _, history = A.train(rows, cols, "split", cfg)
+    return _history_frame(spark, history)
+
+
 def save_catalog_model(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Train, store weights, scaler and feature names, and return per-row bottleneck codes."""
     rows, cols, params, state, _ = train_catalog_model(spark, root)
