@@ -72,3 +72,33 @@ def holiday_impact(sales: DataFrame, calendar: DataFrame, n: int = 30) -> DataFr
             F.avg("uplift_vs_rolling").alias("uplift_vs_rolling"),
         )
     )
+
+
+def holiday_window_uplift(sales: DataFrame, calendar: DataFrame, before: int = 3, after: int = 3) -> DataFrame:
+    """Per holiday name and day offset in [-before, after]: sale days found, their mean revenue and
+    its percent uplift over the ordinary-day mean (days that are holidays themselves included).
+
+    Each calendar row is expanded to its window of dates and joined with the
+    daily totals, so the work stays at one row per day however many lines
+    the days hold.
+    """
+    daily = tag_holidays(daily_revenue(sales), calendar)
+    ordinary = daily.agg(F.avg(F.when(~F.col("is_holiday"), F.col("revenue"))).alias("_ordinary"))
+    around = (
+        calendar.select("Date", "Holiday")
+        .distinct()
+        .select("Holiday", F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("day_offset"), "Date")
+        .select("Holiday", "day_offset", F.date_add(F.col("Date"), F.col("day_offset")).alias("trandate"))
+    )
+    per = around.join(daily.select("trandate", "revenue"), "trandate").groupBy("Holiday", "day_offset").agg(
+        F.count("*").alias("days"), F.avg("revenue").alias("mean_revenue")
+    )
+    return per.crossJoin(ordinary).select(
+        "Holiday",
+        "day_offset",
+        "days",
+        "mean_revenue",
+        (F.try_divide(F.col("mean_revenue") - F.col("_ordinary"), F.col("_ordinary")) * F.lit(100.0)).alias(
+            "uplift_vs_ordinary"
+        ),
+    )

@@ -351,6 +351,23 @@ SELECT c."Holiday" AS Holiday, COUNT(*) AS days, AVG(uplift_vs_ordinary) AS upli
 FROM u JOIN c ON u.trandate = c.trandate WHERE u.is_holiday GROUP BY 1"""
 
 
+def holiday_window_uplift(spark: SparkSession, root: str, before: int = 3, after: int = 3) -> DataFrame:
+    """Revenue uplift on the days around each holiday, by day offset, over the ordinary-day mean."""
+    return holidays.holiday_window_uplift(
+        sale_lines(spark, root, ["trandate", "amount"]), read_table(spark, root, "holiday_calendar"), before, after
+    )
+
+
+HOLIDAY_WINDOW_UPLIFT_SQL = f"""WITH {DAILY_UPLIFT_CTE},
+c AS (SELECT DISTINCT "Date" AS hdate, "Holiday" FROM holiday_calendar),
+o AS (SELECT c."Holiday", CAST(r.k AS INTEGER) AS day_offset, CAST(c.hdate + CAST(r.k AS INTEGER) AS DATE) AS trandate
+      FROM c, range(-3, 4) AS r(k)),
+ord AS (SELECT AVG(revenue) AS ordinary FROM t WHERE NOT is_holiday)
+SELECT o."Holiday" AS Holiday, o.day_offset, COUNT(*) AS days, AVG(t.revenue) AS mean_revenue,
+       (AVG(t.revenue) - MAX(ord.ordinary)) / MAX(ord.ordinary) * 100 AS uplift_vs_ordinary
+FROM o JOIN t ON o.trandate = t.trandate, ord GROUP BY 1, 2"""
+
+
 # demand panel -----------------------------------------------------------------------
 
 def demand_panel(spark: SparkSession, root: str, keywords: list[str] | None = None, fill: float | None = 0) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     (q.rolling_daily_mean, q.ROLLING_DAILY_MEAN_SQL),
     (q.daily_uplift, q.DAILY_UPLIFT_SQL),
     (q.holiday_impact, q.HOLIDAY_IMPACT_SQL),
+    (q.holiday_window_uplift, q.HOLIDAY_WINDOW_UPLIFT_SQL),
     (q.quarterly_demand_panel, q.QUARTERLY_DEMAND_PANEL_SQL),
     (q.monthly_demand_panel, q.MONTHLY_DEMAND_PANEL_SQL),
     (q.lifecycle_curve, q.LIFECYCLE_CURVE_SQL),
