@@ -80,20 +80,24 @@ def holiday_window_uplift(sales: DataFrame, calendar: DataFrame, before: int = 3
 
     Each calendar row is expanded to its window of dates and joined with the
     daily totals, so the work stays at one row per day however many lines
-    the days hold.
+    the days hold; the ordinary-day mean is a window over those daily rows,
+    so the sales are read once.
     """
-    daily = tag_holidays(daily_revenue(sales), calendar)
-    ordinary = daily.agg(F.avg(F.when(~F.col("is_holiday"), F.col("revenue"))).alias("_ordinary"))
+    daily = tag_holidays(daily_revenue(sales), calendar).select(
+        "trandate",
+        "revenue",
+        F.avg(F.when(~F.col("is_holiday"), F.col("revenue"))).over(Window.partitionBy()).alias("_ordinary"),
+    )
     around = (
         calendar.select("Date", "Holiday")
         .distinct()
         .select("Holiday", F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("day_offset"), "Date")
         .select("Holiday", "day_offset", F.date_add(F.col("Date"), F.col("day_offset")).alias("trandate"))
     )
-    per = around.join(daily.select("trandate", "revenue"), "trandate").groupBy("Holiday", "day_offset").agg(
-        F.count("*").alias("days"), F.avg("revenue").alias("mean_revenue")
+    per = around.join(daily, "trandate").groupBy("Holiday", "day_offset").agg(
+        F.count("*").alias("days"), F.avg("revenue").alias("mean_revenue"), F.max("_ordinary").alias("_ordinary")
     )
-    return per.crossJoin(ordinary).select(
+    return per.select(
         "Holiday",
         "day_offset",
         "days",
