@@ -94,3 +94,16 @@ def test_density_integrates_to_one_and_profile_approximate(spark, sf001):
     exact = {r["column"]: r["p50"] for r in profile.profile_table(sales.sale_lines(spark, sf001, ["quantity"])).collect()}
     approx = {r["column"]: r["p50"] for r in profile.profile_table(sales.sale_lines(spark, sf001, ["quantity"]), approximate=True).collect()}
     assert approx["quantity"] == pytest.approx(exact["quantity"], rel=0.05)
+
+
+def test_valid_rows_drops_nulls_non_positive_and_unreadable_numbers(spark):
+    from shelfspark.operators.tables import valid_rows
+
+    df = spark.createDataFrame(
+        [("a", 10.0, "success", "12.5"), ("b", 0.0, "success", "3"), ("c", None, "success", "4"),
+         ("d", 5.0, "fail", "1"), ("e", 5.0, "success", "n/a"), ("f", 2.0, "success", None)],
+        "k string, market_price double, status string, pages string",
+    )
+    got = valid_rows(df, positive=["market_price"], equals={"status": "success"}, numeric=["pages"])
+    assert [(r["k"], r["pages"]) for r in got.orderBy("k").collect()] == [("a", 12.5)]
+    assert dict(got.dtypes)["pages"] == "double"
