@@ -44,6 +44,9 @@ def order_statistics(
     """Exact k-th smallest value (0-based ``_k``) per group for each row of ``ranks``.
 
     ``ranks`` has the group columns, ``_k``, and the group's ``_n``, ``_min``, ``_max``.
+    Ranks of a group whose search intervals coincide (all of them on the first
+    pass, neighbouring ranks later) share one bucket histogram, so each value
+    is counted once per pass however many ranks are wanted.
     """
     spark: SparkSession = df.sparkSession
     data = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
@@ -57,25 +60,41 @@ def order_statistics(
     )
     rows = start.collect()
     schema = _state_schema(by, start)
+    iv_schema = T.StructType([*[f for f in schema.fields if f.name != "_k"], T.StructField("_iv", T.LongType())])
+    interval_cols = [*by, "_a", "_b", "_below", "_inside"]
+
+    def intervals(states: list) -> tuple[DataFrame, dict]:
+        ids: dict = {}
+        for r in states:
+            ids.setdefault(tuple(r[c] for c in interval_cols), len(ids))
+        return spark.createDataFrame([(*key, i) for key, i in ids.items()], iv_schema), ids
+
+    def state_frame(states: list, ids: dict) -> DataFrame:
+        keyed = [(*(r[c] for c in by), r["_k"], ids[tuple(r[c] for c in interval_cols)]) for r in states]
+        fields = [schema[c] for c in by] + [T.StructField("_k", T.LongType()), T.StructField("_iv", T.LongType())]
+        return spark.createDataFrame(keyed, T.StructType(fields))
+
+    def values_in(ivs: DataFrame) -> DataFrame:
+        joined = data.join(F.broadcast(ivs), by) if by else data.crossJoin(F.broadcast(ivs))
+        return joined.filter(F.col("_v").between(F.col("_a"), F.col("_b")))
+
     for _ in range(max_passes):
         open_rows = [r for r in rows if r["_inside"] > final_rows and r["_a"] < r["_b"]]
         if not open_rows:
             break
         done = [r for r in rows if not (r["_inside"] > final_rows and r["_a"] < r["_b"])]
-        states = spark.createDataFrame(open_rows, schema)
-        joined = data.join(F.broadcast(states), by) if by else data.crossJoin(F.broadcast(states))
-        joined = joined.filter(F.col("_v").between(F.col("_a"), F.col("_b")))
+        ivs, ids = intervals(open_rows)
         width = F.col("_b") - F.col("_a")
         bucket = F.least(
             F.floor((F.col("_v") - F.col("_a")) / width * F.lit(float(buckets))).cast("long"),
             F.lit(buckets - 1).cast("long"),
         )
-        counts = joined.groupBy(*by, "_k", "_below", bucket.alias("_bucket")).agg(
+        counts = values_in(ivs).groupBy(*by, "_iv", "_below", bucket.alias("_bucket")).agg(
             F.count("*").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
         )
-        w = Window.partitionBy(*by, "_k").orderBy("_bucket")
+        w = Window.partitionBy(*by, "_iv").orderBy("_bucket")
         cum = counts.withColumn("_cum", F.sum("_c").over(w))
-        hit = cum.filter(
+        hit = cum.join(F.broadcast(state_frame(open_rows, ids)), [*by, "_iv"]).filter(
             (F.col("_below") + F.col("_cum") > F.col("_k"))
             & (F.col("_below") + F.col("_cum") - F.col("_c") <= F.col("_k"))
         ).select(
@@ -88,17 +107,16 @@ def order_statistics(
         )
         rows = done + hit.collect()
     # A state whose interval has shrunk to one value is answered directly; the
-    # rest hold at most ``final_rows`` candidates each and are ranked.
+    # rest hold at most ``final_rows`` candidates each, ranked once per interval.
     const = [r for r in rows if r["_a"] == r["_b"]]
     ranked = [r for r in rows if r["_a"] != r["_b"]]
     out = spark.createDataFrame(const, schema).select(*by, "_k", F.col("_a").alias("_value"))
     if ranked:
-        states = spark.createDataFrame(ranked, schema)
-        joined = data.join(F.broadcast(states), by) if by else data.crossJoin(F.broadcast(states))
-        cand = joined.filter(F.col("_v").between(F.col("_a"), F.col("_b")))
-        w = Window.partitionBy(*by, "_k").orderBy("_v")
+        ivs, ids = intervals(ranked)
+        w = Window.partitionBy(*by, "_iv").orderBy("_v")
+        cand = values_in(ivs).withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
         out = out.unionByName(
-            cand.withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
+            cand.join(F.broadcast(state_frame(ranked, ids)), [*by, "_iv"])
             .filter(F.col("_r") == F.col("_k"))
             .select(*by, "_k", F.col("_v").alias("_value"))
         )
