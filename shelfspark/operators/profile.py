@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,20 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
     fields = df.schema.fields
     strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
     numbers = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
+    # Counts and numeric moments in one wide aggregate (one scan, partial aggregation).
+    numeric_pos = {f.name: i for i, f in enumerate(fields) if f.name in numbers}
+    moments_aggs = []
+    for name, i in numeric_pos.items():
+        v = F.col(name).cast("double")
+        moments_aggs += [F.avg(v).alias(f"mean_{i}"), F.stddev_samp(v).alias(f"std_{i}"), F.min(v).alias(f"min_{i}"),
+                         F.max(v).alias(f"max_{i}")]
     counts = df.agg(
-        *[F.count(F.col(f.name)).alias(f"c_{i}") for i, f in enumerate(fields)], F.count("*").alias("_rows")
+        *[F.count(F.col(f.name)).alias(f"c_{i}") for i, f in enumerate(fields)], *moments_aggs, F.count("*").alias("_rows")
     )
+
+    def moment(kind: str, i: int) -> Column:
+        return F.col(f"{kind}_{i}") if i in numeric_pos.values() else F.lit(None).cast("double")
+
     base = counts.select(
         F.explode(
             F.array(
@@ -43,6 +54,10 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
                         F.lit(f.name).alias("column"),
                         F.col(f"c_{i}").alias("count"),
                         (F.col("_rows") - F.col(f"c_{i}")).alias("nulls"),
+                        moment("mean", i).alias("mean"),
+                        moment("std", i).alias("std"),
+                        moment("min", i).alias("min"),
+                        moment("max", i).alias("max"),
                     )
                     for i, f in enumerate(fields)
                 ]
@@ -60,12 +75,6 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
     uniq = per_col.select("column", "unique")
 
     nums = _long_form(df, numbers, "double").filter(F.col("value").isNotNull())
-    moments = nums.groupBy("column").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
     if approximate:
         q = approx_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"], accuracy)
     else:
@@ -74,7 +83,6 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
     return (
         base.join(uniq, "column", "left")
         .join(tops, "column", "left")
-        .join(moments, "column", "left")
         .join(quarts, "column", "left")
         .select(
             "column", "count", "nulls", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"
