@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators import catalog, profile, text
+from ..session import materialize
 from ..sources.tables import RAW_CATALOG_COLUMNS, read_table
 
 WS_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
@@ -390,7 +391,7 @@ tfidf AS (SELECT docs.key, COALESCE(kw.keywords, '') AS keywords FROM docs LEFT
 
 def tfidf_keywords(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
     """Top TF-IDF keywords of each record description, joined by commas."""
-    return text.tfidf_keywords(scraped_records(spark, root), "key", "description", top_n)
+    return text.tfidf_keywords(materialize(scraped_records(spark, root)), "key", "description", top_n)
 
 
 TFIDF_CTE = _tfidf_sql(f"{DEDUPE_CTE},\ndocs AS (SELECT key, description FROM d)", 5)
@@ -399,7 +400,7 @@ TFIDF_KEYWORDS_SQL = f"WITH {TFIDF_CTE} SELECT * FROM tfidf"
 
 
 def merged_keywords(spark: SparkSession, root: str) -> DataFrame:
-    rec = scraped_records(spark, root)
+    rec = materialize(scraped_records(spark, root))
     kw = text.tfidf_keywords(rec, "key", "description", 5)
     return rec.select("key", "features").join(kw, "key", "left").select(
         "key", text.merge_keyword_lists(F.col("keywords"), F.split(F.col("features"), r"\|")).alias("keywords")
@@ -423,7 +424,7 @@ MERGE_KEYWORD_LISTS_SQL = f"WITH {MERGE_CTE} SELECT * FROM merged"
 
 def keyword_stats(spark: SparkSession, root: str) -> DataFrame:
     """Keyword coverage, mean keywords per book and the twenty commonest keywords."""
-    return text.keyword_stats(merged_keywords(spark, root), "keywords", 20)
+    return text.keyword_stats(materialize(merged_keywords(spark, root)), "keywords", 20)
 
 
 KEYWORD_STATS_SQL = f"""WITH {MERGE_CTE},
@@ -451,6 +452,7 @@ def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rat
     recs = raw.groupBy("key").agg(
         F.min_by(F.struct("description", "price"), order).alias("r")
     ).select("key", "r.description", "r.price")
+    recs = materialize(recs)
     kw = text.tfidf_keywords(recs, "key", "description", top_n)
     recs = recs.join(kw, "key", "left").select(
         "key", "keywords", (C.first_number(F.col("price")) * F.lit(rate)).alias("scraped_price_hkd")

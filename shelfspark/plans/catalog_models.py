@@ -14,6 +14,7 @@ from ..functions import cleaning as C
 from ..operators import autoencoder as A
 from ..operators import catalog, features, text
 from ..plans.catalog import scraped_records
+from ..session import materialize
 from ..sources.tables import read_table
 
 NUMERIC_FEATURES = [
@@ -85,6 +86,9 @@ def model_catalog(spark: SparkSession, root: str, min_count: int = 5) -> DataFra
         read_table(spark, root, "secondary_catalog"),
     ).select("key", F.col("print_length").cast("double").alias("_pl"))
     f = f.join(back, "key", "left").withColumn("print_length", F.coalesce("print_length", "_pl")).drop("_pl")
+    # The parsed records feed the publisher counts, the format modes and the rows
+    # themselves; materialising them once keeps every branch from re-parsing.
+    f = materialize(f)
     f = catalog.keep_frequent(f, "publisher", min_count)
     f = catalog.impute_group_mode(f, "book_format", "publisher", F.col("age").isNull()).drop("imputed")
     f = catalog.impute_reading_age(f).drop("age_imputed")
@@ -118,7 +122,9 @@ CATEGORICAL_FEATURES = ["book_format", "reading_age"]
 
 def catalog_feature_matrix(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
     """The catalog's model matrix and its feature names (see ``features.feature_matrix``)."""
-    return features.feature_matrix(record_features(spark, root), "key", NUMERIC_FEATURES, CATEGORICAL_FEATURES, seed)
+    return features.feature_matrix(
+        materialize(record_features(spark, root)), "key", NUMERIC_FEATURES, CATEGORICAL_FEATURES, seed
+    )
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +268,7 @@ def reconstruction_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_keywords(spark: SparkSession, root: str, complete: Callable[[str], str] | None = None) -> DataFrame:
     """TF-IDF keywords and text-model keywords side by side for every record."""
-    rec = scraped_records(spark, root)
+    rec = materialize(scraped_records(spark, root))
     tfidf = text.tfidf_keywords(rec, "key", "description", 5).withColumnRenamed("keywords", "tfidf_keywords")
     model = text.model_keywords(rec, "key", "description", complete or frequent_words_model(5), 5).withColumnRenamed(
         "keywords", "model_keywords"
