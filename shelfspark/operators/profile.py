@@ -124,7 +124,7 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Quartiles, mean, whiskers (furthest points within 1.5 IQR) and outlier count per group."""
     data = materialize(df.select(*by, value).filter(F.col(value).isNotNull()))
     q = quantile_columns(
-        exact_quantiles(data, value, [0.25, 0.5, 0.75], by), by, {0.25: "q1", 0.5: "median", 0.75: "q3"}
+        exact_quantiles(data, value, [0.25, 0.5, 0.75], by, materialized=True), by, {0.25: "q1", 0.5: "median", 0.75: "q3"}
     )
     fences = q.select(
         *by, "q1", "median", "q3",
@@ -148,7 +148,7 @@ def histogram(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.avg("_v").alias("mean"), F.count("*").alias("_n")
     ).withColumn("_nb", F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1)))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
-    med = quantile_columns(exact_quantiles(data, "_v", [0.5]), [], {0.5: "median"})
+    med = quantile_columns(exact_quantiles(data, "_v", [0.5], materialized=True), [], {0.5: "median"})
     idx = F.when(F.col("_nb") == 1, F.lit(1)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int"), F.col("_nb") - 1) + 1
     )

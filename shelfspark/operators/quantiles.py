@@ -124,16 +124,19 @@ def order_statistics(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, **kw
+    df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, materialized: bool = False, **kw
 ) -> DataFrame:
     """Quantiles with linear interpolation between order statistics, per group.
 
     Returns the group columns, ``p`` and ``value``; groups with no non-null
     values are absent. The (group, value) projection is materialised once,
-    since every refinement pass rereads it.
+    since every refinement pass rereads it, unless the caller says ``df`` is
+    already materialised.
     """
     by = list(by or [])
-    df = materialize(df.select(*by, value).filter(F.col(value).isNotNull()))
+    df = df.select(*by, value).filter(F.col(value).isNotNull())
+    if not materialized:
+        df = materialize(df)
     stats = (
         df
         .groupBy(*by)

@@ -36,8 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that several jobs reuse.
 
     Uses a reliable checkpoint in the session's checkpoint folder when one is
-    configured (survives lost executors), else a memory-and-disk cache.
+    configured (survives lost executors), else a memory-and-disk cache. The
+    input is cached while the checkpoint is written, since writing a reliable
+    checkpoint otherwise computes its input a second time.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
