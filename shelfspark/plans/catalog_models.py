@@ -40,20 +40,28 @@ def canonical_publishers(spark: SparkSession, root: str) -> DataFrame:
     """Publisher text to its normalised name and canonical group through substring rules."""
     raw = read_table(spark, root, "raw_catalog").select(F.col("publisher").alias("raw")).filter(F.col("raw").isNotNull()).distinct()
     name = catalog.normalized_publisher(F.col("raw"))
-    return raw.select("raw", name.alias("publisher"), catalog.canonical_publisher(name).alias("group"))
+    # The normalised name is its own column first, so the rule chain reads it instead of re-deriving it per rule.
+    named = raw.select("raw", name.alias("publisher"))
+    return named.select("raw", "publisher", catalog.canonical_publisher(F.col("publisher")).alias("group"))
 
 
 def record_features(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated records with typed numeric features, canonical format, publisher group and age band."""
-    rec = scraped_records(spark, root)
-    dims = C.dimensions_inches(F.col("dimensions"))
-    age = C.reading_age(F.col("reading_age"))
-    pub = catalog.canonical_publisher(catalog.normalized_publisher(F.col("publisher")))
+    # Values read by several expressions below (the publisher name by every group rule, the age by every
+    # band bound, the dimension triple by three columns) are computed once in a first projection.
+    rec = scraped_records(spark, root).withColumns(
+        {
+            "_publisher_name": catalog.normalized_publisher(F.col("publisher")),
+            "_age": C.reading_age(F.col("reading_age")),
+            "_dims": C.dimensions_inches(F.col("dimensions")),
+        }
+    )
+    age = F.col("_age")
     return rec.select(
         "key",
         C.normalize_isbn(F.col("isbn_13")).alias("isbn"),
         F.col("product_name").alias("title"),
-        pub.alias("publisher"),
+        catalog.canonical_publisher(F.col("_publisher_name")).alias("publisher"),
         C.parse_date_text(F.col("publication_date")).alias("publication_date"),
         C.canonical_format(F.col("book_format")).alias("book_format"),
         age.alias("age"),
@@ -63,9 +71,9 @@ def record_features(spark: SparkSession, root: str) -> DataFrame:
         C.first_count(F.col("number_of_reviews")).cast("double").alias("number_of_reviews"),
         C.first_count(F.col("print_length")).cast("double").alias("print_length"),
         C.weight_ounces(F.col("item_weight")).alias("weight_oz"),
-        dims["length"].alias("length"),
-        dims["width"].alias("width"),
-        dims["height"].alias("height"),
+        F.col("_dims.length").alias("length"),
+        F.col("_dims.width").alias("width"),
+        F.col("_dims.height").alias("height"),
         C.sales_rank(F.col("best_sellers_rank")).cast("double").alias("best_sellers_rank"),
         C.rating_value(F.col("customer_reviews")).alias("customer_reviews"),
         "description",
