@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfspark") -> SparkSession:
-    """A session for local runs: adaptive execution on, UI off, UTC time zone."""
+    """A session for local runs: adaptive execution on, UI off, UTC time zone, Arrow batches of at most 64 MB."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -17,6 +17,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stored pages and cover images are large values: bound Arrow batches by bytes as well as rows.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
