@@ -14,6 +14,8 @@ from ..functions import cleaning as C
 from ..operators import autoencoder as A
 from ..operators import catalog, features, text
 from ..plans.catalog import scraped_records
+from ..operators.reports import revenue
+from ..plans.sales import sale_lines
 from ..session import materialize
 from ..sources.tables import read_table
 
@@ -123,6 +125,32 @@ def model_keywords(spark: SparkSession, root: str, complete: Callable[[str], str
     return text.model_keywords(scraped_records(spark, root), "key", "description", complete or frequent_words_model(k), k)
 
 
+# sales by publisher -----------------------------------------------------------------------
+
+def publisher_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Books sold, units, revenue and revenue share per canonical publisher group.
+
+    Sale lines are reduced to one row per product before any join, then
+    linked to the product master's book key and to the scraped record with
+    that key. Products without a record (or lines of unknown products) fall
+    in a NULL group, so the groups add up to all sales.
+    """
+    lines = sale_lines(spark, root, ["product", "quantity", "amount"])
+    per_product = lines.groupBy("product").agg(F.sum("quantity").alias("units"), revenue().alias("revenue"))
+    products = read_table(spark, root, "book_products").select("product", "barcode2")
+    named = scraped_records(spark, root).select("key", catalog.normalized_publisher(F.col("publisher")).alias("_name"))
+    groups = named.select("key", catalog.canonical_publisher(F.col("_name")).alias("publisher_group"))
+    per_book = per_product.join(products, "product", "left").join(groups, F.col("barcode2") == F.col("key"), "left")
+    per_group = per_book.groupBy("publisher_group").agg(
+        F.countDistinct("barcode2").alias("books"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    total = per_group.agg(F.sum("revenue").alias("_total"))
+    return per_group.crossJoin(total).select(
+        "publisher_group", "books", "units", "revenue",
+        (F.try_divide(F.col("revenue"), F.col("_total")) * F.lit(100.0)).alias("revenue_pct"),
+    )
+
+
 # model matrix ---------------------------------------------------------------------------
 
 CATEGORICAL_FEATURES = ["book_format", "reading_age"]
