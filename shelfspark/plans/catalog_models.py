@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -144,10 +144,11 @@ def publisher_revenue(spark: SparkSession, root: str) -> DataFrame:
     per_group = per_book.groupBy("publisher_group").agg(
         F.countDistinct("barcode2").alias("books"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
-    total = per_group.agg(F.sum("revenue").alias("_total"))
-    return per_group.crossJoin(total).select(
+    # The total runs over the per-group rows (one per publisher group), so the inputs are read once.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per_group.select(
         "publisher_group", "books", "units", "revenue",
-        (F.try_divide(F.col("revenue"), F.col("_total")) * F.lit(100.0)).alias("revenue_pct"),
+        (F.try_divide(F.col("revenue"), total) * F.lit(100.0)).alias("revenue_pct"),
     )
 
 
@@ -296,8 +297,6 @@ def reconstruction_errors(spark: SparkSession, root: str) -> DataFrame:
     )
     rng = F.when(F.col("_range") == 0, F.lit(1.0)).otherwise(F.col("_range"))
     out = per.withColumn("mae_over_range", F.col("mae") / rng)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("mae_over_range").desc(), F.col("feature"))
     return out.select("feature", "mse", "mae", "mae_over_range", F.row_number().over(w).alias("worst_rank"))
 
