@@ -21,6 +21,7 @@ from ..functions import distributions as D
 from ..operators import features, power, quantiles
 from ..operators import regression as R
 from ..plans.sales import demand_panel, sale_lines
+from ..session import materialize
 
 Y = "amount"
 PREDICTORS = ["quantity", "discount", "price"]
@@ -41,21 +42,30 @@ def _frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _fit(spark, root, xs=PREDICTORS):
-    df = model_rows(spark, root)
+def reused_model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows for jobs that read them more than once (a Gram pass, then per-row work).
+
+    They are materialised once, so the de-duplication of the sale lines is
+    not repeated for every pass.
+    """
+    return materialize(model_rows(spark, root))
+
+
+def _fit(spark, root, xs=PREDICTORS, rows_again: bool = True):
+    df = reused_model_rows(spark, root) if rows_again else model_rows(spark, root)
     g = R.gram(df, [*CANDIDATES, Y])
     return df, g, R.fit(g, xs, Y)
 
 
 def ols_fit(spark: SparkSession, root: str, xs: list[str] = PREDICTORS) -> DataFrame:
     """OLS of revenue on the predictors: coefficients, standard errors, t and p-values."""
-    _, _, f = _fit(spark, root, xs)
+    _, _, f = _fit(spark, root, xs, rows_again=False)
     return _frame(spark, R.coefficient_rows(f), "term string, coef double, std_err double, t double, p_value double")
 
 
 def model_criteria(spark: SparkSession, root: str, xs: list[str] = ("quantity",)) -> DataFrame:
     """SSE, R-squared, adjusted R-squared, AIC, BIC and Mallows Cp of a sub-model."""
-    _, g, _ = _fit(spark, root)
+    _, g, _ = _fit(spark, root, rows_again=False)
     c = R.criteria(g, list(xs), Y, PREDICTORS)
     return _frame(
         spark,
@@ -137,7 +147,7 @@ def breusch_pagan(spark: SparkSession, root: str) -> DataFrame:
 
 def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Uncentred variance inflation factor per predictor, and their mean."""
-    _, g, _ = _fit(spark, root)
+    _, g, _ = _fit(spark, root, rows_again=False)
     rows = R.vif_uncentred(g, PREDICTORS)
     rows.append(("mean", float(np.mean([v for _, v in rows]))))
     return _frame(spark, rows, "term string, vif double")
@@ -145,7 +155,7 @@ def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_indices(spark: SparkSession, root: str) -> DataFrame:
     """Correlation eigenvalues (ascending), condition indices and signed eigenvectors."""
-    _, g, _ = _fit(spark, root)
+    _, g, _ = _fit(spark, root, rows_again=False)
     vals, vecs = R.correlation_eigen(g, PREDICTORS)
     top = float(vals.max())
     rows = []
@@ -173,7 +183,7 @@ def pca_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """RMSE, MAE, R-squared, adjusted R-squared and MAPE, on train, test and all rows."""
-    df = model_rows(spark, root).withColumn(
+    df = reused_model_rows(spark, root).withColumn(
         "split", F.when(F.pmod(F.col("sale_id"), F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train"))
     )
     g = R.gram(df.filter(F.col("split") == "train"), [*PREDICTORS, Y])
@@ -200,7 +210,7 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def best_subsets(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty subset of the candidates with its fit criteria (PRESS in one extra pass)."""
-    df = model_rows(spark, root)
+    df = reused_model_rows(spark, root)
     g = R.gram(df, [*CANDIDATES, Y])
     full = R.fit(g, CANDIDATES, Y)
     mse_full = full.sse / full.df_resid
@@ -320,7 +330,7 @@ def lasso_cv(spark: SparkSession, root: str, lam: float = 1.0, seed: int = 42) -
 
 def goldfeld_quandt(spark: SparkSession, root: str, order: str = "quantity") -> DataFrame:
     """Goldfeld-Quandt F of the second half's residual variance over the first, rows ordered by a predictor."""
-    df = model_rows(spark, root)
+    df = reused_model_rows(spark, root)
     n = df.count()
     k = n // 2
     stats = df.agg(F.count(order).alias("_n"), F.min(order).alias("_min"), F.max(order).alias("_max"))
@@ -407,7 +417,7 @@ FEATURE_COLUMNS = ["quantity", "discount", "price", "amount"]
 
 
 def standardize(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    df = model_rows(spark, root)
+    df = reused_model_rows(spark, root)
     params = features.fit_scaler(df, FEATURE_COLUMNS, ddof=1)
     return features.apply_scaler(df.select("sale_id", *FEATURE_COLUMNS), params, FEATURE_COLUMNS).select(
         "sale_id", *[f"{c}_z" for c in FEATURE_COLUMNS]
@@ -459,7 +469,7 @@ def lifecycle_curve_transformed(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Actual revenue next to the prediction of the model fitted on the training split."""
-    df = model_rows(spark, root).withColumn(
+    df = reused_model_rows(spark, root).withColumn(
         "split", F.when(F.pmod(F.col("sale_id"), F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train"))
     )
     f = R.fit(R.gram(df.filter(F.col("split") == "train"), [*PREDICTORS, Y]), PREDICTORS, Y)
@@ -468,7 +478,7 @@ def revenue_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Predictors ranked by their signed OLS coefficient (largest first)."""
-    _, _, f = _fit(spark, root, CANDIDATES)
+    _, _, f = _fit(spark, root, CANDIDATES, rows_again=False)
     rows = sorted(zip(CANDIDATES, map(float, f.coef[1:])), key=lambda t: (-t[1], t[0]))[:n]
     return _frame(spark, [(i + 1, t, c) for i, (t, c) in enumerate(rows)], "rank int, term string, coef double")
 
