@@ -76,3 +76,19 @@ def test_tfidf_hand_worked(spark):
     kw = {r["k"]: r["keywords"] for r in T.tfidf_keywords(docs, "k", "d", 2).collect()}
     assert kw == {"1": "dragon, castle", "2": "robot, castle", "3": "", "4": ""}
     assert math.log(4 / 2) > math.log(4 / 3)
+
+
+def test_inverse_doc_frequencies_count_empty_documents(spark):
+    import math
+
+    from shelfspark.operators import text
+
+    docs = spark.createDataFrame(
+        [("a", "Dragon dragon robot"), ("b", "dragon tale"), ("c", ""), ("d", None)], "key string, description string"
+    )
+    got = {r["term"]: (r["df"], r["idf"]) for r in text.inverse_doc_frequencies(docs, "key", "description").collect()}
+    assert got["dragon"] == (2, math.log(4 / 3))
+    assert got["robot"] == (1, math.log(4 / 2))
+    assert got["tale"] == (1, math.log(4 / 2))
+    common = spark.createDataFrame([("a", "book"), ("b", "book")], "key string, description string")
+    assert text.inverse_doc_frequencies(common, "key", "description").first()["idf"] < 0
