@@ -41,6 +41,8 @@ def test_export_writes_every_table_and_reports_counts(spark):
     assert back.count() == 250
     S.export_database(spark, path, base + "/csv", fmt="csv")
     assert spark.read.option("header", "true").csv(base + "/csv/shops").count() == 1
+    with pytest.raises(Exception, match="(?i)already exists"):
+        S.export_database(spark, path, base + "/out")
     empty = base + "/empty.db"
     sqlite3.connect(empty).close()
     with pytest.raises(ValueError):
