@@ -220,6 +220,9 @@ def denoising_autoencoder(spark: SparkSession, root: str, epochs: int = 100) ->
 def deep_autoencoder(spark: SparkSession, root: str, epochs: int = 200) -> DataFrame:
     """Train the deep d-256-128-64-k autoencoder and report train and test loss per epoch.
 
+    The code width k is min(64, d // 2), so the bottleneck stays narrower than
+    the d input features.
+
     Batch norm, leaky ReLU (0.2) and dropout (0.3) on the wide layers; AdamW
     (decay 1e-4), an L1 penalty of 1e-4 on all parameters, gradients clipped
     to norm 1, cosine annealing with warm restarts (20 epochs, doubling) and
