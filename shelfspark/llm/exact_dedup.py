@@ -61,7 +61,8 @@ def exact_groups(
     )
     winners = stored(_distinct_texts(rows, salts).select("digest", "keep_id", "group_size"))
     shared = winners.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
-    found = rows.select("id", "digest")
+    repeats = Window.partitionBy("id", "digest").orderBy("id")
+    found = rows.select("id", "digest").withColumn("nth", F.row_number().over(repeats))
     if shared.isEmpty():
         found = found.join(winners, "digest")
     else:
@@ -69,13 +70,16 @@ def exact_groups(
         found = (
             found.join(shared, "digest", "left_anti")
             .join(winners, "digest")
-            .unionByName(clashing.join(_distinct_texts(clashing, salts), ["digest", "norm"]).drop("norm"))
+            .unionByName(
+                clashing.withColumn("nth", F.row_number().over(Window.partitionBy("id", "norm").orderBy("id")))
+                .join(_distinct_texts(clashing, salts), ["digest", "norm"])
+                .drop("norm")
+            )
         )
-    copies = Window.partitionBy("id", "digest", "keep_id").orderBy("group_size")
     return found.select(
         F.col("id").alias("doc_id"),
         "keep_id",
         "group_size",
-        (F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(copies) == 1)).alias("kept"),
+        (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)).alias("kept"),
         "digest",
     )
