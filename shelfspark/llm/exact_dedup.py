@@ -64,12 +64,12 @@ def exact_groups(
     repeats = Window.partitionBy("id", "digest").orderBy("id")
     found = rows.select("id", "digest").withColumn("nth", F.row_number().over(repeats))
     if shared.isEmpty():
-        found = found.join(winners, "digest")
+        found = found.join(winners, "digest", "left")
     else:
         clashing = rows.join(shared, "digest", "left_semi")
         found = (
             found.join(shared, "digest", "left_anti")
-            .join(winners, "digest")
+            .join(winners, "digest", "left")
             .unionByName(
                 clashing.withColumn("nth", F.row_number().over(Window.partitionBy("id", "norm").orderBy("id")))
                 .join(_distinct_texts(clashing, salts), ["digest", "norm"])

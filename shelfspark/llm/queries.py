@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.exact_dedup import exact_groups
 from shelfspark.llm.line_dedup import drop_boilerplate
+from shelfspark.llm.packing import packed, tokenized_pieces
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +28,12 @@ def identical_documents(spark: SparkSession, root: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token pieces packed into training sequences of 4,096 tokens.
+
+    Gives each piece's place and the checksum of its token ids.
+    """
+    pieces = tokenized_pieces(_table(spark, root, "documents"))
+    return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
