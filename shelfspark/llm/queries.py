@@ -8,9 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.decontamination import benchmark_leaks
 from shelfspark.llm.exact_dedup import exact_groups
+from shelfspark.llm.language_id import fit_languages, with_language
 from shelfspark.llm.line_dedup import drop_boilerplate
+from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.packing import packed, tokenized_pieces
+from shelfspark.llm.storage import shared_path
+from shelfspark.llm.url_filter import judged_urls
+from shelfspark.llm.web_archive import read_archive, write_archive
+
+#: Sites and sections whose pages are taken or left whatever the model says.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +52,39 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     pieces = tokenized_pieces(_table(spark, root, "documents"))
     return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page as a WARC record and list what the archive holds."""
+    path = shared_path(spark)
+    write_archive(_table(spark, root, "pages"), path)
+    return (
+        read_archive(spark, path)
+        .filter("kind = 'record'")
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    )
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judged_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = fit_languages(docs.filter(F.coalesce(~held_out, F.lit(True))))
+    found = with_language(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "lang_rejected")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, and where."""
+    return benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many other texts it is linked to."""
+    found = near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", "class_id", "class_size", "n_links")
