@@ -217,15 +217,11 @@ def near_duplicates(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("doc_id", "text").alias("row_key"), "text"
     )
     signed = stored(_signatures(rows, trees, length))
-    first = F.min(F.struct("id", "row_key")).alias("first")
+    first = F.min(F.struct("id", "row_key", "nodes")).alias("first")
     texts = signed.filter("words IS NOT NULL").groupBy("words").agg(first, F.count(F.lit(1)).alias("rows"))
     texts = stored(texts)
 
-    in_trees = (
-        signed.join(texts.select("words", "first.*"), ["words", "id", "row_key"], "left_semi")
-        .select("words", F.posexplode("nodes").alias("tree", "node"))
-        .distinct()
-    )
+    in_trees = texts.select("words", F.posexplode("first.nodes").alias("tree", "node"))
     # Trees that bring the same texts together are redundant: one node stands for them.
     shared = (
         in_trees.groupBy("tree", "node")
@@ -235,7 +231,7 @@ def near_duplicates(
         .agg(F.min(F.struct("tree", "node")).alias("kept"))
         .select("kept.*", "size")
     )
-    met = stored(in_trees.join(stored(shared), ["tree", "node"]))
+    met = stored(in_trees.join(stored(shared).hint("merge"), ["tree", "node"]))
     own = met.groupBy("words").agg(F.collect_list(F.struct("tree", "node", "size")).alias("own"))
     wanted = stored(own.join(texts.select("words", "first.row_key"), "words"))
 
@@ -244,7 +240,7 @@ def near_duplicates(
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     members = (
         rows.select("row_key", "text")
-        .join(wanted, "row_key")
+        .join(wanted.hint("merge"), "row_key")  # grows with the corpus, so it is never broadcast
         .select("words", "text", "own", F.explode("own").alias("x"))
         .select("words", "text", "own", "x.tree", "x.node", parts.alias("parts"), part.alias("part"))
         .select("*", other.alias("other"))
@@ -254,7 +250,8 @@ def near_duplicates(
     roots = component_roots(links.select("words", "root"))
 
     classes = (
-        texts.join(roots, "words", "left")
+        texts.withColumn("first", F.struct("first.id", "first.row_key"))
+        .join(roots, "words", "left")
         .join(links.groupBy("words").agg(F.sum("links").alias("n_links")), "words", "left")
         .withColumn("root", F.coalesce("root", "words"))
     )

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfspark.llm.storage import stored, text_slices
 
@@ -190,38 +189,28 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     replaced. Only the number of pieces of each length, at most ``capacity``
     rows, reaches the driver. Pieces of one length are ranked in hashed
     buckets whose number grows with the table, so no length is sorted in one
-    task. An empty table stays empty.
+    task, and further columns (token ids) wait aside meanwhile. An empty table stays empty.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    columns = pieces.columns
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     buckets = max(256, pieces.count() // 50_000)
-    keyed = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    sizes = stored(keyed.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_size")))
-    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("_size").alias("n")).collect()}
+    keyed = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(buckets)).alias("bucket"))
+    sizes = stored(keyed.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("size")))
+    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("size").alias("n")).collect()}
     plan = plan_sequences(counts, capacity)
     starts = (plan[:, 0] << RANK_BITS) + plan[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rank = batch.column("_rank").to_numpy()
-            length = batch.column("length").to_numpy()
+            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
             row = plan[np.searchsorted(starts, (length << RANK_BITS) + rank, "right") - 1]
             sequence, place = np.divmod(rank - row[:, 1], row[:, 3])
-            out = [batch.column(c) for c in columns]
-            out += [pa.array(row[:, 2] + sequence), pa.array(row[:, 4] + place * length)]
-            yield pa.RecordBatch.from_arrays(out, names=[*columns, "sequence_id", "offset"])
-
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")
-    ranked = (
-        keyed.withColumn("_nth", F.row_number().over(within))
-        .join(
-            sizes.select("length", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")),
-            ["length", "_bucket"],
-        )
-        .withColumn("_rank", F.col("_before") + F.col("_nth") - 1)
-    )
-    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    return ranked.select(*columns, "_rank").mapInArrow(place, T.StructType([*pieces.schema.fields, *added]))
+            out = [batch.column("_row"), pa.array(row[:, 2] + sequence), pa.array(row[:, 4] + place * length)]
+            yield pa.RecordBatch.from_arrays(out, names=["_row", "sequence_id", "offset"])
+
+    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("length", "bucket").orderBy("_row")
+    earlier = sizes.select("length", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("earlier"))
+    ranked = keyed.withColumn("nth", F.row_number().over(within)).join(earlier, ["length", "bucket"])
+    ranked = ranked.select("_row", "length", (F.col("earlier") + F.col("nth") - 1).alias("rank"))
+    places = ranked.mapInArrow(place, "_row bigint, sequence_id bigint, offset bigint")
+    return pieces.join(places, "_row").drop("_row")

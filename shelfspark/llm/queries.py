@@ -14,6 +14,7 @@ from shelfspark.llm.language_id import fit_languages, with_language
 from shelfspark.llm.line_dedup import drop_boilerplate
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.packing import packed, tokenized_pieces
+from shelfspark.llm.repeated_passages import row_key, shortened_texts
 from shelfspark.llm.storage import shared_path
 from shelfspark.llm.url_filter import judged_urls
 from shelfspark.llm.web_archive import read_archive, write_archive
@@ -88,3 +89,22 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many other texts it is linked to."""
     found = near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", "class_id", "class_size", "n_links")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere."""
+    docs = _table(spark, root, "documents")
+    whole = docs.select(
+        "doc_id",
+        row_key().alias("row_key"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("all_bytes"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("all_sha256"),
+    )
+    cut = shortened_texts(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "doc_id")
+    return whole.join(cut, "row_key", "left").select(
+        "doc_id",
+        F.col("all_bytes").alias("n_bytes"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),
+    )
