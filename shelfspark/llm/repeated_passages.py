@@ -5,8 +5,9 @@ sorts. Passages of a fixed least length need less: as in induced sorting, a
 sparse sample of suffixes stands for all others. The sample is chosen by
 content, the smallest hash in each window, so equal windows hold equal samples
 at equal places. Spark groups the samples by content on disk; samples met once
-settle all windows around them, samples with equal surroundings do too, and
-only the windows around the rest are compared one by one.
+settle all windows around them, and samples with equal surroundings do too. The
+windows around the rest go through the same steps in smaller blocks, down to
+single windows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.storage import stored, text_slices
 
 SAMPLE = 50  # bytes of text that a sample's hash covers
+BLOCK = 16  # neighbouring windows compared together before single ones
 PIECE = 4_000_000  # bytes hashed at once; places within fit 24 bits
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -136,37 +138,68 @@ def _samples(rows: DataFrame, length: int) -> DataFrame:
     return rows.filter(F.octet_length("bytes") >= length).mapInArrow(sample, SAMPLES)
 
 
-def _single_windows(texts: DataFrame, length: int) -> DataFrame:
-    """The hash of every window around the samples that need it, with its place."""
-    schema = "row_key bigint, place bigint, window bigint, sample bigint"
+def _smaller_blocks(texts: DataFrame, length: int, block: int) -> DataFrame:
+    """Splits the windows of the marks in ``texts`` into blocks of ``block`` neighbours.
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A block's sample is what all its windows share, so it can't repeat where
+    no window does; what they cover together decides as before.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "bytes", 2_000_000)):
             for key, data, marks in zip(*(batch.column(c) for c in ("row_key", "bytes", "marks"))):
                 marks = [m for m in marks.as_py() if m["compare"]]
                 if not marks:
                     continue
-                place, first, last, sample = (
-                    np.array([m[c] for m in marks], np.int64) for c in ("place", "first", "last", "sample")
+                columns = (np.array([m[c] for m in marks], np.int64) for c in ("place", "first", "last", "sample"))
+                place, first, last, sample = columns
+                counts = first // block - last // block + 1
+                nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                place, first, last, sample, number = (
+                    np.repeat(x, counts) for x in (place, first, last, sample, last // block)
                 )
-                counts = first - last + 1
-                begins = np.repeat(place - first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                hashes = _Hashes(np.frombuffer(data.as_py(), np.uint8)).between(begins, begins + length)
-                columns = np.full(begins.size, key.as_py()), begins, hashes.view(np.int64), np.repeat(sample, counts)
-                names = ["row_key", "place", "window", "sample"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+                low = (number + nth) * block
+                first, last = np.minimum(first, low + block - 1), np.maximum(last, low)
+                hashes = _Hashes(np.frombuffer(data.as_py(), np.uint8))
+                shared = hashes.between(place - low, place - low - block + 1 + length)
+                around = hashes.between(place - first, place - last + length)
+                shared = _mixed(shared + sample.view(np.uint64) * np.uint64(_INVERSE) + low.astype(np.uint64))
+                around ^= _mixed((first * 512 + last + 1).astype(np.uint64))
+                out = [np.full(place.size, key.as_py()), place, first.astype(np.int32), last.astype(np.int32)]
+                out += [shared.view(np.int64), around.view(np.int64)]
+                names = [c.split()[0] for c in SAMPLES.split(", ")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
 
-    return texts.mapInArrow(hash_windows, schema)
+    return texts.mapInArrow(split, SAMPLES)
 
 
-def _runs(windows: DataFrame, length: int) -> DataFrame:
-    """Covered stretches per row from the places of repeated windows, as ``covered``: array of (start, end)."""
-    nearby = F.col("place") - F.col("place") % 4096
-    spans = windows.groupBy("row_key", nearby.alias("block")).agg(F.sort_array(F.collect_set("place")).alias("places"))
-    starts = F.filter("places", lambda x: ~F.array_contains("places", x - 1))
-    ends = F.filter("places", lambda x: ~F.array_contains("places", x + 1))
-    merged = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b + length).alias("end")))
-    return spans.select("row_key", F.explode(merged).alias("x")).groupBy("row_key").agg(F.collect_list("x").alias("covered"))
+def _settled(samples: DataFrame) -> DataFrame:
+    """The samples that occur again: ``whole`` if with equal surroundings, ``compare`` if others differ.
+
+    Of samples with equal surroundings one is enough for the comparison.
+    """
+    again = samples.groupBy("sample").agg(F.count(F.lit(1)).alias("met")).filter("met > 1").select("sample")
+    again = stored(samples.join(stored(again).hint("merge"), "sample"))
+    kinds = stored(
+        again.groupBy("sample", "around").agg(
+            F.count(F.lit(1)).alias("equal"), F.min(F.struct("row_key", "place")).alias("one")
+        )
+    )
+    mixed = kinds.groupBy("sample").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    compare = F.col("mixed") & (F.struct("row_key", "place") == F.col("one"))
+    return stored(
+        again.join(kinds.join(mixed, "sample"), ["sample", "around"])
+        .select("row_key", "place", "first", "last", "sample", (F.col("equal") > 1).alias("whole"), compare.alias("compare"))
+        .filter("whole OR compare")
+    )
+
+
+def _with_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """``texts`` that have marks, with all of theirs; a text has fewer marks than bytes."""
+    listed = marks.groupBy("row_key").agg(
+        F.collect_list(F.struct("place", "first", "last", "sample", "whole", "compare")).alias("marks")
+    )
+    return texts.join(stored(listed).hint("merge"), "row_key")
 
 
 def row_key() -> Column:
@@ -188,29 +221,24 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", row_key().alias("row_key"), text.cast("binary").alias("bytes"))
-    samples = _samples(rows.select("row_key", "bytes"), length)
-    again = samples.groupBy("sample").agg(F.count(F.lit(1)).alias("met")).filter("met > 1").select("sample")
-    again = stored(samples.join(stored(again).hint("merge"), "sample"))
-
-    kinds = again.groupBy("sample", "around").agg(
-        F.count(F.lit(1)).alias("equal"), F.min(F.struct("row_key", "place")).alias("one")
-    )
-    kinds = stored(kinds)
-    mixed = kinds.groupBy("sample").agg((F.count(F.lit(1)) > 1).alias("mixed"))
-    kinds = stored(kinds.join(mixed, "sample"))
-    compare = F.col("mixed") & (F.struct("row_key", "place") == F.col("one"))
-    marks = (
-        again.join(kinds, ["sample", "around"])
-        .select("row_key", "place", "first", "last", "sample", (F.col("equal") > 1).alias("whole"), compare.alias("compare"))
-        .filter("whole OR compare")
+    marks = _settled(_samples(rows.select("row_key", "bytes"), length))
+    marked = stored(_with_marks(rows, marks))
+    blocks = _settled(_smaller_blocks(marked.select("row_key", "bytes", "marks"), length, BLOCK))
+    open_texts = _with_marks(marked.select("row_key", "bytes"), blocks.filter("compare"))
+    windows = _settled(_smaller_blocks(stored(open_texts), length, 1))
+    covered = (
+        blocks.unionByName(windows)
+        .filter("whole")
         .groupBy("row_key")
-        .agg(F.collect_list(F.struct("place", "first", "last", "sample", "whole", "compare")).alias("marks"))
+        .agg(
+            F.collect_list(
+                F.struct(
+                    (F.col("place") - F.col("first")).alias("start"),
+                    (F.col("place") - F.col("last") + length).alias("end"),
+                )
+            ).alias("covered")
+        )
     )
-    marked = stored(rows.join(stored(marks).hint("merge"), "row_key"))
-
-    windows = _single_windows(marked.select("row_key", "bytes", "marks"), length)
-    twice = windows.groupBy("sample", "window").agg(F.count(F.lit(1)).alias("met")).filter("met > 1").drop("met")
-    covered = stored(_runs(windows.join(stored(twice).hint("merge"), ["sample", "window"]), length))
     schema = "row_key bigint, doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
     names = ["row_key", "doc_id", "bytes", "marks", "covered"]
@@ -236,5 +264,5 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
-    cuts = marked.join(covered, "row_key", "left").select(*names).mapInArrow(cut, schema)
+    cuts = marked.join(stored(covered), "row_key", "left").select(*names).mapInArrow(cut, schema)
     return cuts.filter("n_removed > 0").dropDuplicates(["row_key"])
