@@ -195,7 +195,7 @@ def near_duplicates(
     threshold: float = 0.8,
     trees: int = 20,
     depth: int = 8,
-    recall: float = 0.995,
+    recall: float = 0.999,
     cell: int = 256,
 ) -> DataFrame:
     """Classes of texts that share ``threshold`` of their runs of five words, directly or through others.
