@@ -174,7 +174,7 @@ def benchmark_leaks(
     for index in _indexes(benchmark, max_edits, block_chars):
 
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in (part for whole in batches for part in text_slices(whole, "text", 2_000_000)):
+            for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
                 hits = find_passages(batch.column("text").to_pylist(), index)
                 ids = batch.column("doc_id")
                 rows = [(ids[t].as_py(), index.ids[i], start, end, edits) for t, i, start, end, edits in hits]
@@ -195,7 +195,7 @@ def without_leaks(
     for index in _indexes(benchmark, max_edits, block_chars):
 
         def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in (part for whole in batches for part in text_slices(whole, "text", 2_000_000)):
+            for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[hit[0] for hit in find_passages(batch.column("text").to_pylist(), index)]] = False
                 yield batch.filter(pa.array(keep))

@@ -96,7 +96,7 @@ def _signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
     schema = "id bigint, row_key bigint, words bigint, nodes array<bigint>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text", 2_000_000)):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
             hashes, starts, whole = shingles(batch.column("text").to_pylist())
             some = np.flatnonzero(whole)
             nodes = np.zeros((0, trees), np.int64)
