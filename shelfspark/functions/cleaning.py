@@ -104,11 +104,14 @@ def price_usd(c: Column, euro_rate: float = EURO_RATE) -> Column:
 def weight_ounces(c: Column) -> Column:
     """Weight in ounces from ounces, pounds, 'a pounds, b ounces', grams or kilograms."""
     low = F.lower(c)
-    mixed = r"([0-9]+(?:\.[0-9]+)?)\s*pounds?\s*,\s*([0-9]+(?:\.[0-9]+)?)\s*ounces?"
-    lb = F.regexp_extract(low, mixed, 1).try_cast("double")
-    oz = F.regexp_extract(low, mixed, 2).try_cast("double")
-    single = r"([0-9]+(?:\.[0-9]+)?)\s*(ounces|ounce|oz|pounds|pound|lbs|lb|kilograms|kilogram|kg|grams|gram|g)\b"
-    v = F.regexp_extract(low, single, 1).try_cast("double")
+    mixed = NUMBER + r"\s*pounds?\s*,\s*" + NUMBER + r"\s*ounces?"
+
+    def number(pattern: str, group: int) -> Column:
+        return F.replace(F.regexp_extract(low, pattern, group), F.lit(","), F.lit("")).try_cast("double")
+
+    lb, oz = number(mixed, 1), number(mixed, 2)
+    single = NUMBER + r"\s*(ounces|ounce|oz|pounds|pound|lbs|lb|kilograms|kilogram|kg|grams|gram|g)\b"
+    v = number(single, 1)
     unit = F.regexp_extract(low, single, 2)
     factor = (
         F.when(unit.isin("ounces", "ounce", "oz"), F.lit(1.0))

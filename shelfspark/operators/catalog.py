@@ -93,8 +93,11 @@ def dedupe_records(raw: DataFrame, cols: list[str] = RAW_CATALOG_COLUMNS) -> Dat
 def clean_catalog(df: DataFrame) -> DataFrame:
     """Typed catalog: every present field cleaned, dimensions split into length, width, height."""
     present = set(df.columns)
-    text_cols = [c for c in df.columns if dict(df.dtypes)[c] == "string"]
+    # Descriptions keep their no-break spaces until they are cleaned, so that no words are joined.
+    text_cols = [c for c in df.columns if dict(df.dtypes)[c] == "string" and c != "description"]
     out = df.withColumns({c: F.nullif(C.strip_invisible(F.col(c)), F.lit("")) for c in text_cols})
+    if "description" in present:
+        out = out.withColumn("description", F.when(C.strip_invisible(F.col("description")) != "", F.col("description")))
     rules: dict[str, Column] = {
         "price": C.price_usd(F.col("price")),
         "rating": C.rating_value(F.col("rating")),

@@ -157,7 +157,7 @@ def detail_pairs(root: Node) -> dict[str, str]:
 
 
 NTH_EDITION = re.compile(r"\b\d+(st|nd|rd|th)\s+edition\b", re.IGNORECASE)
-SIZE_TOKEN = re.compile(r"\._[A-Z]{2}(\d+)_\.")
+SIZE_TOKEN = re.compile(r"\._(?:[A-Z]+_)*[A-Z]{2}(\d+)_\.")
 
 
 def _strip(s: str | None) -> str | None:
@@ -299,7 +299,7 @@ def extract_pages(pages: DataFrame, keys: list[str], html: str = "html") -> Data
                 try:
                     rows.append(extract_page(h))
                 except Exception as exc:
-                    rows.append({"parse_error": f"{type(exc).__name__}: {exc}"[:500]})
+                    rows.append({"parse_error": f"{type(exc).__name__}: {exc}"})
             out = pd.DataFrame([{n: r.get(n) for n in names} for r in rows], columns=names)
             for k in keys:
                 out.insert(keys.index(k), k, b[k].to_numpy())

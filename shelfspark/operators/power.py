@@ -207,12 +207,14 @@ def yeo_johnson_fit_columns(df: DataFrame, cols: list[str], by: list[str], **kw)
 
 
 def yeo_johnson_apply(df: DataFrame, value: str, params: DataFrame, by: list[str], out: str) -> DataFrame:
-    """Transform and standardise ``value`` with fitted per-group parameters; NULL passes through."""
+    """Transform and standardise ``value`` with fitted per-group parameters; NULL passes through,
+    and groups with a single distinct value get NULL."""
     p = params.select(*by, F.col("lambda").alias(f"_l_{out}"), F.col("mean").alias(f"_m_{out}"), F.col("std").alias(f"_s_{out}"))
     if by:
         j = df.join(p, by, "left")
     else:
         one = p.first()
         j = df.withColumns({c: F.lit(one[c]) for c in p.columns})
-    t = (yeo_johnson(F.col(value).cast("double"), F.col(f"_l_{out}")) - F.col(f"_m_{out}")) / F.col(f"_s_{out}")
+    centred = yeo_johnson(F.col(value).cast("double"), F.col(f"_l_{out}")) - F.col(f"_m_{out}")
+    t = F.try_divide(centred, F.col(f"_s_{out}"))
     return j.withColumn(out, F.when(F.col(value).isNotNull(), t)).drop(f"_l_{out}", f"_m_{out}", f"_s_{out}")

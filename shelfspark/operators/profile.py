@@ -176,8 +176,8 @@ def normal_fit(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
     h = histogram(data, value, bins).crossJoin(std)
     width = F.col("hi") - F.col("lo")
     mid = (F.col("lo") + F.col("hi")) / 2
-    z = (mid - F.col("mean")) / F.col("std")
-    pdf = F.exp(-0.5 * z * z) / (F.col("std") * F.lit(math.sqrt(2 * math.pi)))
+    z = F.try_divide(mid - F.col("mean"), F.col("std"))  # NULL when all values are equal
+    pdf = F.try_divide(F.exp(-0.5 * z * z), F.col("std") * F.lit(math.sqrt(2 * math.pi)))
     return h.select(
         "bin",
         "lo",

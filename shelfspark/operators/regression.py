@@ -153,11 +153,11 @@ class Fit:
 
     def studentized(self, e: Column, h: Column) -> Column:
         """Externally studentised residual."""
-        s2_i = (F.lit(self.sse) - e * e / (1 - h)) / F.lit(float(self.df_resid - 1))
-        return e / F.sqrt(s2_i * (1 - h))
+        s2_i = F.try_divide(F.lit(self.sse) - F.try_divide(e * e, 1 - h), F.lit(float(self.df_resid - 1)))
+        return F.try_divide(e, F.sqrt(s2_i * (1 - h)))
 
     def cooks(self, e: Column, h: Column) -> Column:
-        return e * e * h / (F.lit(float((self.p + 1) * self.s2)) * (1 - h) * (1 - h))
+        return F.try_divide(e * e * h, F.lit(float((self.p + 1) * self.s2)) * (1 - h) * (1 - h))
 
 
 def fit(g: Gram, xs: list[str], y: str) -> Fit:

@@ -78,22 +78,92 @@ def enrich_sales(
     """Left-join shop name, title, list price, book key and average cost onto sale lines.
 
     Dimensions are reduced to one row per key first, so the joins never
-    multiply fact rows. Spark picks broadcast or sort-merge per side from its
-    size; adaptive execution splits the hot product's partition when the
-    product table is too large to broadcast.
+    multiply fact rows. Products and costs become one table before they meet
+    the lines, dealt out evenly: so the lines are joined on their hot product
+    once, and adaptive execution can split its partition when the table is
+    too large to broadcast.
     """
-    prods = products.select(
-        "product", "title", F.col("price").alias("market_price"), "barcode2"
-    )
+    prods = products.select("product", "title", F.col("price").alias("market_price"), "barcode2")
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    details = prods.join(costs.select("product", "avg_cost"), "product", "full").repartition(partitions)
     return (
         sales.join(shop_names(shops), "location", "left")
-        .join(prods, "product", "left")
-        .join(costs.select("product", "avg_cost"), "product", "left")
+        .join(details, "product", "left")
         .transform(price_metrics)
         .transform(reassign_channel)
     )
 
 
+def stock_and_margin(lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units bought, sold and left, revenue and margin of every product bought or sold.
+
+    Lines are summed per product before any join, so no product is hot.
+    """
+    sold = lines.groupBy("product").agg(
+        F.sum("quantity").alias("sold"),
+        F.sum("amount").alias("revenue"),
+        F.sum(F.when(F.col("quantity").isNotNull(), F.col("amount"))).alias("_amount"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("quantity"))).alias("_units"),
+    )
+    both = average_cost(purchases).join(sold, "product", "full").filter("product IS NOT NULL")
+    none = F.lit(0).cast("bigint")
+    margin = F.coalesce(F.col("_amount") - F.col("_units") * F.col("avg_cost"), F.lit(0.0))
+    out = both.join(products.select("product", "title"), "product", "left").select(
+        "product",
+        "title",
+        F.coalesce("total_quantity", none).alias("bought"),
+        F.coalesce("sold", none).alias("sold"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.when(F.col("avg_cost").isNotNull(), margin).alias("margin"),
+    )
+    return out.select(
+        "product",
+        "title",
+        "bought",
+        "sold",
+        (F.col("bought") - F.col("sold")).alias("stock_left"),
+        "revenue",
+        "margin",
+        (F.try_divide("margin", "revenue") * 100).alias("margin_pct"),
+        (F.try_divide("sold", "bought") * 100).alias("sell_through_pct"),
+    )
+
+
+def checked_lines(lines: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
+    """``lines`` with shop codes in the shop list's spelling, and their ``faults`` in alphabetical order.
+
+    Codes of shops match without regard to case and outer spaces. ``valid``
+    lines have no fault; no line is dropped.
+    """
+    codes = shops.groupBy(F.lower(F.trim("location")).alias("_code")).agg(F.min("location").alias("_shop"))
+    known = products.select("product", F.col("price").alias("_price"), "barcode2", F.lit(True).alias("_known"))
+    found = lines.withColumn("_code", F.lower(F.trim("location"))).join(codes, "_code", "left")
+    found = found.join(known, "product", "left")
+    faults = {
+        "no_amount": F.col("amount").isNull(),
+        "no_book_key": F.col("_known") & F.col("barcode2").isNull(),
+        "no_list_price": F.col("_known") & ~F.coalesce(F.col("_price") > 0, F.lit(False)),
+        "unknown_product": F.col("_known").isNull(),
+        "unknown_shop": F.col("_shop").isNull(),
+        "zero_quantity": F.col("quantity") == 0,
+    }
+    return (
+        found.withColumn("location", F.coalesce("_shop", "location"))
+        .withColumn("faults", F.concat_ws(", ", *[F.when(test, name) for name, test in faults.items()]))
+        .withColumn("valid", F.col("faults") == "")
+        .select(*lines.columns, "valid", "faults")
+    )
+
+
+def write_checked_lines(checked: DataFrame, folder: str) -> None:
+    """Write ``valid`` lines, the ``quarantine`` with its faults, and the number of lines per fault."""
+    checked.filter("valid").drop("valid", "faults").write.parquet(f"{folder}/valid")
+    checked.filter("NOT valid").drop("valid").write.parquet(f"{folder}/quarantine")
+    quarantine = checked.sparkSession.read.parquet(f"{folder}/quarantine")
+    counts = quarantine.select(F.explode(F.split("faults", ", ")).alias("fault")).groupBy("fault")
+    counts.agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{folder}/fault_counts")
+
+
 def keyword_pattern(keywords: list[str], whole_word: bool) -> str:
     """Case-insensitive alternation of literal keywords."""
     import re

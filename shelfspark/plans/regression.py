@@ -76,7 +76,7 @@ def model_criteria(spark: SparkSession, root: str, xs: list[str] = ("quantity",)
 
 def _press(f: R.Fit) -> F.Column:
     e, h = f.residual(), f.leverage()
-    return F.when(F.count_if(h >= 1 - 1e-12) > 0, F.lit(None)).otherwise(F.avg(F.pow(e / (1 - h), 2)))
+    return F.when(F.count_if(h >= 1 - 1e-12) > 0, F.lit(None)).otherwise(F.avg(F.pow(F.try_divide(e, 1 - h), 2)))
 
 
 def press_statistic(spark: SparkSession, root: str) -> DataFrame:

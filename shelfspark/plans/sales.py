@@ -7,10 +7,13 @@ the same tables (registered under their names); the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import holidays, panel, profile, quantiles, reports, sales
+from ..session import shared_folder
 from ..sources.tables import read_table
 
 SALES_COLUMNS = [
@@ -105,6 +108,52 @@ SELECT sale_id, trandate, product, channel, clients, quantity, final_price, avg_
 FROM e WHERE final_price < avg_cost"""
 
 
+# stock and load checks -------------------------------------------------------
+
+def stock_and_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: units bought, sold and left, revenue, and margin over the average purchase cost."""
+    lines = sale_lines(spark, root, ["product", "quantity", "amount"])
+    return sales.stock_and_margin(lines, read_table(spark, root, "purchases"), read_table(spark, root, "book_products"))
+
+
+STOCK_AND_MARGIN_SQL = f"""WITH {UNIQUE_SALES},
+c AS (SELECT product, SUM(quantity) AS bought, SUM(amount) / NULLIF(SUM(quantity), 0) AS avg_cost
+      FROM purchases GROUP BY product),
+m AS (SELECT product, SUM(quantity) AS sold, COALESCE(SUM(amount), 0) AS revenue,
+             COALESCE(SUM(amount - quantity * avg_cost), 0) AS margin
+      FROM s LEFT JOIN c USING (product) GROUP BY product),
+b AS (SELECT product, CAST(COALESCE(bought, 0) AS BIGINT) AS bought, CAST(COALESCE(sold, 0) AS BIGINT) AS sold,
+             COALESCE(revenue, 0) AS revenue, CASE WHEN avg_cost IS NOT NULL THEN COALESCE(margin, 0) END AS margin
+      FROM c FULL JOIN m USING (product) WHERE product IS NOT NULL)
+SELECT product, title, bought, sold, bought - sold AS stock_left, revenue, margin,
+       margin / NULLIF(revenue, 0) * 100 AS margin_pct, sold / NULLIF(bought, 0) * 100 AS sell_through_pct
+FROM b LEFT JOIN book_products USING (product)"""
+
+
+def sales_load_check(spark: SparkSession, root: str) -> DataFrame:
+    """Mend shop codes, write valid and faulty lines apart with a count per fault, and list every line's faults."""
+    checked = sales.checked_lines(
+        sale_lines(spark, root, SALES_COLUMNS),
+        read_table(spark, root, "book_products"),
+        read_table(spark, root, "shop_list"),
+    )
+    sales.write_checked_lines(checked, f"{shared_folder(spark)}/load-check-{uuid.uuid4().hex}")
+    return checked.select("sale_id", "location", "valid", "faults")
+
+
+SALES_LOAD_CHECK_SQL = f"""WITH {UNIQUE_SALES},
+sh AS (SELECT LOWER(TRIM(location)) AS code, MIN(location) AS shop FROM shop_list GROUP BY 1),
+f AS (SELECT s.sale_id, COALESCE(sh.shop, s.location) AS location,
+             CONCAT_WS(', ', CASE WHEN s.amount IS NULL THEN 'no_amount' END,
+                       CASE WHEN p.product IS NOT NULL AND p.barcode2 IS NULL THEN 'no_book_key' END,
+                       CASE WHEN p.product IS NOT NULL AND NOT COALESCE(p.price > 0, FALSE) THEN 'no_list_price' END,
+                       CASE WHEN p.product IS NULL THEN 'unknown_product' END,
+                       CASE WHEN sh.shop IS NULL THEN 'unknown_shop' END,
+                       CASE WHEN s.quantity = 0 THEN 'zero_quantity' END) AS faults
+      FROM s LEFT JOIN sh ON LOWER(TRIM(s.location)) = sh.code LEFT JOIN book_products p ON s.product = p.product)
+SELECT sale_id, location, faults = '' AS valid, faults FROM f"""
+
+
 # clients ---------------------------------------------------------------------
 
 def client_share(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return found or spark.conf.get("spark.checkpoint.dir", None)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that driver and executors share.
+
+    A local session without one gets a temporary folder; on a cluster that is an error.
+    """
+    found = checkpoint_dir(spark)
+    if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        found = checkpoint_dir(spark)
+    return found.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that several jobs reuse.
 

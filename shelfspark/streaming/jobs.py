@@ -13,23 +13,30 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
-from ..session import checkpoint_dir
+from ..session import shared_folder
 from ..sources.tables import SCHEMAS, table_path
 
 PAGE_KEY_ORDER = ["fetched_at", "url"]
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the file system that Spark would read ``path`` from."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None):
     """A file stream over a stored table: its folder, or its single file through a name filter."""
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path) or "://" in path:
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -43,17 +50,19 @@ def stream_files(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def run_folder(spark: SparkSession) -> str:
-    """A new folder for one run under the shared checkpoint folder (or the warehouse folder)."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/shelfspark-runs/{uuid.uuid4().hex}"
+    """A new folder for one run under the shared checkpoint folder."""
+    return f"{shared_folder(spark)}/shelfspark-runs/{uuid.uuid4().hex}"
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """False only where nothing is stored at ``path`` yet; any other read error stops the batch."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 # page ingest ---------------------------------------------------------------------------------
@@ -133,27 +142,39 @@ def fetch_status_stream(spark: SparkSession, root: str) -> DataFrame:
 # sales ingest -------------------------------------------------------------------------------------
 
 SALES_OUT = ["sale_id", "trandate", "product", "channel", "quantity", "amount", "entered_at", "late"]
+SALES_SCHEMA = (
+    "sale_id bigint, trandate date, product string, channel string, quantity bigint, amount double, "
+    "entered_at timestamp, late boolean, sale_month string"
+)
 
 
-def clean_sales_stream(stream: DataFrame, late_days: int = 7, delay: str = "1 day") -> DataFrame:
-    """Repeated loads of a line (exact copies, same entry time) dropped within a watermark on entry
-    time, so the de-duplication state stays bounded; lateness is measured against the sale date
-    and never drops a row."""
-    return (
-        stream.withWatermark("entered_at", delay)
-        .dropDuplicatesWithinWatermark(["sale_id"])
+def ingest_sales_batch(batch: DataFrame, out: str, late_days: int = 7) -> None:
+    """Append the lines whose ``sale_id`` is not stored yet, however late they arrive.
+
+    The table is partitioned by sale month. A repeated line has the same sale
+    date, so only the months in the batch are read, and a replayed batch adds
+    nothing twice.
+    """
+    spark = batch.sparkSession
+    lines = (
+        batch.dropDuplicates(["sale_id"])
         .withColumn("late", F.col("entered_at") > F.to_timestamp(F.date_add("trandate", late_days)))
-        .select(*SALES_OUT)
+        .select(*SALES_OUT, F.coalesce(F.date_format("trandate", "yyyy-MM"), F.lit("none")).alias("sale_month"))
+        .persist()
     )
+    new = lines
+    if _table_exists(spark, out):
+        months = [r.sale_month for r in lines.select("sale_month").distinct().collect()]
+        stored = spark.read.schema(SALES_SCHEMA).parquet(out).filter(F.col("sale_month").isin(months))
+        new = lines.join(stored.select("sale_id"), "sale_id", "left_anti")
+    new.repartition("sale_month").write.mode("append").partitionBy("sale_month").parquet(out)
+    lines.unpersist()
 
 
 def run_sales_ingest(stream: DataFrame, out: str, checkpoint: str):
     q = (
-        clean_sales_stream(stream)
-        .writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(lambda df, _: ingest_sales_batch(df, out))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -165,10 +186,4 @@ def late_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines streamed by entry time into a clean table, repeats dropped, late arrivals noted."""
     run = run_folder(spark)
     run_sales_ingest(stream_table(spark, root, "book_sales"), f"{run}/sales", f"{run}/checkpoint")
-    return spark.read.schema(", ".join(f"{c} {t}" for c, t in _SALES_TYPES)).parquet(f"{run}/sales")
-
-
-_SALES_TYPES = [
-    ("sale_id", "bigint"), ("trandate", "date"), ("product", "string"), ("channel", "string"),
-    ("quantity", "bigint"), ("amount", "double"), ("entered_at", "timestamp"), ("late", "boolean"),
-]
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{run}/sales").select(*SALES_OUT)

@@ -9,6 +9,8 @@ CASES = [
     (q.average_cost, q.AVERAGE_COST_SQL),
     (q.enriched_sales, q.ENRICHED_SALES_SQL),
     (q.below_cost_sales, q.BELOW_COST_SALES_SQL),
+    (q.stock_and_margin, q.STOCK_AND_MARGIN_SQL),
+    (q.sales_load_check, q.SALES_LOAD_CHECK_SQL),
     (q.client_share, q.CLIENT_SHARE_SQL),
     (q.top_clients, q.TOP_CLIENTS_SQL),
     (q.top_products, q.TOP_PRODUCTS_SQL),

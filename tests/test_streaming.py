@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -54,3 +55,33 @@ def test_status_counts_and_sales_ingest_match_batch(spark, sf001):
     assert got.count() == got.select("sale_id").distinct().count()
     late = sales.dropDuplicates(["sale_id"]).filter(F.col("entered_at") > F.to_timestamp(F.date_add("trandate", 7))).count()
     assert got.filter("late").count() == late
+
+
+def test_late_lines_are_kept_and_repeats_dropped_across_batches(spark):
+    work = tempfile.mkdtemp(prefix="sales-", dir="/tmp")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+    columns = "sale_id bigint, day string, entered string"
+    batches = [
+        [(1, "2024-05-02", "2024-05-02 10:00:00"), (2, "2024-05-03", "2024-05-03 10:00:00")],
+        # An older line that enters late, a repeat of a stored line, and a line without a date.
+        [(3, "2023-01-09", "2023-03-01 10:00:00"), (2, "2024-05-03", "2024-05-03 10:00:00"), (4, None, None)],
+    ]
+    for rows in batches:
+        lines = spark.createDataFrame(rows, columns).selectExpr(
+            "sale_id", "date(day) trandate", "'p' product", "'Retail' channel", "1L quantity", "2D amount",
+            "timestamp(entered) entered_at",
+        )
+        lines.write.mode("append").parquet(src)
+        jobs.run_sales_ingest(jobs.stream_files(spark, f"file:{src}", "book_sales"), out, ck)
+    found = spark.read.schema(jobs.SALES_SCHEMA).parquet(out)
+    assert sorted((r.sale_id, r.late) for r in found.collect()) == [(1, False), (2, False), (3, True), (4, None)]
+
+
+def test_streams_read_file_uris_and_read_errors_stop_a_batch(spark, sf001):
+    counts = {r["status"]: r["count"] for r in jobs.fetch_status_stream(spark, f"file:{sf001}").collect()}
+    assert counts == {r["status"]: r["count"] for r in jobs.fetch_status_stream(spark, sf001).collect()}
+    work = tempfile.mkdtemp(prefix="broken-", dir="/tmp")
+    with open(f"{work}/part-0.parquet", "w") as f:
+        f.write("not a Parquet file, made up for the test")
+    with pytest.raises(Exception):
+        jobs.ingest_page_batch(read_table(spark, sf001, "fetch_log"), work)
