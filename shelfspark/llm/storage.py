@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -10,21 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.session import checkpoint_dir
+from shelfspark.session import shared_folder
 
 
 def shared_path(spark: SparkSession) -> str:
-    """A new path under the session's checkpoint folder, which driver and executors share.
-
-    A local session without that setting gets a temporary folder; a cluster session without it is an error.
-    """
-    folder = checkpoint_dir(spark)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-        folder = checkpoint_dir(spark)
-    return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    """A new path under the session's checkpoint folder, which driver and executors share."""
+    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
