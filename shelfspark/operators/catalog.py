@@ -8,6 +8,8 @@ copies to one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,44 +20,75 @@ from ..sources.tables import RAW_CATALOG_COLUMNS
 # Names are lower-cased with spaces as '_' before matching, and the rules are
 # normalised the same way; the last matching rule wins and a miss keeps the name.
 PUBLISHER_RULES: list[tuple[str, str]] = [
-    ("penguin", "penguin_random_house"),
-    ("random_house", "penguin_random_house"),
-    ("puffin", "penguin_random_house"),
-    ("harper", "harpercollins"),
+    ("egmont", "egmont"),
+    ("parragon", "parragon"),
+    ("paragon", "parragon"),
     ("scholastic", "scholastic"),
-    ("simon_&_schuster", "simon_&_schuster"),
-    ("macmillan", "macmillan"),
-    ("hachette", "hachette"),
-    ("little,_brown", "hachette"),
+    ("ladybird", "ladybird"),
+    ("random house", "random_house"),
+    ("kumon", "kumon"),
+    ("igloo", "igloo"),
+    ("hinkler", "hinkler"),
+    ("alligator", "alligator"),
+    ("autumn", "autumn"),
+    ("rh", "penguin_random_house"),
+    ("creative teaching", "creative_teaching"),
+    ("edc pub", "edc_publishing"),
+    ("national geographic", "national_geographic"),
+    ("makebelieveideas", "make_believe_ideas"),
+    ("make believe", "make_believe_ideas"),
+    ("macmillan", "macmillan_childrens"),
+    ("harper", "harper_collins"),
+    ("henry holt", "henry_holt"),
+    ("guinness", "guinness_world_records"),
+    ("five mile", "five_mile_press"),
+    ("penguin", "penguin_random_house"),
+    ("phidal", "phidal"),
+    ("pi kids", "phoenix_international"),
+    ("phoenix", "phoenix_international"),
+    ("publications international", "publications_international"),
+    ("puffin", "puffin"),
+    ("qed", "qed_publishing"),
+    ("shree book", "shree_book_centre"),
+    ("simon spotlight", "simon_spotlight"),
+    ("turtleback", "turtleback"),
     ("usborne", "usborne"),
-    ("dorling_kindersley", "dk"),
-    ("oxford_university", "oxford_university_press"),
-    ("candlewick", "candlewick"),
-    ("bloomsbury", "bloomsbury"),
-    ("walker_books", "walker_books"),
+    ("workman", "workman"),
 ]
 
-# Reading-age band rules: title keywords, canonical formats and publisher groups.
-TITLE_AGE_RULES: list[tuple[str, str]] = [
-    ("baby", "baby"),
-    ("first words", "baby"),
-    ("touch and feel", "baby"),
-    ("toddler", "toddler"),
-    ("lift the flap", "toddler"),
-    ("bedtime", "toddler"),
-    ("abc", "preschool"),
-    ("counting", "preschool"),
-    ("phonics", "preschool"),
-    ("chapter book", "preadolescence"),
-    ("adventures", "preadolescence"),
-    ("young adult", "adolescence or above"),
-]
+# Reading-age bands by title keyword (the first band with a match counts), canonical format and publisher group.
+TITLE_AGE_RULES: dict[str, list[str]] = {
+    "toddler": [
+        "peppa pig", "busy book", "my busy books", "lift-the-flap", "lift the flap", "that's not my", "touch and feel",
+        "finger puppet", "my first library", "touchy-feely", "usborne lift", "usborne flap", "baby einstein",
+        "board book", "thomas", "frozen",
+    ],
+    "baby": ["baby einstein", "my first library", "touch and feel", "baby's first"],
+    "preschool": [
+        "mr. men", "little miss", "barney", "disney princess", "sofia the first", "mickey mouse clubhouse", "pj masks",
+        "step into reading", "kumon", "brain quest",
+    ],
+    "preadolescence": [
+        "dog man", "captain underpants", "diary of a wimpy kid", "geronimo stilton", "thea stilton", "treehouse",
+        "big nate", "guinness world records",
+    ],
+}
 FORMAT_AGE_RULES: dict[str, str] = {
     "board_book": "toddler",
+    "hardcover": "toddler",
+    "paperback": "preschool",
     "cards": "preschool",
+    "library_binding": "preschool",
 }
 PUBLISHER_AGE_RULES: dict[str, str] = {
+    "phidal": "toddler",
+    "make_believe_ideas": "toddler",
+    "ladybird": "toddler",
     "usborne": "toddler",
+    "parragon": "toddler",
+    "hinkler": "toddler",
+    "kumon": "preschool",
+    "graphix": "preadolescence",
     "scholastic": "preadolescence",
 }
 
@@ -166,20 +199,19 @@ def impute_group_mode(df: DataFrame, col: str, by: str, when: Column) -> DataFra
     return j.withColumn("imputed", fill).withColumn(col, F.when(fill, F.col("_mode")).otherwise(F.col(col))).drop("_mode")
 
 
-def _rule_match(value: Column, rules: list[tuple[str, str]]) -> Column:
-    """Band of the first rule whose keyword the lower-cased value contains."""
-    low = F.lower(value)
-    out = None
-    for sub, band in rules:
-        cond = low.contains(sub.lower())
-        out = F.when(cond, F.lit(band)) if out is None else out.when(cond, F.lit(band))
-    return out if out is not None else F.lit(None).cast("string")
+def _rule_match(value: Column, rules: dict[str, list[str]]) -> Column:
+    """The first band with a keyword that the lower-cased value contains."""
+    bands = [
+        F.when(F.lower(value).rlike("|".join(re.escape(word.lower()) for word in words)), F.lit(band))
+        for band, words in rules.items()
+    ]
+    return F.coalesce(*bands, F.lit(None).cast("string"))
 
 
 def impute_reading_age(
     df: DataFrame,
     band: str = "reading_age",
-    title_rules: list[tuple[str, str]] = TITLE_AGE_RULES,
+    title_rules: dict[str, list[str]] = TITLE_AGE_RULES,
     format_rules: dict[str, str] = FORMAT_AGE_RULES,
     publisher_rules: dict[str, str] = PUBLISHER_AGE_RULES,
 ) -> DataFrame:

@@ -8,12 +8,15 @@ noise candidate. Every fit starts from one Gram aggregation.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -498,6 +501,57 @@ def polynomial_trend(spark: SparkSession, root: str, degree: int = 2) -> DataFra
     return _frame(spark, rows, "predictor string, term string, coef double, r2 double")
 
 
+def _polynomial(sums: list[float], cross: list[float]) -> np.ndarray:
+    """Least-squares coefficients from sums of powers; repeated or constant predictors give one of the best fits."""
+    gram = np.array([[sums[i + j] for j in range(len(cross))] for i in range(len(cross))])
+    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
+    return np.linalg.pinv(gram / np.outer(scale, scale), rcond=1e-12, hermitian=True) @ (np.array(cross) / scale) / scale
+
+
+def trend_outliers(spark: SparkSession, root: str, degree: int = 2, k: int = 5) -> DataFrame:
+    """Per predictor, the ``k`` lines farthest from the polynomial trend of revenue on it alone."""
+    df = reused_model_rows(spark, root)
+    moments = df.agg(*[f(c).alias(f"{n}_{c}") for c in PREDICTORS for n, f in (("mean", F.avg), ("std", F.stddev_pop))]).first()
+    # Standardised predictors keep the sums of their powers well scaled.
+    z = {c: (F.col(c) - F.lit(moments[f"mean_{c}"] or 0.0)) / F.lit(moments[f"std_{c}"] or 1.0) for c in PREDICTORS}
+    sums = df.agg(
+        *[F.sum(F.pow(z[c], F.lit(p))).alias(f"x{p}_{c}") for c in PREDICTORS for p in range(2 * degree + 1)],
+        *[F.sum(F.col(Y) * F.pow(z[c], F.lit(p))).alias(f"y{p}_{c}") for c in PREDICTORS for p in range(degree + 1)],
+    ).first()
+    farthest = []
+    for c in PREDICTORS:
+        powers = [sums[f"x{p}_{c}"] or 0.0 for p in range(2 * degree + 1)]
+        fitted = F.lit(0.0)
+        for b in _polynomial(powers, [sums[f"y{p}_{c}"] or 0.0 for p in range(degree + 1)])[::-1]:
+            fitted = fitted * z[c] + F.lit(float(b))
+        lines = df.select(F.lit(c).alias("predictor"), "sale_id", F.col(c).alias("x"), Y, fitted.alias("fitted"))
+        lines = lines.withColumn("residual", F.col(Y) - F.col("fitted"))
+        farthest.append(lines.orderBy(F.abs("residual").desc(), "sale_id").limit(k))
+    order = Window.partitionBy("predictor").orderBy(F.abs("residual").desc(), "sale_id")
+    return functools.reduce(DataFrame.unionByName, farthest).select(
+        "predictor", F.row_number().over(order).alias("rank"), "sale_id", "x", Y, "fitted", "residual"
+    )
+
+
+def tree_importances(spark: SparkSession, root: str, trees: int = 20, depth: int = 10, seed: int = 42) -> DataFrame:
+    """Predictors ranked by their share of the error reduction in a forest, with its R-squared on the test rows.
+
+    Unlike coefficients, the shares also see effects that are not linear.
+    """
+    rows = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(reused_model_rows(spark, root))
+    is_test = F.pmod(F.col("sale_id"), F.lit(5)) == 0
+    forest = RandomForestRegressor(
+        labelCol=Y, numTrees=trees, maxDepth=depth, maxBins=256, featureSubsetStrategy="all", seed=seed
+    ).fit(rows.filter(~is_test))
+    errors = forest.transform(rows.filter(is_test)).select(Y, (F.col(Y) - F.col("prediction")).alias("error"))
+    r2 = errors.agg(1 - F.try_divide(F.sum(F.col("error") * F.col("error")), F.var_pop(Y) * F.count(Y))).first()[0]
+    ranked = sorted(zip(PREDICTORS, forest.featureImportances.toArray().tolist()), key=lambda r: (-r[1], r[0]))
+    return _frame(
+        spark, [(c, i, share, r2) for i, (c, share) in enumerate(ranked, 1)],
+        "predictor string, rank int, importance double, test_r2 double",
+    )
+
+
 MODEL_ROWS_CTE = """s AS (SELECT DISTINCT * FROM book_sales),
 m AS (SELECT sale_id, CAST(amount AS DOUBLE) AS amount, CAST(quantity AS DOUBLE) AS quantity,
              CAST(discount AS DOUBLE) AS discount, CAST(price AS DOUBLE) AS price
