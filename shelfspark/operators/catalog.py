@@ -187,6 +187,22 @@ def canonical_publisher(name: Column, rules: list[tuple[str, str]] = PUBLISHER_R
     return out
 
 
+def with_publisher_group(records: DataFrame, groups: DataFrame) -> DataFrame:
+    """``records`` with ``publisher_group``, by the patterns of a table of groups.
+
+    Of the patterns that the lower-cased publisher contains, the one with the
+    highest priority counts. Without one the group is the publisher's
+    normalised name, and NULL without a publisher. ``groups`` is a short,
+    fixed list, so it is folded into one row beside every record.
+    """
+    rule = F.struct("priority", F.lower("pattern").alias("pattern"), "publisher_group")
+    rules = groups.agg(F.array_sort(F.collect_list(rule)).alias("_rules"))
+    fitting = F.filter("_rules", lambda r: F.contains(F.lower(F.col("publisher")), r["pattern"]))
+    name = canonical_publisher(normalized_publisher(F.col("publisher")), [])
+    group = F.coalesce(F.try_element_at(fitting, F.lit(-1))["publisher_group"], name)
+    return records.crossJoin(rules).withColumn("publisher_group", group).drop("_rules")
+
+
 def impute_group_mode(df: DataFrame, col: str, by: str, when: Column) -> DataFrame:
     """Fill ``col`` with its most frequent value within ``by`` (ties: smallest) where ``when`` holds."""
     modes = (

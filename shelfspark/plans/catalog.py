@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators import catalog, profile, text
-from ..session import materialize
+from ..session import materialize, new_folder
 from ..sources.tables import RAW_CATALOG_COLUMNS, read_table
 
 WS_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
@@ -439,8 +439,13 @@ UNION ALL SELECT 'mean', NULL, NULL, AVG(CAST(len(items) AS DOUBLE)) FROM it
 UNION ALL SELECT 'top', CAST(r AS INTEGER), term, CAST(c AS DOUBLE) FROM top WHERE r <= 20"""
 
 
-def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rate: float = 7.8) -> DataFrame:
-    """Product master with TF-IDF keywords of each book's description and converted prices."""
+def keyword_enriched_catalog(
+    spark: SparkSession, root: str, top_n: int = 5, rate: float = 7.8, out: str | None = None
+) -> DataFrame:
+    """Product master with TF-IDF keywords of each book's description and converted prices.
+
+    The table is stored at ``out``, by default a new shared folder.
+    """
     raw = read_table(spark, root, "raw_catalog").withColumn("key", C.digits_only(F.col("barcode")))
     order = F.struct(
         (-F.coalesce(F.length("description"), F.lit(-1))).alias("a"),
@@ -458,7 +463,7 @@ def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rat
         "key", "keywords", (C.first_number(F.col("price")) * F.lit(rate)).alias("scraped_price_hkd")
     )
     p = read_table(spark, root, "book_products")
-    return p.join(recs, p["barcode2"] == recs["key"], "left").select(
+    enriched = p.join(recs, p["barcode2"] == recs["key"], "left").select(
         "product",
         "barcode2",
         "title",
@@ -467,6 +472,9 @@ def keyword_enriched_catalog(spark: SparkSession, root: str, top_n: int = 5, rat
         "keywords",
         "scraped_price_hkd",
     )
+    out = out or new_folder(spark, "enriched-catalog")
+    enriched.write.parquet(out)
+    return spark.read.schema(enriched.schema).parquet(out)
 
 
 KEYWORD_ENRICHED_CATALOG_SQL = "WITH " + _tfidf_sql(
@@ -484,10 +492,6 @@ SELECT p.product, p.barcode2, p.title, p.price AS price_hkd, p.book_original_pri
 FROM book_products p LEFT JOIN docs ON p.barcode2 = docs.key LEFT JOIN tfidf t ON docs.key = t.key"""
 
 
-def write_enriched_catalog(df: DataFrame, out: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(out)
-
-
 # fetch log -----------------------------------------------------------------------------------
 
 def fetched_keys(log: DataFrame) -> DataFrame:
@@ -570,14 +574,16 @@ def page_archive_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def page_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Fetched pages keyed by query for the archive; failures keep no HTML."""
-    return page_archive_rows(read_table(spark, root, "fetch_log"))
-
+def page_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fetched pages keyed by query, stored in one folder per outcome under ``out``; failures keep no HTML.
 
-def write_page_archive(df: DataFrame, out: str, mode: str = "append") -> None:
-    """Store archived pages in one folder per outcome."""
-    df.write.mode(mode).partitionBy("outcome").parquet(out)
+    Pages are added to those already stored there. By default ``out`` is a
+    new shared folder.
+    """
+    pages = page_archive_rows(read_table(spark, root, "fetch_log"))
+    out = out or new_folder(spark, "page-archive")
+    pages.write.mode("append").partitionBy("outcome").parquet(out)
+    return spark.read.schema(pages.schema).parquet(out).select(pages.columns)
 
 
 PAGE_ARCHIVE_SQL = f"""SELECT status AS outcome, substring(replace(query, ' ', '_'), 1, 30) AS key, fetched_at,

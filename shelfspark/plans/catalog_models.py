@@ -138,8 +138,8 @@ def publisher_revenue(spark: SparkSession, root: str) -> DataFrame:
     lines = sale_lines(spark, root, ["product", "quantity", "amount"])
     per_product = lines.groupBy("product").agg(F.sum("quantity").alias("units"), revenue().alias("revenue"))
     products = read_table(spark, root, "book_products").select("product", "barcode2")
-    named = scraped_records(spark, root).select("key", catalog.normalized_publisher(F.col("publisher")).alias("_name"))
-    groups = named.select("key", catalog.canonical_publisher(F.col("_name")).alias("publisher_group"))
+    records = scraped_records(spark, root).select("key", "publisher")
+    groups = catalog.with_publisher_group(records, read_table(spark, root, "publisher_groups")).drop("publisher")
     per_book = per_product.join(products, "product", "left").join(groups, F.col("barcode2") == F.col("key"), "left")
     per_group = per_book.groupBy("publisher_group").agg(
         F.countDistinct("barcode2").alias("books"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")

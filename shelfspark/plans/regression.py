@@ -24,7 +24,7 @@ from ..functions import distributions as D
 from ..operators import features, power, quantiles
 from ..operators import regression as R
 from ..plans.sales import demand_panel, sale_lines
-from ..session import materialize
+from ..session import materialize, new_folder
 
 Y = "amount"
 PREDICTORS = ["quantity", "discount", "price"]
@@ -427,9 +427,15 @@ def standardize(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     ), params
 
 
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    """Sample z-scores of quantity, discount, price and amount (fitted parameters via ``standardize``)."""
-    return standardize(spark, root)[0]
+def standardize_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sample z-scores of quantity, discount, price and amount.
+
+    The fitted means and standard deviations are stored at ``out``, by default
+    a new shared folder.
+    """
+    scaled, params = standardize(spark, root)
+    features.save_scaler(params, out or new_folder(spark, "scaler"))
+    return scaled
 
 
 def one_hot_features(spark: SparkSession, root: str) -> DataFrame:

@@ -7,13 +7,11 @@ the same tables (registered under their names); the tests compare the two.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import holidays, panel, profile, quantiles, reports, sales
-from ..session import shared_folder
+from ..session import new_folder
 from ..sources.tables import read_table
 
 SALES_COLUMNS = [
@@ -137,7 +135,7 @@ def sales_load_check(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "book_products"),
         read_table(spark, root, "shop_list"),
     )
-    sales.write_checked_lines(checked, f"{shared_folder(spark)}/load-check-{uuid.uuid4().hex}")
+    sales.write_checked_lines(checked, new_folder(spark, "load-check"))
     return checked.select("sale_id", "location", "valid", "faults")
 
 
@@ -426,9 +424,13 @@ def demand_panel(spark: SparkSession, root: str, keywords: list[str] | None = No
     return panel.quarterly_panel(panel.panel_lines(lines, products), flags, fill=fill)
 
 
-def quarterly_demand_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free quarterly units per channel and book, with the previous and next four quarters."""
-    return demand_panel(spark, root)
+def quarterly_demand_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gap-free quarterly units per channel and book, with the previous and next four quarters.
+
+    Stores the panel in the folder ``combined`` under ``out``, and one panel
+    per channel in ``by_channel``. By default ``out`` is a new shared folder.
+    """
+    return panel.write_panels(demand_panel(spark, root), out or new_folder(spark, "demand-panel"))
 
 
 QUARTERLY_PANEL_CTE = f"""{UNIQUE_SALES},
@@ -501,17 +503,31 @@ SELECT Quarters_since_first, COUNT(*) AS books, AVG(Current_quarter_qty) AS mean
 FROM panel WHERE channel = 0 AND Book_Flag = 1 GROUP BY 1"""
 
 
-def launch_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per retail book: first sale and units in its first weeks and launch month bands."""
-    lines = sales.reassign_channel(
-        sale_lines(spark, root, ["trandate", "product", "channel", "clients", "quantity", "amount"])
-    ).filter(F.col("channel") == "Retail")
+def launch_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Launch summaries of the ``retail`` and of the ``roadshow`` lines, told apart by ``sold_at``."""
+    roadshow = F.col("clients") == sales.ROADSHOW_CLIENT
+    sold_at = F.when(roadshow, F.lit("roadshow")).when(F.col("channel") == "Retail", F.lit("retail"))
+    lines = sale_lines(spark, root, ["trandate", "product", "channel", "clients", "quantity", "amount"])
+    lines = lines.withColumn("sold_at", sold_at).filter(F.col("sold_at").isNotNull())
     prods = read_table(spark, root, "book_products").select("product", F.col("price").alias("market_price"), "barcode2")
     joined = lines.join(prods, "product", "inner").filter(F.col("barcode2").isNotNull()).withColumn(
         "final_discount",
         sales.final_discount(F.col("market_price"), sales.final_price(F.col("amount"), F.col("quantity"))),
     )
-    return panel.launch_summary(joined)
+    return panel.launch_summary(joined, ("sold_at", "barcode2"))
+
+
+def launch_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per retail book: first sale and units in its first weeks and launch month bands.
+
+    Stores this table in the folder ``sold_at=retail`` under ``out``, and the
+    same summary of the roadshow lines in ``sold_at=roadshow``. By default
+    ``out`` is a new shared folder.
+    """
+    both = launch_summaries(spark, root)
+    out = out or new_folder(spark, "launch-summary")
+    both.write.partitionBy("sold_at").parquet(out)
+    return spark.read.schema(both.schema).parquet(out).filter("sold_at = 'retail'").select(both.drop("sold_at").columns)
 
 
 LAUNCH_SUMMARY_SQL = f"""WITH {UNIQUE_SALES},

@@ -22,6 +22,7 @@ SCHEMAS: dict[str, str] = {
     "purchases": "product string, quantity bigint, amount double",
     "shop_list": "location string, shopname string",
     "holiday_calendar": "Date date, Holiday string",
+    "publisher_groups": "pattern string, publisher_group string, priority bigint",
     "fetch_log": (
         "query string, url string, html string, modal_html string, title string, "
         "status string, fetched_at timestamp"

@@ -8,7 +8,7 @@ import pytest
 from shelfspark.plans import catalog, regression, sales
 
 NATIVE = [
-    sales.quarterly_demand_panel, sales.launch_summary, sales.enriched_sales, sales.channel_quarter_report,
+    sales.demand_panel, sales.launch_summaries, sales.enriched_sales, sales.channel_quarter_report,
     sales.holiday_impact, sales.top_clients, sales.rolling_daily_mean, sales.top_shop_trend,
     catalog.dedupe_scraped_records, catalog.tfidf_keywords, catalog.parse_weights, catalog.split_publisher,
     regression.pca_scores, regression.partial_residuals,

@@ -27,9 +27,14 @@ def test_groups_add_up_and_match_a_rebuild(spark, data_root, folder):
     lines = duckdb_frame(root, "SELECT product, SUM(quantity) AS units, COALESCE(SUM(amount), 0) AS revenue "
                                "FROM (SELECT DISTINCT * FROM book_sales) GROUP BY product")
     products = duckdb_frame(root, "SELECT product, barcode2 FROM book_products")
-    groups = m.canonical_publishers(spark, root).toPandas()
-    keyed = scraped_records(spark, root).select("key", catalog.normalized_publisher(F.col("publisher")).alias("publisher")).toPandas()
-    keyed = keyed.merge(groups[["publisher", "group"]].drop_duplicates("publisher"), on="publisher", how="left")
+    rules = duckdb_frame(root, "SELECT pattern, publisher_group FROM publisher_groups ORDER BY priority DESC").to_numpy().tolist()
+    keyed = scraped_records(spark, root).select(
+        "key", F.lower("publisher").alias("name"), catalog.normalized_publisher(F.col("publisher")).alias("plain")
+    ).toPandas()
+    keyed["group"] = [
+        None if name is None else next((g for pattern, g in rules if pattern in name), plain.replace(" ", "_"))
+        for name, plain in zip(keyed["name"], keyed["plain"])
+    ]
     book = lines.merge(products, on="product", how="left").merge(keyed[["key", "group"]], left_on="barcode2", right_on="key", how="left")
     want = book.groupby(book["group"].fillna("<none>"), dropna=False).agg(revenue=("revenue", "sum"), books=("barcode2", "nunique"))
     have = got.assign(g=got["publisher_group"].fillna("<none>")).set_index("g")
