@@ -21,7 +21,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, bad_lines: str = "PERM
     )
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
     """CSV with a header in a fixed column order; columns absent from ``df`` are written empty."""
     cols = columns or df.columns
     out = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in cols])
@@ -69,7 +69,7 @@ def read_images(spark: SparkSession, root: str, strict: bool = False) -> DataFra
     return files.join(chosen, "path").select("isbn", "path", "content")
 
 
-def save_features(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_features(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Tensors, embeddings or fitted state by id as Parquet with array columns."""
     df.write.mode(mode).parquet(path)
 
@@ -87,6 +87,6 @@ def export_tables(spark: SparkSession, root: str, names: list[str], out: str, fm
     report = []
     for name in names:
         df = read_table(spark, root, name)
-        df.write.mode("overwrite").format(fmt).option("header", True).save(f"{out.rstrip('/')}/{name}")
+        df.write.format(fmt).option("header", True).save(f"{out.rstrip('/')}/{name}")
         report.append((name, spark.read.format(fmt).option("header", True).load(f"{out.rstrip('/')}/{name}").count(), len(df.columns)))
     return spark.createDataFrame(report, "table string, rows bigint, columns int")
