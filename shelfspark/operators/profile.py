@@ -78,7 +78,8 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
     if approximate:
         q = approx_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"], accuracy)
     else:
-        q = exact_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"])
+        # Every pass reads the numeric columns again: a stored copy in long form would outgrow the table.
+        q = exact_quantiles(nums, "value", [0.25, 0.5, 0.75], ["column"], materialized=True)
     quarts = quantile_columns(q, ["column"], {0.25: "p25", 0.5: "p50", 0.75: "p75"})
     return (
         base.join(uniq, "column", "left")

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from ..session import materialize
 
+#: States of up to so many (group, rank) pairs, a few MB, are sent to all tasks.
+MAX_BROADCAST_ROWS = 50_000
+
 
 def _state_schema(by: list[str], df: DataFrame) -> T.StructType:
     fields = [df.schema[c] for c in by]
@@ -32,6 +35,11 @@ def _state_schema(by: list[str], df: DataFrame) -> T.StructType:
     )
 
 
+def _small(df: DataFrame, rows: list) -> DataFrame:
+    """``df`` with a broadcast hint if the ``rows`` it is made of are few; many groups join by a shuffle."""
+    return F.broadcast(df) if len(rows) <= MAX_BROADCAST_ROWS else df
+
+
 def order_statistics(
     df: DataFrame,
     value: str,
@@ -39,7 +47,6 @@ def order_statistics(
     by: list[str],
     buckets: int = 4096,
     final_rows: int = 20000,
-    max_passes: int = 12,
 ) -> DataFrame:
     """Exact k-th smallest value (0-based ``_k``) per group for each row of ``ranks``.
 
@@ -75,14 +82,14 @@ def order_statistics(
         return spark.createDataFrame(keyed, T.StructType(fields))
 
     def values_in(ivs: DataFrame) -> DataFrame:
-        joined = data.join(F.broadcast(ivs), by) if by else data.crossJoin(F.broadcast(ivs))
+        joined = data.join(_small(ivs, rows), by) if by else data.crossJoin(_small(ivs, rows))
         return joined.filter(F.col("_v").between(F.col("_a"), F.col("_b")))
 
-    for _ in range(max_passes):
-        open_rows = [r for r in rows if r["_inside"] > final_rows and r["_a"] < r["_b"]]
-        if not open_rows:
-            break
-        done = [r for r in rows if not (r["_inside"] > final_rows and r["_a"] < r["_b"])]
+    def is_open(r) -> bool:
+        return r["_inside"] > final_rows and r["_a"] < r["_b"]
+
+    while open_rows := [r for r in rows if is_open(r)]:
+        done = [r for r in rows if not is_open(r)]
         ivs, ids = intervals(open_rows)
         width = F.col("_b") - F.col("_a")
         bucket = F.least(
@@ -94,7 +101,7 @@ def order_statistics(
         )
         w = Window.partitionBy(*by, "_iv").orderBy("_bucket")
         cum = counts.withColumn("_cum", F.sum("_c").over(w))
-        hit = cum.join(F.broadcast(state_frame(open_rows, ids)), [*by, "_iv"]).filter(
+        hit = cum.join(_small(state_frame(open_rows, ids), rows), [*by, "_iv"]).filter(
             (F.col("_below") + F.col("_cum") > F.col("_k"))
             & (F.col("_below") + F.col("_cum") - F.col("_c") <= F.col("_k"))
         ).select(
@@ -105,7 +112,10 @@ def order_statistics(
             (F.col("_below") + F.col("_cum") - F.col("_c")).alias("_below"),
             F.col("_c").alias("_inside"),
         )
-        rows = done + hit.collect()
+        narrowed = hit.collect()
+        rows = done + narrowed
+        if {tuple(r) for r in narrowed} == {tuple(r) for r in open_rows}:
+            break  # an interval with an infinite end has no buckets
     # A state whose interval has shrunk to one value is answered directly; the
     # rest hold at most ``final_rows`` candidates each, ranked once per interval.
     const = [r for r in rows if r["_a"] == r["_b"]]
@@ -116,7 +126,7 @@ def order_statistics(
         w = Window.partitionBy(*by, "_iv").orderBy("_v")
         cand = values_in(ivs).withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
         out = out.unionByName(
-            cand.join(F.broadcast(state_frame(ranked, ids)), [*by, "_iv"])
+            cand.join(_small(state_frame(ranked, ids), rows), [*by, "_iv"])
             .filter(F.col("_r") == F.col("_k"))
             .select(*by, "_k", F.col("_v").alias("_value"))
         )

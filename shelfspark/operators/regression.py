@@ -328,6 +328,13 @@ def stagewise(g: Gram, xs: list[str], y: str, alpha: float = 0.05, max_stages: i
 
 # penalised fits --------------------------------------------------------------------
 
+def squared_error(g: Gram, xs: list[str], y: str, beta: np.ndarray) -> float:
+    """Sum of squared residuals of any coefficients (intercept first), from the Gram matrix alone."""
+    ix, iy, b = g.idx(xs), g.names.index(y), beta[1:]
+    spread = g.cross[iy, iy] - 2 * b @ g.cross[ix, iy] + b @ g.cross[np.ix_(ix, ix)] @ b
+    return float(spread + g.n * (g.mean[iy] - beta[0] - b @ g.mean[ix]) ** 2)
+
+
 def ridge(g: Gram, xs: list[str], y: str, lam: float) -> np.ndarray:
     """(X'X + lam I)^-1 X'y with a column of ones in X, the intercept penalised too."""
     xtx = g.raw(xs, True)
@@ -349,8 +356,8 @@ def lasso_cd(xtx: np.ndarray, xty: np.ndarray, lam: float, start: np.ndarray | N
             biggest = max(biggest, abs(new - b[j]) * math.sqrt(diag[j]))
             b[j] = new
         if biggest <= tol * (1.0 + math.sqrt(abs(xty @ b))):
-            break
-    return b
+            return b
+    raise RuntimeError(f"the lasso did not converge in {max_iter} passes")
 
 
 def lasso_cd_batch(xtx: np.ndarray, xty: np.ndarray, lam: float, start: np.ndarray,
@@ -367,8 +374,8 @@ def lasso_cd_batch(xtx: np.ndarray, xty: np.ndarray, lam: float, start: np.ndarr
             biggest = max(biggest, float(np.max(np.abs(new - b[:, j]) * np.sqrt(diag[:, j]))) if len(new) else 0.0)
             b[:, j] = new
         if biggest <= tol * (1.0 + float(np.max(np.sqrt(np.abs(np.einsum("mk,mk->m", xty, b))))) if len(b) else 0.0):
-            break
-    return b
+            return b
+    raise RuntimeError(f"the lasso did not converge in {max_iter} passes")
 
 
 # collinearity -------------------------------------------------------------------------

@@ -97,6 +97,35 @@ def shop_labels(shops: DataFrame) -> DataFrame:
     return shops.groupBy("location").agg(F.min("shopname").alias("shopname"))
 
 
+def _top_cells(lines: DataFrame, key: str, period: Column, k: int) -> DataFrame:
+    """The k keys with the largest revenue, each with its revenue by period in ``cells``.
+
+    Reads the lines once: totals come from the (key, period) sums, and a key
+    has at most one cell per period.
+    """
+    per = lines.groupBy(key, period.alias("period")).agg(revenue().alias("revenue"))
+    cells = F.collect_list(F.struct("period", "revenue")).alias("cells")
+    totals = per.groupBy(key).agg(F.sum("revenue").alias("_total"), cells)
+    return totals.orderBy(F.col("_total").desc(), F.col(key).asc()).limit(k)
+
+
+def _cell(wanted: Column, value: str) -> Column:
+    """``value`` of the first of ``cells`` that ``wanted`` (a column of cells, filtered) holds, or null."""
+    return F.get(wanted, F.lit(0))[value]
+
+
+def _filled(folded: DataFrame, key: str) -> DataFrame:
+    """(key, quarter, revenue) for one row of ``quarters`` and ``keys`` (each with ``cells``); 0 without a cell."""
+    pairs = folded.select(F.explode("quarters").alias("quarter"), "keys").select("quarter", F.inline("keys"))
+    own = F.filter("cells", lambda c: c["period"] == F.col("quarter"))
+    return pairs.select(key, "quarter", F.coalesce(_cell(own, "revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def _distinct_periods(cells: Column) -> Column:
+    """The periods of all rows' cells, for rows whose number is bounded."""
+    return F.array_compact(F.array_distinct(F.flatten(F.collect_list(cells["period"]))))
+
+
 def top_shop_trend(
     sales: DataFrame, shops: DataFrame, after: str = "2023-12-31", k: int = 5, grain: str = "month"
 ) -> DataFrame:
@@ -106,10 +135,8 @@ def top_shop_trend(
         & (F.col("trandate") > F.lit(after).cast("date"))
         & F.col("location").isNotNull()
     )
-    top = keep_top_entities(lines, "location", revenue(), k)
-    per = top.groupBy("location", period_start(F.col("trandate"), grain).alias("period")).agg(
-        revenue().alias("revenue")
-    )
+    top = _top_cells(lines, "location", period_start(F.col("trandate"), grain), k)
+    per = top.select("location", F.inline("cells"))
     label = F.when(
         F.col("shopname").isNull(), F.col("location")
     ).otherwise(F.concat(F.col("location"), F.lit(" - "), F.col("shopname")))
@@ -118,45 +145,43 @@ def top_shop_trend(
     )
 
 
-def _grid(keys: DataFrame, key: str, periods: DataFrame, period: str) -> DataFrame:
-    """Every (key, period) pair of a bounded key list and a bounded period list.
-
-    The period list is folded into one array row and exploded, so no join
-    ever pairs rows of two large inputs.
-    """
-    folded = periods.agg(F.array_sort(F.collect_set(period)).alias("_periods"))
-    return keys.select(key).crossJoin(folded).select(key, F.explode("_periods").alias(period))
-
-
 def shop_quarter_matrix(sales: DataFrame, after: str = "2023-12-31", k: int = 10) -> DataFrame:
     """Quarterly revenue in thousands of the top k shops; empty cells are 0."""
     lines = sales.filter(
         F.col("location").isNotNull() & (F.col("trandate") > F.lit(after).cast("date"))
     )
-    top = top_keys(lines, "location", revenue(), k).select("location")
-    top_lines = lines.join(F.broadcast(top), "location", "left_semi").withColumn(
-        "quarter", F.trunc("trandate", "quarter")
+    top = _top_cells(lines, "location", F.trunc("trandate", "quarter"), k)
+    folded = top.agg(
+        F.collect_list(F.struct("location", "cells")).alias("keys"), _distinct_periods(F.col("cells")).alias("quarters")
     )
-    per = top_lines.groupBy("location", "quarter").agg(revenue().alias("rev"))
-    grid = _grid(top, "location", top_lines.select("quarter").distinct(), "quarter")
-    return grid.join(per, ["location", "quarter"], "left").select(
-        "location", "quarter", (F.coalesce(F.col("rev"), F.lit(0.0)) / F.lit(1000.0)).alias("revenue_k")
+    return _filled(folded, "location").select(
+        "location", "quarter", (F.col("revenue") / F.lit(1000.0)).alias("revenue_k")
     )
 
 
 def top_client_trend(sales: DataFrame, channel: str = "Wholesale", k: int = 5) -> DataFrame:
-    """Quarterly revenue of a channel's top k clients; 0 where a client bought nothing."""
-    lines = sales.filter((F.col("channel") == channel) & F.col("clients").isNotNull()).withColumn(
-        "quarter", F.trunc("trandate", "quarter")
+    """Quarterly revenue of a channel's top k clients; 0 where a client bought nothing.
+
+    Every quarter with a line of the channel counts, also one whose lines name
+    no client. The channel as a whole is one more row beside its top clients.
+    """
+    lines = sales.filter(F.col("channel") == channel)
+    per = lines.groupBy("clients", F.trunc("trandate", "quarter").alias("period")).agg(revenue().alias("revenue"))
+    sums = per.groupingSets([["clients", "period"], ["period"]], "clients", "period").agg(
+        F.grouping("clients").alias("whole"), F.sum("revenue").alias("revenue")
     )
-    top = top_keys(lines, "clients", revenue(), k).select("clients")
-    per = lines.join(F.broadcast(top), "clients", "left_semi").groupBy("clients", "quarter").agg(
-        revenue().alias("rev")
+    top = (
+        sums.filter("whole = 1 OR clients IS NOT NULL")
+        .groupBy("whole", "clients")
+        .agg(F.sum("revenue").alias("_total"), F.collect_list(F.struct("period", "revenue")).alias("cells"))
+        .orderBy(F.col("whole").desc(), F.col("_total").desc(), F.col("clients").asc())
+        .limit(k + 1)
     )
-    grid = _grid(top, "clients", lines.select("quarter").distinct(), "quarter")
-    return grid.join(per, ["clients", "quarter"], "left").select(
-        "clients", "quarter", F.coalesce(F.col("rev"), F.lit(0.0)).alias("revenue")
+    folded = top.agg(
+        F.collect_list(F.when(F.col("whole") == 0, F.struct("clients", "cells"))).alias("keys"),
+        _distinct_periods(F.col("cells")).alias("quarters"),
     )
+    return _filled(folded, "clients")
 
 
 def price_history(enriched: DataFrame, product: str | None = None, channel: str = "Retail") -> DataFrame:
@@ -233,45 +258,54 @@ def discount_trend(daily: DataFrame) -> DataFrame:
     )
 
 
-def quarter_bounds_series(lines: DataFrame, date: str = "trandate") -> DataFrame:
-    """Every quarter start from the first to the last line's quarter."""
-    return lines.agg(
-        F.trunc(F.min(date), "quarter").alias("lo"), F.trunc(F.max(date), "quarter").alias("hi")
-    ).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 3 MONTHS"))).alias("quarter"))
-
-
 def dense_quarter_series(sales: DataFrame, channel: str | None = None) -> DataFrame:
-    """Quarterly revenue and units with every quarter present; missing quarters are 0."""
+    """Quarterly revenue and units with every quarter present; missing quarters are 0.
+
+    The sums, one per quarter, are folded into one row that fills the gaps, so
+    the lines are read once.
+    """
     lines = sales if channel is None else sales.filter(F.col("channel") == channel)
-    per = lines.groupBy(F.trunc("trandate", "quarter").alias("quarter")).agg(
+    per = lines.groupBy(F.trunc("trandate", "quarter").alias("period")).agg(
         revenue().alias("revenue"), F.sum("quantity").alias("quantity")
     )
-    return quarter_bounds_series(lines).join(per, "quarter", "left").select(
+    folded = per.agg(
+        F.sequence(F.min("period"), F.max("period"), F.expr("INTERVAL 3 MONTHS")).alias("quarters"),
+        F.collect_list(F.struct("period", "revenue", "quantity")).alias("cells"),
+    )
+    own = F.filter("cells", lambda c: c["period"] == F.col("quarter"))
+    return folded.select(F.explode("quarters").alias("quarter"), "cells").select(
         "quarter",
-        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.col("quantity"), F.lit(0).cast("bigint")).alias("quantity"),
+        F.coalesce(_cell(own, "revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(_cell(own, "quantity"), F.lit(0).cast("bigint")).alias("quantity"),
     )
 
 
 def channel_quarter_report(sales: DataFrame, product: str | None = None) -> DataFrame:
-    """Revenue and units per (quarter, channel); 0 for a channel silent in a quarter with sales."""
+    """Revenue and units per (quarter, channel); 0 for a channel silent in a quarter with sales.
+
+    The sums, one per quarter and channel, are folded into one row that fills
+    the gaps, so the lines are read once.
+    """
     lines = sales if product is None else sales.filter(F.col("product") == product)
-    lines = lines.withColumn("quarter", F.trunc("trandate", "quarter"))
-    per = lines.groupBy("quarter", "channel").agg(
+    per = lines.groupBy(F.trunc("trandate", "quarter").alias("quarter"), "channel").agg(
         revenue().alias("amount"), F.sum("quantity").alias("quantity")
     )
-    sets = per.agg(
-        F.array_sort(F.collect_set("quarter")).alias("qs"),
-        F.array_sort(F.collect_set("channel")).alias("cs"),
+    folded = per.agg(
+        F.collect_set("quarter").alias("quarters"),
+        F.collect_set("channel").alias("channels"),
+        F.collect_list(F.struct("quarter", "channel", "amount", "quantity")).alias("cells"),
+    )
+    pairs = folded.select(F.explode("quarters").alias("quarter"), "channels", "cells").select(
+        "quarter", F.explode("channels").alias("channel"), "cells"
     )
-    grid = sets.select(F.explode("qs").alias("quarter"), "cs").select(
-        "quarter", F.explode("cs").alias("channel")
+    own = F.filter(
+        "cells", lambda c: (c["quarter"] == F.col("quarter")) & (c["channel"] == F.col("channel"))
     )
-    return grid.join(per, ["quarter", "channel"], "left").select(
+    return pairs.select(
         "quarter",
         "channel",
-        F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
-        F.coalesce(F.col("quantity"), F.lit(0).cast("bigint")).alias("quantity"),
+        F.coalesce(_cell(own, "amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(_cell(own, "quantity"), F.lit(0).cast("bigint")).alias("quantity"),
     )
 
 

@@ -267,13 +267,10 @@ def box_cox_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def ridge_fit(spark: SparkSession, root: str, lam: float = 1.0) -> DataFrame:
     """Ridge coefficients with the intercept penalised, and the residual sum of squares."""
-    df, g, _ = _fit(spark, root)
+    _, g, _ = _fit(spark, root, rows_again=False)
     beta = R.ridge(g, PREDICTORS, Y, lam)
-    pred = F.lit(float(beta[0]))
-    for b, c in zip(beta[1:], PREDICTORS):
-        pred = pred + F.lit(float(b)) * F.col(c)
-    rss = df.agg(F.sum(F.pow(F.col(Y) - pred, 2))).first()[0]
-    rows = [(t, float(b)) for t, b in zip(["intercept", *PREDICTORS], beta)] + [("rss", float(rss))]
+    rows = [(t, float(b)) for t, b in zip(["intercept", *PREDICTORS], beta)]
+    rows.append(("rss", R.squared_error(g, PREDICTORS, Y, beta)))
     return _frame(spark, rows, "term string, coef double")
 
 
@@ -297,24 +294,25 @@ def ridge_cv(spark: SparkSession, root: str, lams: tuple[float, ...] = (0.0, 0.1
 
 def lasso_fit(spark: SparkSession, root: str, lam: float = 1.0) -> DataFrame:
     """Lasso with the intercept penalised too; residual standard error as 'rse'."""
-    df, g, _ = _fit(spark, root)
+    _, g, _ = _fit(spark, root, rows_again=False)
     beta = R.lasso_cd(g.raw(PREDICTORS, True), g.raw_xy(PREDICTORS, Y, True), lam)
-    pred = F.lit(float(beta[0]))
-    for b, c in zip(beta[1:], PREDICTORS):
-        pred = pred + F.lit(float(b)) * F.col(c)
-    sse = df.agg(F.sum(F.pow(F.col(Y) - pred, 2))).first()[0]
-    rse = math.sqrt(sse / (g.n - len(PREDICTORS) - 1))
+    rse = math.sqrt(R.squared_error(g, PREDICTORS, Y, beta) / (g.n - len(PREDICTORS) - 1))
     rows = [(t, float(b)) for t, b in zip(["intercept", *PREDICTORS], beta)] + [("rse", rse)]
     return _frame(spark, rows, "term string, coef double")
 
 
+def held_out_tenth(df: DataFrame, seed: int) -> DataFrame:
+    """A tenth of the lines, chosen by a seeded hash of their id."""
+    return df.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("sale_id")), F.lit(10)) == 0)
+
+
 def lasso_cv(spark: SparkSession, root: str, lam: float = 1.0, seed: int = 42) -> DataFrame:
     """Leave-one-out error of the lasso over a seeded tenth of the rows, each refitted without its row."""
     df, g, _ = _fit(spark, root)
     xtx = g.raw(PREDICTORS, True)
     xty = g.raw_xy(PREDICTORS, Y, True)
     start = R.lasso_cd(xtx, xty, lam)
-    held = df.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("sale_id")), F.lit(10)) == 0).select(Y, *PREDICTORS)
+    held = held_out_tenth(df, seed).select(Y, *PREDICTORS)
 
     def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -372,8 +370,8 @@ def residual_normality(spark: SparkSession, root: str, buckets: int = 1024, samp
 
     Exact ranks come from bucketing by the normal CDF (roughly equal buckets
     for near-normal residuals) and ranking within each bucket, so no single
-    task sorts all residuals. Shapiro-Wilk uses a seeded hash sample of about
-    ``sample`` residuals when there are more.
+    task sorts all residuals. Shapiro-Wilk is defined for up to 5,000 values; of
+    more residuals it takes the ``sample`` with the smallest seeded hashes.
     """
     df, _, f = _fit(spark, root)
     res = df.select("sale_id", f.residual().alias("e"))
@@ -390,11 +388,8 @@ def residual_normality(spark: SparkSession, root: str, buckets: int = 1024, samp
     d = ranked.agg(
         F.max(F.greatest(F.col("cum") / n - F.col("u"), F.col("u") - (F.col("cum") - F.col("c")) / n)).alias("d")
     ).first()["d"]
-    frac = min(1.0, 1.2 * sample / max(n, 1))
-    picked = z.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("sale_id")), F.lit(1000000)) < F.lit(int(frac * 1000000)))
+    picked = z.orderBy(F.xxhash64(F.lit(seed), F.col("sale_id")), "sale_id").limit(sample)
     xs = np.array([r[0] for r in picked.select("z").collect()])
-    if len(xs) > 5000:
-        xs = np.sort(xs)[np.linspace(0, len(xs) - 1, 5000).round().astype(int)]
     w, wp = D.shapiro_wilk(xs)
     return _frame(spark, [(float(d), D.kolmogorov_sf(float(d), n), w, wp)], "ks_stat double, ks_p double, sw_stat double, sw_p double")
 
