@@ -238,10 +238,11 @@ def top_client_trend(spark: SparkSession, root: str, channel: str = "Wholesale",
 
 TOP_CLIENT_TREND_SQL = f"""WITH {UNIQUE_SALES},
 l AS (SELECT clients, amount, CAST(date_trunc('quarter', trandate) AS DATE) AS q FROM s
-      WHERE channel = 'Wholesale' AND clients IS NOT NULL),
-t AS (SELECT clients FROM (SELECT clients, COALESCE(SUM(amount), 0) AS tot FROM l GROUP BY clients)
+      WHERE channel = 'Wholesale'),
+t AS (SELECT clients FROM (SELECT clients, COALESCE(SUM(amount), 0) AS tot FROM l
+      WHERE clients IS NOT NULL GROUP BY clients)
       ORDER BY tot DESC, clients LIMIT 5),
-qs AS (SELECT DISTINCT q FROM l),
+qs AS (SELECT DISTINCT q FROM l WHERE q IS NOT NULL),
 per AS (SELECT clients, q, COALESCE(SUM(amount), 0) AS rev FROM l GROUP BY 1, 2)
 SELECT t.clients, qs.q AS quarter, COALESCE(per.rev, 0) AS revenue
 FROM t CROSS JOIN qs LEFT JOIN per ON per.clients = t.clients AND per.q = qs.q"""

@@ -38,3 +38,15 @@ def test_date_filter_and_columns_reach_the_scan(spark, sf001):
 def test_sale_lines_deduplicate_map_side(spark, sf001):
     p = plan(sales.sale_lines(spark, sf001, ["channel", "amount"]))
     assert p.count("HashAggregate") >= 2 and "SortAggregate" not in p
+
+
+ONE_SCAN = [
+    sales.top_shop_trend, sales.shop_quarter_matrix, sales.top_client_trend, sales.dense_quarter_series,
+    sales.channel_quarter_report,
+]
+
+
+@pytest.mark.parametrize("job", ONE_SCAN, ids=[j.__name__ for j in ONE_SCAN])
+def test_reports_scan_the_sale_lines_once(spark, sf001, job):
+    scans = [line for line in plan(job(spark, sf001)).splitlines() if line.startswith("ReadSchema: struct<sale_id")]
+    assert len(scans) == 1
