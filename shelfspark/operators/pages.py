@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -241,69 +241,99 @@ PAGE_FIELDS = (
 )
 
 
-def extract_page(html: str) -> dict:
-    root = parse_html(html)
-    out: dict = {}
-    t = root.find(id="productTitle")
-    out["title"] = clean_text(t.text()) if t else None
+def _text_of(node: Node | None) -> str | None:
+    return clean_text(node.text()) if node is not None else None
+
+
+def _rating(root: Node) -> str | None:
     pop = root.find(id="acrPopover")
     rating = clean_text(pop.attrs.get("title")) if pop is not None else None
-    if rating is None:
-        icon = root.find("span", cls={"a-icon-alt"})
-        rating = clean_text(icon.text()) if icon else None
-    out["rating_text"] = rating
-    for key, eid in (("reviews_text", "acrCustomerReviewText"), ("availability", "availability")):
-        n = root.find(id=eid)
-        out[key] = clean_text(n.text()) if n else None
+    return rating if rating is not None else _text_of(root.find("span", cls={"a-icon-alt"}))
+
+
+def _description(root: Node) -> str | None:
     box = root.find(id="bookDescription_feature_div")
-    desc = None
-    if box is not None:
-        ns = box.find("noscript")
-        desc = clean_text(ns.text()) if ns is not None else None
-        if desc is None:
-            desc = clean_text(box.text())
-    out["description"] = desc
-    fb = root.find(id="feature-bullets")
-    feats = [x for x in ((n.text().strip()) for n in fb.find_all("span", cls={"a-list-item"})) if x] if fb else []
-    out["features"] = " | ".join(feats) if feats else None
+    if box is None:
+        return None
+    plain = _text_of(box.find("noscript"))
+    return plain if plain is not None else _text_of(box)
+
+
+def _joined(nodes: list[Node], separator: str) -> str | None:
+    return separator.join(x for x in (n.text().strip() for n in nodes) if x) or None
+
+
+def _features(root: Node) -> str | None:
+    box = root.find(id="feature-bullets")
+    return _joined(box.find_all("span", cls={"a-list-item"}), " | ") if box is not None else None
+
+
+def _authors(root: Node) -> str | None:
     byline = root.find(id="bylineInfo")
-    names = [x for x in (n.text().strip() for n in byline.find_all(cls={"author"})) if x] if byline else []
-    if not names:
-        names = [x for x in (n.text().strip() for n in root.find_all(cls={"contributor"})) if x]
-    out["authors"] = ", ".join(names) if names else None
-    link = None
-    for n in root.find_all("link"):
-        if "canonical" in (n.attrs.get("rel") or "").lower().split():
-            link = n.attrs.get("href")
-            break
-    out["link"] = link
-    out["book_format"], out["price_text"] = format_and_price(root)
-    out["details"] = detail_pairs(root)
-    out["fields"] = {re.sub(r"[^a-z0-9]", "", k.lower()): v for k, v in out["details"].items()}
-    out["image_url"], out["image_score"] = best_image(image_candidates(root))
-    out["result_link"] = first_product_link(root)
-    out["parse_error"] = None
+    names = _joined(byline.find_all(cls={"author"}), ", ") if byline is not None else None
+    return names or _joined(root.find_all(cls={"contributor"}), ", ")
+
+
+def _canonical_link(root: Node) -> str | None:
+    links = (n for n in root.find_all("link") if "canonical" in (n.attrs.get("rel") or "").lower().split())
+    return next((n.attrs.get("href") for n in links), None)
+
+
+def _details(root: Node) -> tuple[dict, dict]:
+    details = detail_pairs(root)
+    return details, {re.sub(r"[^a-z0-9]", "", k.lower()): v for k, v in details.items()}
+
+
+#: What finds each group of fields in a parsed page; a group is read only if one of its fields is wanted.
+PAGE_PARTS: dict[tuple[str, ...], Callable[[Node], tuple]] = {
+    ("title",): lambda root: (_text_of(root.find(id="productTitle")),),
+    ("rating_text",): lambda root: (_rating(root),),
+    ("reviews_text",): lambda root: (_text_of(root.find(id="acrCustomerReviewText")),),
+    ("availability",): lambda root: (_text_of(root.find(id="availability")),),
+    ("description",): lambda root: (_description(root),),
+    ("features",): lambda root: (_features(root),),
+    ("authors",): lambda root: (_authors(root),),
+    ("link",): lambda root: (_canonical_link(root),),
+    ("book_format", "price_text"): format_and_price,
+    ("details", "fields"): _details,
+    ("image_url", "image_score"): lambda root: best_image(image_candidates(root)),
+    ("result_link",): lambda root: (first_product_link(root),),
+}
+
+
+def extract_page(html: str, fields: list[str] | None = None) -> dict:
+    """The raw ``fields`` of a page, by default all, with others that come from the same part of it."""
+    root = parse_html(html)
+    out: dict = {"parse_error": None}
+    for names, read in PAGE_PARTS.items():
+        if fields is None or not set(names).isdisjoint(fields):
+            out.update(zip(names, read(root)))
     return out
 
 
-def extract_pages(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
-    """One row per page with ``keys`` and every raw field; unparseable pages carry ``parse_error``."""
-    key_types = ", ".join(f"{k} {dict(pages.dtypes)[k]}" for k in keys)
-    schema = f"{key_types}, {PAGE_FIELDS}"
-    names = [f.split()[0] for f in PAGE_FIELDS.split(", ")]
+def extract_pages(pages: DataFrame, keys: list[str], html: str = "html", fields: list[str] | None = None) -> DataFrame:
+    """One row per page with ``keys`` and its raw ``fields``, by default all of ``PAGE_FIELDS``.
+
+    An unparseable page has NULL in all of them, and the reason in ``parse_error``.
+    """
+    kinds = dict(f.split() for f in PAGE_FIELDS.split(", "))
+    names = list(fields or kinds)
+    types = dict(pages.dtypes)
+    schema = ", ".join([*(f"{k} {types[k]}" for k in keys), *(f"{n} {kinds[n]}" for n in names)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
             for h in b[html]:
                 try:
-                    rows.append(extract_page(h))
+                    rows.append(extract_page(h, fields))
                 except Exception as exc:
                     rows.append({"parse_error": f"{type(exc).__name__}: {exc}"})
             out = pd.DataFrame([{n: r.get(n) for n in names} for r in rows], columns=names)
             for k in keys:
                 out.insert(keys.index(k), k, b[k].to_numpy())
-            out["image_score"] = out["image_score"].astype("Int32")
+            if "image_score" in names:
+                out["image_score"] = out["image_score"].astype("Int32")
             yield out
 
     return pages.select(*keys, html).mapInPandas(run, schema)

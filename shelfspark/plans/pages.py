@@ -16,46 +16,47 @@ def stored_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fetch_log").filter(F.col("html").isNotNull())
 
 
-def extracted(spark: SparkSession, root: str) -> DataFrame:
-    return P.extract_pages(stored_pages(spark, root), KEYS)
+def extracted(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """The keys and the raw ``fields`` of every stored page."""
+    return P.extract_pages(stored_pages(spark, root), KEYS, fields=list(fields))
 
 
 def canonical_links(spark: SparkSession, root: str) -> DataFrame:
     """Canonical product link of each stored page and the item id after '/dp/'."""
-    e = extracted(spark, root)
+    e = extracted(spark, root, "link")
     item = F.regexp_extract(F.col("link"), r"/dp/([^/?#]+)", 1)
     return e.select(*KEYS, "link", F.when(F.length(item) > 0, item).alias("item_id"))
 
 
 def page_detail_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Label/value pairs of each page's details section, whichever layout it uses."""
-    e = extracted(spark, root)
+    e = extracted(spark, root, "details")
     return e.select(*KEYS, F.explode("details").alias("label", "value"))
 
 
 def format_and_price(spark: SparkSession, root: str) -> DataFrame:
     """Book format and price text of the selected format option (or the subtitle)."""
-    return extracted(spark, root).select(*KEYS, "book_format", "price_text")
+    return extracted(spark, root, "book_format", "price_text")
 
 
 def page_core_fields(spark: SparkSession, root: str) -> DataFrame:
     """Title, rating, review count, availability and description text of each page."""
-    return extracted(spark, root).select(*KEYS, "title", "rating_text", "reviews_text", "availability", "description")
+    return extracted(spark, root, "title", "rating_text", "reviews_text", "availability", "description")
 
 
 def page_lists(spark: SparkSession, root: str) -> DataFrame:
     """Feature bullets and author names of each page, in page order."""
-    return extracted(spark, root).select(*KEYS, "features", "authors")
+    return extracted(spark, root, "features", "authors")
 
 
 def best_image_url(spark: SparkSession, root: str) -> DataFrame:
     """Highest-resolution cover image link of each page, with its size score."""
-    return extracted(spark, root).select(*KEYS, "image_url", "image_score")
+    return extracted(spark, root, "image_url", "image_score")
 
 
 def first_product_link(spark: SparkSession, root: str) -> DataFrame:
     """First product link among the search results of each stored page (NULL on product pages)."""
-    return extracted(spark, root).select(*KEYS, F.col("result_link").alias("link"))
+    return extracted(spark, root, "result_link").select(*KEYS, F.col("result_link").alias("link"))
 
 
 def _field(name: str) -> F.Column:

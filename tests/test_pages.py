@@ -81,3 +81,12 @@ def test_first_product_link_skips_offers_and_empty_links():
     <a href="/dp/B2/ref">Book two</a></div>"""
     assert P.first_product_link(P.parse_html(html)) == "/dp/B2/ref"
     assert P.first_product_link(P.parse_html("<p>none</p>")) is None
+
+
+def test_only_wanted_fields_are_read(spark):
+    pages = spark.createDataFrame([(1, TABLE), (2, "")], "n int, html string")
+    some = P.extract_pages(pages, ["n"], fields=["title", "image_score"])
+    assert some.columns == ["n", "title", "image_score"]
+    whole = P.extract_pages(pages, ["n"]).select(*some.columns)
+    assert sorted(some.collect()) == sorted(whole.collect())
+    assert set(P.extract_page(TABLE)) == {f.split()[0] for f in P.PAGE_FIELDS.split(", ")}
