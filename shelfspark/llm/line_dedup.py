@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.exact_dedup import normalized
 from shelfspark.llm.storage import stored
 
 
@@ -17,15 +18,23 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Per host, the keys of the lines that more than ``max_ratio`` of its pages hold.
 
+    Pages are different texts: copies of one text, up to white space, are one
+    page, or else a text copied often enough would be boilerplate as a whole.
     A host has at most (mean distinct lines per page) / ``max_ratio`` such
     lines, whatever its size, so the array stays short.
     """
-    pages = docs.select(F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.col(text_col).alias("text"))
-    totals = stored(pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
+    pages = docs.select(
+        F.coalesce(F.col(host_col), F.lit("")).alias("host"),
+        F.unhex(F.md5(F.trim(normalized(F.col(text_col))))).alias("page"),
+        F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), F.trim)).alias("lines"),
+    )
+    totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
     return (
-        pages.select("host", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), F.trim))).alias("line"))
+        pages.select("host", "page", F.explode("lines").alias("line"))
         .filter("line <> ''")
-        .groupBy("host", _key(F.col("line")).alias("line"))
+        .select("host", "page", _key(F.col("line")).alias("line"))
+        .distinct()
+        .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("holding"))
         .filter(F.col("holding") >= min_pages)
         .join(totals, "host")
@@ -49,7 +58,7 @@ def drop_boilerplate(
     their text. All rows stay. Adds ``n_lines`` (lines before) and
     ``n_removed``, replacing columns of these names. A null text stays null
     with 0 lines, blank lines are never removed, rows without a host form one
-    site, and repeated rows are pages of their own.
+    site, and copies of one text count as one page.
     """
     found = stored(boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages))
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host_col), F.lit("")).alias("host"))

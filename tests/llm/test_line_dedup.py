@@ -19,3 +19,11 @@ def test_small_sites_keep_their_lines_and_empty_tables_work(spark):
     docs = odd_documents(spark, ["Menu\na", "Menu\nb", "Menu\nc"])
     assert drop_boilerplate(docs, max_ratio=0.1, min_pages=4).filter("n_removed > 0").count() == 0
     assert drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_text_are_one_page(spark):
+    copied = "first own line\nsecond own line"
+    texts = [f"Menu\nline {i}" for i in range(20)] + [copied] * 15 + [copied.replace("\n", " \n") + "\n"] * 5
+    rows = {r.doc_id: r for r in drop_boilerplate(odd_documents(spark, texts), max_ratio=0.1).collect()}
+    assert all(rows[100 + i].text == f"line {i}" for i in range(20))
+    assert all(rows[120 + i].text == texts[20 + i] and rows[120 + i].n_removed == 0 for i in range(20))
