@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps all documents, without the lines that a tenth of their source repeats."""
+    """Keeps all documents, without the lines that over 1% of their source's documents repeat."""
     return drop_boilerplate(docs).select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines: lines that a large share of a site's pages repeat."""
+"""Removal of boilerplate lines: lines that many different pages of a site repeat."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def drop_boilerplate(
     docs: DataFrame,
     host_col: str = "source",
     text_col: str = "text",
-    max_ratio: float = 0.1,
+    max_ratio: float = 0.01,
     min_pages: int = 5,
 ) -> DataFrame:
     """``docs`` without the lines that more than ``max_ratio`` of a host's pages repeat.

@@ -34,7 +34,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents repeat."""
+    """Every document without the lines that over 1% of its source's documents repeat."""
     return drop_boilerplate(_table(spark, root, "documents").select("doc_id", "source", "text"))
 
 

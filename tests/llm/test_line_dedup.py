@@ -27,3 +27,11 @@ def test_copies_of_one_text_are_one_page(spark):
     rows = {r.doc_id: r for r in drop_boilerplate(odd_documents(spark, texts), max_ratio=0.1).collect()}
     assert all(rows[100 + i].text == f"line {i}" for i in range(20))
     assert all(rows[120 + i].text == texts[20 + i] and rows[120 + i].n_removed == 0 for i in range(20))
+
+
+def test_headers_of_a_few_hundredths_of_a_site_go(spark):
+    often = {"Header": 20, "Footer": 8, "Notice": 5, "rare line": 4}  # pages of 400 that hold the line
+    texts = ["\n".join([f"own line {i}", *(line for line, n in often.items() if i < n)]) for i in range(400)]
+    found = drop_boilerplate(odd_documents(spark, texts)).filter("doc_id >= 100").collect()
+    assert {line for r in found for line in r.text.split("\n")} == {"rare line", *(f"own line {i}" for i in range(400))}
+    assert sum(r.n_removed for r in found) == 20 + 8 + 5
