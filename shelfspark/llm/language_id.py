@@ -82,12 +82,13 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, max_per_language: int
     """Learn centroids from ``labelled`` (``text``, ``lang``).
 
     Feature weights come from all rows; the centroids of a language from
-    ``max_per_language`` different texts at most, chosen by hash. Rows without
-    a language, and texts without a letter, teach nothing.
+    ``max_per_language`` different texts, chosen by hash, or all that it has.
+    Rows without a language, and texts without a letter, teach nothing.
     """
     texts = labelled.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
     weights = _feature_weights(texts)
-    sizes = stored(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    different = texts.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = stored(different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
     sample = (

@@ -28,3 +28,13 @@ def test_nothing_to_learn_from(spark):
     docs = odd_documents(spark, ["ka lo"])
     model = fit_languages(docs.limit(0))
     assert {r.lang_pred for r in with_language(docs, model).collect()} == {"und"}
+
+
+def test_a_language_of_mostly_copies_is_learned_from_its_other_texts(spark):
+    train = [(text(lang, i), lang) for lang in SYLLABLES for i in range(60)]
+    copies = spark.range(20000).selectExpr("'lo lo lo' AS text", "'aa' AS lang")
+    labelled = spark.createDataFrame(train, "text string, lang string").unionByName(copies)
+    model = fit_languages(labelled, max_per_language=10)
+    docs = odd_documents(spark, [text("aa", 1000 + i) for i in range(20)])
+    found = with_language(docs, model).filter("doc_id >= 100").collect()
+    assert all(r.lang_pred == "aa" and not r.lang_rejected for r in found)
