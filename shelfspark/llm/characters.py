@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import re
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 
 CHARACTERS = sys.maxunicode + 1
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
 
 
 @functools.lru_cache(maxsize=2)
@@ -20,3 +23,12 @@ def lower_codes(digits: bool) -> np.ndarray:
 
 def text_codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def pieces(text: str | None, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in UTF-8, in runs of about ``size`` bytes that end with white space, so that no word is cut."""
+    data, start = (text or "").encode(), 0
+    while start < len(data):
+        end = found.end() if (found := WHITE_SPACE.search(data, start + size)) else len(data)
+        yield data[start:end]
+        start = end

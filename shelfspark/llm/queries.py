@@ -14,8 +14,10 @@ from shelfspark.llm.language_id import fit_languages, with_language
 from shelfspark.llm.line_dedup import drop_boilerplate
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.packing import packed, tokenized_pieces
+from shelfspark.llm.quality_rules import fit_quality, with_statistics, with_verdict
+from shelfspark.llm.ranked_search import ranked_search
 from shelfspark.llm.repeated_passages import row_key, shortened_texts
-from shelfspark.llm.storage import shared_path
+from shelfspark.llm.storage import shared_path, stored
 from shelfspark.llm.url_filter import judged_urls
 from shelfspark.llm.web_archive import read_archive, write_archive
 
@@ -108,3 +110,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep by their statistics, learned from the labelled ones."""
+    counted = stored(with_statistics(_table(spark, root, "documents").select("doc_id", "text")))
+    return with_verdict(counted, fit_quality(counted, _table(spark, root, "labels"))).drop("shares")
+
+
+def documents_by_benchmark_item(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, as a first look for leaks and near misses."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
