@@ -187,18 +187,35 @@ def flag_keywords(title: Column, keywords: list[str], whole_word: bool = False)
     return F.coalesce(hit, F.lit(False)).cast("int")
 
 
+def store_by_product(sales: DataFrame, path: str, rows_in_group: int = 100_000) -> None:
+    """Store sale lines sorted by product and date, at a path where nothing is stored yet.
+
+    Each file holds a range of products, and a product with very many lines
+    has several files. Minima, maxima and Bloom filters of the row groups then
+    let a lookup skip nearly all of the table.
+    """
+    order = ["product", "trandate", "sale_id"]
+    (
+        sales.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.option("parquet.bloom.filter.enabled#product", "true")
+        .option("parquet.block.row.count.limit", rows_in_group)
+        .parquet(path)
+    )
+
+
 def slice_sales(
     df: DataFrame,
     channel: str | None = None,
-    product: str | None = None,
+    product: str | list[str] | None = None,
     after: str | None = None,
     from_year: int | None = None,
 ) -> DataFrame:
-    """Optional equality and date filters: ``after`` is strict, ``from_year`` inclusive."""
+    """Optional filters: one channel, one product or any of a list, dates after ``after`` and from ``from_year`` on."""
     if channel is not None:
         df = df.filter(F.col("channel") == channel)
     if product is not None:
-        df = df.filter(F.col("product") == product)
+        df = df.filter(F.col("product").isin(product))
     if after is not None:
         df = df.filter(F.col("trandate") > F.lit(after).cast("date"))
     if from_year is not None:

@@ -7,16 +7,17 @@ from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators import autoencoder as A
-from ..operators import catalog, features, text
+from ..operators import catalog, features, model_features, text
 from ..plans.catalog import scraped_records
 from ..operators.reports import revenue
 from ..plans.sales import sale_lines
-from ..session import materialize
+from ..session import materialize, new_folder
 from ..sources.tables import read_table
 
 NUMERIC_FEATURES = [
@@ -164,13 +165,19 @@ def catalog_feature_matrix(spark: SparkSession, root: str, seed: int = 42) -> tu
     )
 
 
-def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Per record: seeded 80/20 split and the standardised feature vector.
+def feature_matrix(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Per record: seeded 80/20 split and the sparse, scaled feature vector.
 
-    Numeric catalog features, then canonical-format and age-band indicators;
-    NULLs filled with column means, scaling fitted on the train rows only.
+    Numeric catalog features, then an indicator for each format, age band and
+    publisher of the train rows. The preparation is fitted on
+    the train rows only and stored at ``model_path``, by default a new shared
+    folder; the vectors come from the stored copy.
     """
-    return catalog_feature_matrix(spark, root)[0]
+    rows = materialize(record_features(spark, root).withColumn("split", features.split_column("key")))
+    model_path = model_path or new_folder(spark, "catalog-features")
+    categories = [*CATEGORICAL_FEATURES, "publisher"]
+    model_features.fit_features(rows.filter("split = 'train'"), NUMERIC_FEATURES, categories).save(model_path)
+    return model_features.add_features(rows, PipelineModel.load(model_path)).select("key", "split", "features")
 
 
 # autoencoders ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import holidays, panel, profile, quantiles, reports, sales
 from ..session import new_folder
-from ..sources.tables import read_table
+from ..sources.tables import SCHEMAS, read_table
 
 SALES_COLUMNS = [
     "sale_id", "trandate", "location", "product", "channel", "clients", "quantity", "price", "discount", "amount",
@@ -747,3 +747,34 @@ def approx_sales_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     return quantiles.approx_quantiles(
         sale_lines(spark, root, ["channel", "amount"]), "amount", [0.01, 0.25, 0.5, 0.75, 0.99], ["channel"], accuracy
     )
+
+
+def sales_lookup(
+    spark: SparkSession,
+    root: str,
+    products: list[str] | None = None,
+    channel: str | None = None,
+    after: str | None = None,
+    from_year: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """All sale lines of the given products, read from a copy of the sales that is sorted by product.
+
+    ``table`` is a folder that ``operators.sales.store_by_product`` filled
+    before; without it a new copy is stored. The default product is the last
+    code that was sold and is in the product master.
+    """
+    if table is None:
+        table = new_folder(spark, "sales-by-product")
+        sales.store_by_product(sale_lines(spark, root, read_table(spark, root, "book_sales").columns), table)
+    stored = spark.read.schema(SCHEMAS["book_sales"]).parquet(table)
+    if products is None:
+        known = read_table(spark, root, "book_products").select("product")
+        last = stored.select("product").distinct().join(known, "product", "left_semi").agg(F.max("product")).first()[0]
+        products = [] if last is None else [last]
+    return sales.slice_sales(stored, channel, products, after, from_year)
+
+
+SALES_LOOKUP_SQL = """SELECT DISTINCT sale_id, trandate, location, product, channel, clients, quantity, price, discount,
+       amount, entered_at
+FROM book_sales WHERE product = (SELECT MAX(product) FROM book_sales SEMI JOIN book_products USING (product))"""

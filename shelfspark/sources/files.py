@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, bad_lines: str = "PERMISSIVE") -> DataFrame:
@@ -90,3 +91,31 @@ def export_tables(spark: SparkSession, root: str, names: list[str], out: str, fm
         df.write.format(fmt).option("header", True).save(f"{out.rstrip('/')}/{name}")
         report.append((name, spark.read.format(fmt).option("header", True).load(f"{out.rstrip('/')}/{name}").count(), len(df.columns)))
     return spark.createDataFrame(report, "table string, rows bigint, columns int")
+
+
+def load_csv(spark: SparkSession, path: str, schema: str, out: str) -> DataFrame:
+    """Load a header CSV in which some records are damaged, without losing any.
+
+    Stores three tables under ``out``, where nothing is stored yet:
+    ``records`` (every record, ``loaded`` or not), ``quarantine`` (the original
+    text of the damaged ones) and ``counts`` (records by ``loaded``). Returns
+    the records. A damaged one has too many or too few fields, or one that
+    doesn't fit its type; it keeps its first field, and all others are NULL.
+    Quotes are doubled inside quoted fields; line breaks, outer white space
+    and the difference between NULL and an empty text (``""``) are kept; only
+    a text that is a single NUL character becomes NULL.
+    """
+    columns = [f.name for f in T._parse_datatype_string(schema).fields]
+    read = (
+        spark.read.schema(f"{schema}, _damaged string")
+        .options(header=True, multiLine=True, lineSep="\n", escape='"', columnNameOfCorruptRecord="_damaged")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="", nullValue="\0")
+        .csv(path)
+    )
+    whole = F.col("_damaged").isNull()
+    kept = [F.col(columns[0]), *(F.when(whole, F.col(c)).alias(c) for c in columns[1:])]
+    read.select(whole.alias("loaded"), *kept, "_damaged").write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    records.filter("NOT loaded").select(F.col("_damaged").alias("record")).write.parquet(f"{out}/quarantine")
+    records.groupBy("loaded").agg(F.count(F.lit(1)).alias("records")).write.parquet(f"{out}/counts")
+    return records.drop("_damaged")

@@ -12,16 +12,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from ..functions import cleaning as C
 from ..session import shared_folder
 from ..sources.tables import SCHEMAS, table_path
 
 PAGE_KEY_ORDER = ["fetched_at", "url"]
+PAGE_SCHEMA = (
+    "key string, query string, url string, fetched_at timestamp, html string, has_html boolean, status string"
+)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -67,20 +73,26 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 # page ingest ---------------------------------------------------------------------------------
 
-def ingest_page_batch(batch: DataFrame, out: str) -> None:
-    """Append the first fetch of each key not stored yet; failed fetches keep no HTML.
+def first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first fetch of a key that has none in its state yet; later fetches of a known key give nothing."""
+    if state.exists:
+        return
+    first = None
+    for part in fetches:  # the fetches of one key may come in several parts
+        both = part if first is None else pd.concat([first, part])
+        first = both.sort_values(PAGE_KEY_ORDER, na_position="first", kind="stable").head(1)
+    state.update((True,))
+    yield first
+
 
-    Keys already in the output are skipped, so a replayed batch adds nothing twice.
+def first_fetches(stream: DataFrame) -> DataFrame:
+    """One row per key of the whole stream: its first fetch. Failed fetches keep no HTML.
+
+    Spark's state store remembers the keys between batches and restarts, so
+    nothing that was written is read again.
     """
-    spark = batch.sparkSession
-    keyed = batch.withColumn("key", C.digits_only(F.col("query")))
-    first = keyed.groupBy("key").agg(
-        F.min_by(F.struct("query", "url", "html", "status", "fetched_at"), F.struct(*PAGE_KEY_ORDER)).alias("r")
-    ).select("key", "r.*")
-    if _table_exists(spark, out):
-        first = first.join(spark.read.parquet(out).select("key"), "key", "left_anti")
-    rows = first.select(
-        "key",
+    keyed = stream.select(
+        C.digits_only(F.col("query")).alias("key"),
         "query",
         "url",
         "fetched_at",
@@ -88,12 +100,17 @@ def ingest_page_batch(batch: DataFrame, out: str) -> None:
         (F.col("html").isNotNull() & (F.length("html") > 0)).alias("has_html"),
         "status",
     )
-    rows.write.mode("append").partitionBy("status").parquet(out)
+    return keyed.groupBy("key").applyInPandasWithState(first_fetch, PAGE_SCHEMA, "seen boolean", "append", "NoTimeout")
 
 
 def run_page_ingest(stream: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Start the page ingest; with ``once`` it processes what is available now and returns."""
-    w = stream.writeStream.foreachBatch(lambda df, _: ingest_page_batch(df, out)).option("checkpointLocation", checkpoint)
+    """Start the page ingest; with ``once`` it processes what is available now and returns.
+
+    Spark's file sink records which files each batch wrote, so a batch that is
+    repeated after a failure adds nothing twice.
+    """
+    w = first_fetches(stream).writeStream.format("parquet").partitionBy("status").outputMode("append")
+    w = w.option("path", out).option("checkpointLocation", checkpoint)
     if once:
         w = w.trigger(availableNow=True)
     q = w.start()
@@ -103,7 +120,7 @@ def run_page_ingest(stream: DataFrame, out: str, checkpoint: str, once: bool = T
 
 
 def page_ingest_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("key", "status", "fetched_at", "url", "has_html")
+    return spark.read.schema(PAGE_SCHEMA).parquet(out).select("key", "status", "fetched_at", "url", "has_html")
 
 
 def page_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +170,8 @@ def ingest_sales_batch(batch: DataFrame, out: str, late_days: int = 7) -> None:
 
     The table is partitioned by sale month. A repeated line has the same sale
     date, so only the months in the batch are read, and a replayed batch adds
-    nothing twice.
+    nothing twice. A month's lines are written together, by several tasks if
+    they are many.
     """
     spark = batch.sparkSession
     lines = (
@@ -167,7 +185,7 @@ def ingest_sales_batch(batch: DataFrame, out: str, late_days: int = 7) -> None:
         months = [r.sale_month for r in lines.select("sale_month").distinct().collect()]
         stored = spark.read.schema(SALES_SCHEMA).parquet(out).filter(F.col("sale_month").isin(months))
         new = lines.join(stored.select("sale_id"), "sale_id", "left_anti")
-    new.repartition("sale_month").write.mode("append").partitionBy("sale_month").parquet(out)
+    new.hint("rebalance", F.col("sale_month")).write.mode("append").partitionBy("sale_month").parquet(out)
     lines.unpersist()
 
 

@@ -84,4 +84,45 @@ def test_streams_read_file_uris_and_read_errors_stop_a_batch(spark, sf001):
     with open(f"{work}/part-0.parquet", "w") as f:
         f.write("not a Parquet file, made up for the test")
     with pytest.raises(Exception):
-        jobs.ingest_page_batch(read_table(spark, sf001, "fetch_log"), work)
+        jobs.ingest_sales_batch(read_table(spark, sf001, "book_sales"), work)
+
+
+def test_known_keys_are_remembered_without_reading_the_output(spark):
+    work = tempfile.mkdtemp(prefix="keys-", dir="/tmp")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+    batches = [
+        [("97-8", "b", "fail", 5), ("978", "a", "success", 5), ("978", "c", "success", 9), ("x", "d", "success", 1)],
+        [("978.", "e", "success", 1), ("1", "f", "fail", 2), ("", "g", "success", 0)],
+    ]
+    for i, rows in enumerate(batches):
+        log = spark.createDataFrame(rows, "query string, url string, status string, at int").selectExpr(
+            "query", "url", "if(url = 'd', '', 'page') html", "null modal_html", "null title", "status",
+            "timestamp_seconds(at) fetched_at",
+        )
+        log.write.mode("append").parquet(src)
+        # What the first run wrote is out of reach during the second: the checkpoint alone knows the keys.
+        hidden = [f for f in os.listdir(out) if f.startswith("status=")] if i else []
+        for f in hidden:
+            os.rename(f"{out}/{f}", f"{work}/{f}")
+        jobs.run_page_ingest(jobs.stream_files(spark, src, "fetch_log"), out, ck)
+        for f in hidden:
+            for name in os.listdir(f"{work}/{f}"):
+                os.makedirs(f"{out}/{f}", exist_ok=True)
+                os.rename(f"{work}/{f}/{name}", f"{out}/{f}/{name}")
+    found = [(r.key, r.url, r.status, r.has_html) for r in jobs.page_ingest_result(spark, out).collect()]
+    assert sorted(found) == [("", "d", "success", False), ("1", "f", "fail", True), ("978", "a", "success", True)]
+
+
+def test_several_tasks_write_one_large_month(spark):
+    out = tempfile.mkdtemp(prefix="month-", dir="/tmp") + "/sales"
+    lines = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "id sale_id", "date('2024-05-02') trandate", "string(hash(id)) product", "'Retail' channel", "1L quantity",
+        "rand(1) amount", "timestamp('2024-05-02 10:00:00') entered_at",
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        jobs.ingest_sales_batch(lines, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert spark.read.parquet(out).count() == 60_000
+    assert len([f for f in os.listdir(f"{out}/sale_month=2024-05") if f.endswith(".parquet")]) > 1
