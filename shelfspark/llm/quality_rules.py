@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shelfspark.llm.boosted_trees import Trees, fit_trees, tree_scores
 from shelfspark.llm.characters import pieces
+from shelfspark.llm.storage import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = [ord(c) for c in "#*$%&|<>"]
@@ -113,13 +114,17 @@ def fit_quality(
 ) -> Trees | None:
     """Learn from ``labels`` (0 or 1 per document) which statistics good texts have; None without a label.
 
-    Fitted on at most ``max_rows`` different (statistics, label) pairs, chosen
-    by hash, so copies of one text count once. Rows with a null id or label
+    Fitted on about ``max_rows`` different (statistics, label) pairs at most,
+    chosen by hash, so copies of one text count once. Rows with a null id or label
     teach nothing; a document with several labels teaches each.
     """
     known = labels.select(id_col, F.col(label_col).cast("double").alias("label")).filter("label IS NOT NULL")
-    rows = counted.filter("n_words > 0").select(id_col, "shares").join(known, id_col).select("shares", "label").distinct()
-    sample = rows.orderBy(F.xxhash64("shares", "label"), "shares", "label").limit(max_rows).collect()
+    rows = stored(
+        counted.filter("n_words > 0").select(id_col, "shares").join(known, id_col).select("shares", "label").distinct()
+    )
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    chosen = F.pmod(F.xxhash64("shares", "label"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = sorted(rows.filter(chosen).collect())
     if not sample:
         return None
     return fit_trees(np.array([r.shares for r in sample]), np.array([r.label for r in sample]), np.array([*SHARES.values()]))

@@ -5,6 +5,8 @@ Each takes (spark, folder holding the tables) and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,14 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page as a WARC record and list what the archive holds."""
+    """Archive every page as a WARC record and list what the archive holds; damaged parts are logged."""
     path = shared_path(spark)
     write_archive(_table(spark, root, "pages"), path)
-    return (
-        read_archive(spark, path)
-        .filter("kind = 'record'")
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
-    )
+    found = stored(read_archive(spark, path).drop("payload"))
+    for gap in found.filter("kind = 'gap'").limit(100).collect():
+        logging.warning("%s: %d damaged bytes from byte %d on", gap.path, gap.size, gap.at)
+    records = found.filter("kind = 'record'")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def judged_urls(
     one wins. Other URLs get the verdict of a logistic regression on hashed
     character n-grams of host and path. It learns from ``labelled`` (``url``,
     ``verdict``), by default the pages that a rule decides, and from
-    ``max_labelled`` of them at most, chosen by hash.
+    ``max_labelled`` different ones at most, chosen by hash.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null where the model
     decides), ``verdict`` and ``p_block``. A null url has an empty host and
@@ -76,7 +76,7 @@ def judged_urls(
     if labelled is not None:
         known = _split(labelled).select("host", "path", "verdict")
     sample = stored(
-        known.filter("verdict IS NOT NULL").orderBy(F.xxhash64("host", "path")).limit(max_labelled).coalesce(1)
+        known.filter("verdict IS NOT NULL").distinct().orderBy(F.xxhash64("host", "path")).limit(max_labelled).coalesce(1)
     )
     kinds = {r.verdict for r in sample.select("verdict").distinct().collect()}
     out = parts.drop("url")

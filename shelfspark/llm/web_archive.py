@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -101,6 +102,18 @@ class Found(NamedTuple):
     payload: bytes
 
 
+def sha1_digest(label: str) -> str | None:
+    """The digest in a header as lower-case hex; archives write it in hex or base32. None for other algorithms."""
+    algorithm, _, value = label.rpartition(":")
+    read = {40: bytes.fromhex, 32: base64.b32decode}.get(len(value))
+    if algorithm.lower() not in ("", "sha1", "sha-1") or not read:
+        return None
+    try:
+        return read(value.upper()).hex()
+    except ValueError:
+        return None
+
+
 def _parse(data: bytes, at: int) -> Found | None:
     """The record that begins at ``at``, or None if it fails a check of its framing or digest."""
     head_end = data.find(b"\r\n\r\n", at)
@@ -117,7 +130,7 @@ def _parse(data: bytes, at: int) -> Found | None:
     http, _, payload = data[head_end + 4 : end].partition(b"\r\n\r\n")
     size = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
     headers["payload-bytes"] = size[1].decode() if size else str(len(payload))
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
+    digest = sha1_digest(headers.get("warc-payload-digest", ""))
     if headers.get("warc-type") == "response" and digest and hashlib.sha1(payload).hexdigest() != digest:
         return None
     return Found("record", at, end + 4 - at, headers, payload)
@@ -125,12 +138,14 @@ def _parse(data: bytes, at: int) -> Found | None:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member that begins at ``at`` and its size, or None if it is damaged."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts, end = zlib.decompressobj(31), [], at
     try:
-        content = unzip.decompress(memoryview(data)[at:])
+        while not unzip.eof and end < len(data):  # in pieces, since zlib copies what follows the member
+            parts.append(unzip.decompress(data[end : end + 65536]))
+            end += 65536
     except zlib.error:
         return None
-    return (content, len(data) - at - len(unzip.unused_data)) if unzip.eof else None
+    return (b"".join(parts), min(end, len(data)) - at - len(unzip.unused_data)) if unzip.eof else None
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -175,7 +190,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     One row each: ``kind`` (record or gap), file, position and size in bytes;
     for records also type, page id, url, the page a revisit refers to, digest,
     length and bytes of the payload (a revisit stores no bytes, but the length
-    and digest of the payload it repeats). One task reads one file at a time.
+    and digest of the payload it repeats). Digests other than SHA-1 are neither
+    checked nor returned. One task reads one file at a time.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +207,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for x in salvage(batch.column("content")[i].as_py()):
                     h = x.headers
-                    digest = h.get("warc-payload-digest", "").removeprefix("sha1:") or None
+                    digest = sha1_digest(h.get("warc-payload-digest", ""))
                     details = (None,) * 7
                     if x.kind == "record":
                         ids = _page(h.get("warc-record-id")), h.get("warc-target-uri"), _page(h.get("warc-refers-to"))

@@ -30,3 +30,13 @@ def test_model_learns_from_labelled_urls(spark):
         spark.createDataFrame(labelled, "url string, verdict string"),
     )
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow"}
+
+
+def test_copies_of_one_url_teach_once(spark):
+    pages = [(i, f"http://a.com/de/{i}") for i in range(40)] + [(i, f"http://b.org/en/{i}") for i in range(40, 80)]
+    asked = [(i, f"http://c{i}.net/de/{i}") for i in range(100, 130)]
+    copies = spark.range(21_000).selectExpr("1000 + id page_id", "'http://b.org/en/x' url")
+    table = spark.createDataFrame(pages + asked, "page_id bigint, url string")
+    alone = {r.page_id: r.verdict for r in judged_urls(table, RULES).collect()}
+    crowd = {r.page_id: r.verdict for r in judged_urls(table.union(copies), RULES).filter("page_id < 1000").collect()}
+    assert crowd == alone and {alone[i] for i in range(100, 130)} == {"block"}

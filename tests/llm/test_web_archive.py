@@ -1,7 +1,11 @@
+import base64
 import gzip
+import hashlib
+import random
+import time
 
 from shelfspark.llm.storage import shared_path
-from shelfspark.llm.web_archive import read_archive, salvage, write_archive
+from shelfspark.llm.web_archive import read_archive, salvage, sha1_digest, write_archive
 
 
 def record(n, payload=b"text"):
@@ -44,3 +48,22 @@ def test_pages_come_back_and_equal_ones_are_revisits(spark):
     assert {r.kind for r in found.values()} == {"record"} and len(found) == len(rows)
     assert found[7].payload.decode() == page and found[1].payload_bytes == len(page.encode())
     assert found[1].payload_digest == found[7].payload_digest and found[6].payload_bytes == 0
+
+
+def test_ordinary_archives_are_read_in_linear_time():
+    def member(i, label):
+        payload = random.Random(i).randbytes(60_000)
+        digest = hashlib.sha1(payload)
+        text = {"base32": base64.b32encode(digest.digest()).decode(), "hex": digest.hexdigest().upper(), "none": "?"}[label]
+        head = f"WARC-Payload-Digest: {'md5' if label == 'none' else 'sha1'}:{text}\r\nContent-Length: "
+        return gzip.compress(record(i, payload).replace(b"Content-Length: ", head.encode(), 1), 1)
+
+    kinds = ["base32", "hex", "none"]
+    members = [member(i, kinds[i % 3]) for i in range(1000)]
+    members[500] = members[500][:9000] + b"\0" * 9 + members[500][9009:]  # deliberately damaged, made up for the test
+    start = time.perf_counter()
+    found = list(salvage(b"".join(members)))
+    assert time.perf_counter() - start < 20  # 60 MB; over a minute if each member copied the rest of the file
+    assert [x.kind for x in found] == ["record"] * 500 + ["gap"] + ["record"] * 499
+    assert sum(x.size for x in found) == sum(map(len, members))
+    assert sha1_digest("sha1:" + "A" * 32) == "00" * 20 and sha1_digest("md5:1") is None and sha1_digest("") is None
