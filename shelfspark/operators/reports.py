@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .sales import flag_keywords
+from .tables import with_running_totals
 
 
 def revenue(amount: str = "amount") -> Column:
@@ -366,3 +368,38 @@ def calendar_columns(df: DataFrame, date: str = "trandate") -> DataFrame:
         F.format_string("%dQ%d", y, q).alias("label_compact"),
         F.trunc(d, "quarter").alias("quarter_start"),
     )
+
+
+def revenue_classes(totals: DataFrame, a_limit: float = 80.0, b_limit: float = 95.0) -> DataFrame:
+    """Products ranked by ``revenue`` and classed by how much of all revenue those before them earned.
+
+    Class A while that is under ``a_limit`` percent, B under ``b_limit``, then
+    C. Only revenues above 0 count; products without any are always C.
+    """
+    earned = F.greatest("revenue", F.lit(0.0))
+    ranked = with_running_totals(totals, [F.desc("revenue"), F.asc("product")], {"rank": F.lit(1), "_upto": earned})
+    total = totals.agg(F.sum(earned).alias("_total"))
+    before = 100 * F.try_divide(F.col("_upto") - F.col("revenue"), F.col("_total"))
+    letter = F.when(F.col("revenue") <= 0, "C").when(before < a_limit, "A").when(before < b_limit, "B").otherwise("C")
+    cum_pct = 100 * F.try_divide(F.col("_upto"), F.col("_total"))
+    return ranked.crossJoin(total).select(*totals.columns, "rank", cum_pct.alias("cum_pct"), letter.alias("class"))
+
+
+def pairs_in_baskets(lines: DataFrame, basket: list[str], item: str, min_baskets: int = 3) -> DataFrame:
+    """Pairs of items that at least ``min_baskets`` baskets share, with how much more often than by chance (``lift``).
+
+    Repeated items count once in a basket. Items in fewer baskets than asked
+    for can't be in any such pair, so they are left out before items are paired.
+    """
+    held = materialize(lines.select(*basket, item).distinct())
+    baskets = held.select(*basket).distinct().agg(F.count(F.lit(1)).alias("_all"))
+    often = held.groupBy(item).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_baskets)
+    left, right = (
+        held.join(often, item).select(*basket, F.col(item).alias(f"{item}_{x}"), F.col("n").alias(f"orders_{x}")) for x in "ab"
+    )
+    pairs = left.join(right, basket).filter(F.col(f"{item}_a") < F.col(f"{item}_b"))
+    counted = pairs.groupBy(f"{item}_a", f"{item}_b").agg(
+        F.count(F.lit(1)).alias("orders_both"), F.first("orders_a").alias("orders_a"), F.first("orders_b").alias("orders_b")
+    )
+    lift = F.col("orders_both") * F.col("_all") / (F.col("orders_a") * F.col("orders_b"))
+    return counted.filter(F.col("orders_both") >= min_baskets).crossJoin(baskets).withColumn("lift", lift).drop("_all")

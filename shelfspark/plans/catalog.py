@@ -7,7 +7,7 @@ jobs apply the same column functions to every record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -592,3 +592,49 @@ PAGE_ARCHIVE_SQL = f"""SELECT status AS outcome, substring(replace(query, ' ', '
          THEN html || chr(10) || chr(10) || '{MODAL_SEPARATOR}' || chr(10) || chr(10) || modal_html
        ELSE html END AS content
 FROM fetch_log"""
+
+
+def source_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Books whose title or page count differs between or within the three catalog sources, with every value found."""
+
+    def found(table: str, source: str, key: str, **fields: Column) -> DataFrame:
+        isbn = F.regexp_replace(F.regexp_replace(key, r"\.0$", ""), "[^0-9]", "")
+        values = [F.struct(F.lit(name).alias("field"), value.alias("value")) for name, value in fields.items()]
+        rows = read_table(spark, root, table).select(isbn.alias("isbn"), F.inline(F.array(*values)))
+        return rows.withColumn("source", F.lit(source))
+
+    def title(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")))
+
+    def pages(count: Column) -> Column:
+        return F.when(count != 0, count.cast("string"))
+
+    rows = (
+        found("book_products", "master", "barcode2", title=title("title"))
+        .union(
+            found("raw_catalog", "scraped", "barcode", title=title("product_name"), page_count=pages(C.first_count(F.col("print_length"))))
+        )
+        .union(found("secondary_catalog", "secondary", "isbn", page_count=pages(F.col("page_count"))))
+    )
+    counted = (
+        rows.filter("isbn <> '' AND value <> ''")
+        .groupBy("isbn", "field", "source", "value")
+        .agg(F.count(F.lit(1)).alias("source_rows"))
+    )
+    same = Window.partitionBy("isbn", "field")
+    differs = F.min("value").over(same) != F.max("value").over(same)
+    return counted.withColumn("differs", differs).filter("differs").drop("differs")
+
+
+SOURCE_CONFLICTS_SQL = r"""WITH v AS (
+  SELECT barcode2 AS isbn, 'title' AS field, 'master' AS source, title AS value FROM book_products
+  UNION ALL SELECT barcode, 'title', 'scraped', product_name FROM raw_catalog
+  UNION ALL SELECT barcode, 'page_count', 'scraped',
+                   replace(regexp_extract(print_length, '([0-9][0-9,]*)', 1), ',', '') FROM raw_catalog
+  UNION ALL SELECT isbn, 'page_count', 'secondary', CAST(page_count AS VARCHAR) FROM secondary_catalog),
+n AS (
+  SELECT regexp_replace(regexp_replace(isbn, '\.0$', ''), '[^0-9]', '', 'g') AS isbn, field, source,
+         CASE field WHEN 'title' THEN lower(trim(regexp_replace(value, '[\s\p{Z}]+', ' ', 'g')))
+                    ELSE CAST(nullif(TRY_CAST(value AS BIGINT), 0) AS VARCHAR) END AS value FROM v),
+c AS (SELECT isbn, field, source, value, count(*) AS source_rows FROM n WHERE isbn <> '' AND value <> '' GROUP BY ALL)
+SELECT * FROM c SEMI JOIN (SELECT isbn, field FROM c GROUP BY ALL HAVING count(DISTINCT value) > 1) USING (isbn, field)"""

@@ -778,3 +778,45 @@ def sales_lookup(
 SALES_LOOKUP_SQL = """SELECT DISTINCT sale_id, trandate, location, product, channel, clients, quantity, price, discount,
        amount, entered_at
 FROM book_sales WHERE product = (SELECT MAX(product) FROM book_sales SEMI JOIN book_products USING (product))"""
+
+
+def revenue_classes(spark: SparkSession, root: str, a_limit: float = 80.0, b_limit: float = 95.0) -> DataFrame:
+    """All products sold, ranked by revenue and classed A, B or C, to steer stock and shelf space."""
+    lines = sale_lines(spark, root, ["product", "amount"])
+    totals = lines.groupBy("product").agg(F.round(reports.revenue(), 2).alias("revenue"))
+    titles = read_table(spark, root, "book_products").select("product", "title")
+    named = totals.join(titles, "product", "left").select("product", "title", "revenue")
+    return reports.revenue_classes(named, a_limit, b_limit)
+
+
+REVENUE_CLASSES_SQL = f"""WITH {UNIQUE_SALES},
+r AS (SELECT product, round(coalesce(sum(amount), 0), 2) AS revenue FROM s GROUP BY product),
+k AS (SELECT *, row_number() OVER w AS rank, sum(greatest(revenue, 0)) OVER w AS upto,
+             nullif(sum(greatest(revenue, 0)) OVER (), 0) AS total
+      FROM r WINDOW w AS (ORDER BY revenue DESC, product ROWS UNBOUNDED PRECEDING))
+SELECT product, title, revenue, rank, 100 * upto / total AS cum_pct,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN 100 * (upto - revenue) / total < 80 THEN 'A'
+            WHEN 100 * (upto - revenue) / total < 95 THEN 'B' ELSE 'C' END AS class
+FROM k LEFT JOIN book_products USING (product)"""
+
+#: Client names that stand for many buyers.
+SHARED_CLIENTS = ["Walk-in", "Roadshow Bookfair Team"]
+
+
+def bought_together(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
+    """Pairs of books that clients order on one day, to offer one with the other."""
+    lines = sale_lines(spark, root, ["clients", "trandate", "product", "quantity"])
+    orders = lines.filter((F.col("quantity") > 0) & ~F.col("clients").isin(SHARED_CLIENTS))
+    return reports.pairs_in_baskets(orders, ["clients", "trandate"], "product", min_orders)
+
+
+BOUGHT_TOGETHER_SQL = """WITH h AS (
+  SELECT DISTINCT clients, trandate, product FROM book_sales
+  WHERE quantity > 0 AND clients NOT IN ('Walk-in', 'Roadshow Bookfair Team')),
+n AS (SELECT product, count(*) AS orders FROM h GROUP BY product),
+b AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS orders_both
+      FROM h x JOIN h y ON x.clients = y.clients AND x.trandate = y.trandate AND x.product < y.product
+      GROUP BY ALL HAVING count(*) >= 3)
+SELECT product_a, product_b, orders_both, p.orders AS orders_a, q.orders AS orders_b,
+       orders_both * (SELECT count(*) FROM (SELECT DISTINCT clients, trandate FROM h)) / (p.orders * q.orders) AS lift
+FROM b JOIN n p ON p.product = product_a JOIN n q ON q.product = product_b"""

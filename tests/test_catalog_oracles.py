@@ -34,6 +34,7 @@ CASES = [
     (q.fetch_status_summary, q.FETCH_STATUS_SUMMARY_SQL),
     (q.blocked_pages, q.BLOCKED_PAGES_SQL),
     (q.page_archive, q.PAGE_ARCHIVE_SQL),
+    (q.source_conflicts, q.SOURCE_CONFLICTS_SQL),
 ]
 
 

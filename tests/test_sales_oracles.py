@@ -42,6 +42,9 @@ CASES = [
     (q.box_stats, q.BOX_STATS_SQL),
     (q.amount_histogram, q.AMOUNT_HISTOGRAM_SQL),
     (q.normal_fit, q.NORMAL_FIT_SQL),
+    (q.revenue_classes, q.REVENUE_CLASSES_SQL),
+    (q.bought_together, q.BOUGHT_TOGETHER_SQL),
+    (q.sales_lookup, q.SALES_LOOKUP_SQL),
 ]
 
 
