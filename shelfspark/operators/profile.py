@@ -190,27 +190,24 @@ def normal_fit(df: DataFrame, value: str, bins: int = 25) -> DataFrame:
     )
 
 
-def density_curve(df: DataFrame, value: str, points: int = 200, bins: int = 2048, bandwidth: float | None = None) -> DataFrame:
-    """Gaussian kernel density of ``value`` on ``points`` grid points, from counts in fine bins.
-
-    One aggregation gives the counts per bin (bounded by ``bins``); the kernel
-    is applied to the binned counts on the driver. The default bandwidth is
-    Silverman's rule, 1.06 * std * n^(-1/5).
+def density_curve(df: DataFrame, value: str, bandwidth: float | None = None, steps: int = 2, bins: int = 8) -> DataFrame:
+    """Gaussian kernel density of ``value`` (``x``, ``density``) at ``steps`` points per bandwidth.
+
+    Values are counted in ``bins`` bins per bandwidth, and each bin adds to the
+    points within four bandwidths. Points with nothing near them are left out,
+    so a few extreme values add a few points and leave the rest of the curve as
+    it is. The default bandwidth is Silverman's rule,
+    0.9 * min(std, quartile range / 1.34) * n^(-1/5).
     """
-    import numpy as np
-
-    data = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
-    st = data.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.stddev_samp("_v").alias("sd"), F.count("*").alias("n")).first()
-    spark = df.sparkSession
-    if st["n"] == 0:
-        return spark.createDataFrame([], "x double, density double")
-    lo, hi, n = float(st["lo"]), float(st["hi"]), int(st["n"])
-    width = (hi - lo) / bins if hi > lo else 1.0
-    idx = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
-    counts = dict(data.groupBy(idx.alias("b")).count().collect())
-    centres = lo + (np.arange(bins) + 0.5) * width
-    weights = np.array([counts.get(i, 0) for i in range(bins)], dtype=float)
-    h = bandwidth or (1.06 * float(st["sd"] or 0.0) * n ** (-0.2)) or width
-    grid = np.linspace(lo - 3 * h, hi + 3 * h, points)
-    dens = (weights[None, :] * np.exp(-0.5 * ((grid[:, None] - centres[None, :]) / h) ** 2)).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
-    return spark.createDataFrame([(float(x), float(d)) for x, d in zip(grid, dens)], "x double, density double")
+    data = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+    found = data.agg(F.count("v"), F.stddev_samp("v"), F.percentile_approx("v", [0.25, 0.75], 10_000)).first()
+    n, std, quartiles = found
+    spreads = [s for s in (std, (quartiles[1] - quartiles[0]) / 1.34 if quartiles else 0) if s]
+    h = bandwidth or (0.9 * min(spreads) * n**-0.2 if spreads else 1.0)
+    counts = data.groupBy(F.floor(F.col("v") * (bins / h)).alias("bin")).agg(F.count(F.lit(1)).alias("held"))
+    centre = (F.col("bin") + 0.5) / bins  # in bandwidths
+    reached = F.sequence(F.ceil((centre - 4) * steps), F.floor((centre + 4) * steps))
+    near = counts.select("held", centre.alias("centre"), F.explode(reached).alias("point"))
+    away = F.col("point") / steps - F.col("centre")
+    height = F.sum(F.col("held") * F.exp(-0.5 * away * away)) / (max(n, 1) * h * math.sqrt(2 * math.pi))
+    return near.groupBy("point").agg(height.alias("density")).select((F.col("point") * (h / steps)).alias("x"), "density")

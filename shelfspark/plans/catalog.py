@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
-from ..operators import catalog, profile, text
+from ..operators import catalog, profile, tables, text
 from ..session import materialize, new_folder
 from ..sources.tables import RAW_CATALOG_COLUMNS, read_table
 
@@ -638,3 +638,40 @@ n AS (
                     ELSE CAST(nullif(TRY_CAST(value AS BIGINT), 0) AS VARCHAR) END AS value FROM v),
 c AS (SELECT isbn, field, source, value, count(*) AS source_rows FROM n WHERE isbn <> '' AND value <> '' GROUP BY ALL)
 SELECT * FROM c SEMI JOIN (SELECT isbn, field FROM c GROUP BY ALL HAVING count(DISTINCT value) > 1) USING (isbn, field)"""
+
+
+#: Format names of the shop system.
+SHOP_FORMATS = {"Paperback": "PB", "Hardcover": "HB", "Board book": "BB", "Kindle": "EB", "Kindle Edition": "EB"}
+
+
+def shop_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped records as the shop system takes them, key first.
+
+    Records need a name and a page count to read as a number. Formats get the
+    system's short names where it has one, and ``folder`` is the book's name
+    made safe for a path.
+    """
+    records = scraped_records(spark, root).select("product_name", "print_length", "book_format", "publisher", "barcode", "key")
+    pages = records.withColumn("print_length", C.first_count(F.col("print_length")))
+    valid = tables.valid_rows(pages, positive=["print_length"], not_null=["product_name"])
+    named = tables.remap_values(valid, "book_format", SHOP_FORMATS).withColumn("folder", C.safe_key(F.col("product_name")))
+    names = {"product_name": "title", "print_length": "pages"}
+    return tables.conform_columns(named, ["key", "title"], names, ["barcode"], required=["key", "product_name"])
+
+
+def shop_catalog_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
+    """The first records of the shop catalog by key, to look at before an upload."""
+    return tables.head_rows(shop_catalog(spark, root), rows, ["key"])
+
+
+SHOP_CATALOG_SQL = f"""WITH {DEDUPE_CTE},
+p AS (SELECT *, TRY_CAST(replace(regexp_extract(print_length, '([0-9][0-9,]*)', 1), ',', '') AS BIGINT) AS pages FROM d)
+SELECT key, product_name AS title, pages,
+       CASE trim(book_format) WHEN 'Paperback' THEN 'PB' WHEN 'Hardcover' THEN 'HB' WHEN 'Board book' THEN 'BB'
+            WHEN 'Kindle' THEN 'EB' WHEN 'Kindle Edition' THEN 'EB' ELSE book_format END AS book_format,
+       publisher,
+       coalesce(nullif(substr(regexp_replace(regexp_replace(regexp_replace(
+           product_name, '[<>:"/\\|?*[:cntrl:]]', '_', 'g'), '\s+', ' ', 'g'), '^[ .]+|[ .]+$', '', 'g'), 1, 200), ''), 'unnamed') AS folder
+FROM p WHERE pages > 0 AND product_name IS NOT NULL"""
+
+SHOP_CATALOG_PREVIEW_SQL = f"SELECT * FROM ({SHOP_CATALOG_SQL}) ORDER BY key LIMIT 20"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import holidays, panel, profile, quantiles, reports, sales
+from ..operators import holidays, panel, profile, quantiles, reports, sales, tables
 from ..session import new_folder
 from ..sources.tables import SCHEMAS, read_table
 
@@ -737,9 +737,9 @@ SELECT bin, blo AS lo, bhi AS hi, count / (n * (bhi - blo)) AS density,
        mean, std FROM h"""
 
 
-def amount_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
-    """Kernel density curve of line revenue, from binned counts."""
-    return profile.density_curve(sale_lines(spark, root, ["amount"]), "amount", points)
+def amount_density(spark: SparkSession, root: str, bandwidth: float | None = None) -> DataFrame:
+    """Kernel density curve of line revenue, in order of the amounts."""
+    return profile.density_curve(sale_lines(spark, root, ["amount"]), "amount", bandwidth).orderBy("x")
 
 
 def approx_sales_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -820,3 +820,32 @@ b AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS orders_
 SELECT product_a, product_b, orders_both, p.orders AS orders_a, q.orders AS orders_b,
        orders_both * (SELECT count(*) FROM (SELECT DISTINCT clients, trandate FROM h)) / (p.orders * q.orders) AS lift
 FROM b JOIN n p ON p.product = product_a JOIN n q ON q.product = product_b"""
+
+
+def channel_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lines, units and revenue of shops (0) and book fairs (1), one row per metric, for a chart of both."""
+    lines = sales.reassign_channel(sale_lines(spark, root, ["trandate", "channel", "clients", "quantity", "amount"]))
+
+    def monthly(channel: str) -> DataFrame:
+        return (
+            sales.slice_sales(lines, channel)
+            .groupBy(F.trunc("trandate", "month").alias("month"))
+            .agg(
+                F.count(F.lit(1)).cast("double").alias("lines"),
+                F.sum("quantity").cast("double").alias("units"),
+                reports.revenue().alias("revenue"),
+            )
+        )
+
+    both = tables.stack_tagged({0: monthly("Retail"), 1: monthly(sales.ROADSHOW_CHANNEL)}, "channel_code")
+    return tables.melt(both, ["channel_code", "month"], ["lines", "units", "revenue"])
+
+
+CHANNEL_METRICS_SQL = f"""WITH {UNIQUE_SALES},
+m AS (SELECT CASE WHEN clients = 'Roadshow Bookfair Team' THEN 1 ELSE 0 END AS channel_code,
+             CAST(date_trunc('month', trandate) AS DATE) AS month, CAST(count(*) AS DOUBLE) AS lines,
+             CAST(sum(quantity) AS DOUBLE) AS units, coalesce(sum(amount), 0) AS revenue
+      FROM s WHERE channel = 'Retail' OR clients = 'Roadshow Bookfair Team' GROUP BY 1, 2)
+SELECT channel_code, month, 'lines' AS metric, lines AS value FROM m
+UNION ALL SELECT channel_code, month, 'units', units FROM m
+UNION ALL SELECT channel_code, month, 'revenue', revenue FROM m"""

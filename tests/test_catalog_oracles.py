@@ -35,6 +35,8 @@ CASES = [
     (q.blocked_pages, q.BLOCKED_PAGES_SQL),
     (q.page_archive, q.PAGE_ARCHIVE_SQL),
     (q.source_conflicts, q.SOURCE_CONFLICTS_SQL),
+    (q.shop_catalog, q.SHOP_CATALOG_SQL),
+    (q.shop_catalog_preview, q.SHOP_CATALOG_PREVIEW_SQL),
 ]
 
 

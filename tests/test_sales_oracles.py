@@ -45,6 +45,7 @@ CASES = [
     (q.revenue_classes, q.REVENUE_CLASSES_SQL),
     (q.bought_together, q.BOUGHT_TOGETHER_SQL),
     (q.sales_lookup, q.SALES_LOOKUP_SQL),
+    (q.channel_metrics, q.CHANNEL_METRICS_SQL),
 ]
 
 
