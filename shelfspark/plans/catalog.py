@@ -664,7 +664,7 @@ def shop_catalog_preview(spark: SparkSession, root: str, rows: int = 20) -> Data
     return tables.head_rows(shop_catalog(spark, root), rows, ["key"])
 
 
-SHOP_CATALOG_SQL = f"""WITH {DEDUPE_CTE},
+SHOP_CATALOG_SQL = rf"""WITH {DEDUPE_CTE},
 p AS (SELECT *, TRY_CAST(replace(regexp_extract(print_length, '([0-9][0-9,]*)', 1), ',', '') AS BIGINT) AS pages FROM d)
 SELECT key, product_name AS title, pages,
        CASE trim(book_format) WHEN 'Paperback' THEN 'PB' WHEN 'Hardcover' THEN 'HB' WHEN 'Board book' THEN 'BB'
