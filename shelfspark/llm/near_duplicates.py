@@ -64,63 +64,61 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return runs, np.append(at, runs.size), whole
 
 
-def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
-    """The longest prefix at which ``trees`` tries still bring ``recall`` of the pairs at ``threshold`` together.
-
-    Starts from whole signatures of ``depth`` values and shortens the prefix
-    one value at a time.
-    """
-    length = depth
-    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
+def shorter_prefix(similarity: float, trees: int, length: int, recall: float) -> int:
+    """The longest prefix, ``length`` at most, that ``recall`` of the pairs at ``similarity`` share in some tree."""
+    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
         length -= 1
     return length
 
 
-def _trie_nodes(hashes: np.ndarray, starts: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """For each text and tree, the trie node that its signature's prefix leads to; texts need one shingle at least."""
+def _signature_values(hashes: np.ndarray, starts: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """MinHash values of 16 bits by text, tree and place; texts need one shingle at least."""
     random = np.random.default_rng(7)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    nodes = np.zeros((trees, starts.size - 1), np.uint64)
-    for tree in range(trees):
-        node = np.full(starts.size - 1, tree + 1, np.uint64)
-        for _ in range(length):
-            salt, factor = random.integers(1 << 32, size=2, dtype=np.uint32)
-            least = np.minimum.reduceat((short ^ salt) * (factor | np.uint32(1)), starts[:-1])
-            node = _mixed(node * np.uint64(_BASE) + least)
-        nodes[tree] = node
-    return nodes.view(np.int64).T
+    values = np.zeros((starts.size - 1, trees * depth), ">u2")
+    for i in range(trees * depth):
+        salt, factor = random.integers(1 << 32, size=2, dtype=np.uint32)
+        least = np.minimum.reduceat((short ^ salt) * (factor | np.uint32(1)), starts[:-1])
+        values[:, i] = _mixed(least.astype(np.uint64)) >> np.uint64(48)
+    return values
 
 
-def _signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """Per row: its id, a key of the row, a hash of its words, and its trie nodes."""
-    schema = "id bigint, row_key bigint, words bigint, nodes array<bigint>"
+def _signatures(docs: DataFrame, trees: int, depth: int) -> DataFrame:
+    """Per row: its id, a key of the row, a hash of its words, and its signature, tree after tree."""
+    schema = "id bigint, row_key bigint, words bigint, signature binary"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
             hashes, starts, whole = shingles(batch.column("text").to_pylist())
             some = np.flatnonzero(whole)
-            nodes = np.zeros((0, trees), np.int64)
+            signatures = np.full(whole.size, None, object)
             if some.size:
-                nodes = _trie_nodes(hashes, np.append(starts[some], hashes.size), trees, length)
-            offsets = np.append(0, np.cumsum(whole != 0)) * trees
+                values = _signature_values(hashes, np.append(starts[some], hashes.size), trees, depth)
+                signatures[some] = [row.tobytes() for row in values]
             columns = [
                 batch.column("id"),
                 batch.column("row_key"),
                 pa.array(whole.view(np.int64), mask=whole == 0),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(nodes.ravel())),
+                pa.array(signatures, pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "row_key", "words", "nodes"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "row_key", "words", "signature"])
 
     return docs.mapInArrow(sign, schema)
 
 
+def _meetings(signatures: np.ndarray, length: int) -> np.ndarray:
+    """For every two texts and each tree, whether their signatures start with the same ``length`` values."""
+    cut = np.where(np.arange(signatures.shape[2]) < length, signatures, 0)
+    return np.stack([(cut[:, None, :, i] == cut[None, :, :, i]) for i in range(length)]).all(axis=0)
+
+
 def _cell_links(
-    texts: list[str], own: np.ndarray, left: np.ndarray, tree: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Links within one cell: each text's number of links that no earlier tree counts, and its component's first text.
+    texts: list[str], met: np.ndarray, left: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links within one cell: each text's number of new links, its component's first text, its least similar new link.
 
-    ``own`` holds each text's shared trie nodes by tree, 0 for none. If some
-    texts are not ``left``, only pairs of a left and another text count.
+    Pairs that ``met`` in another cell are no new links. If some texts are not
+    ``left``, only pairs of a left and another text count.
     """
     hashes, starts, _ = shingles(texts)
     who = np.repeat(np.arange(len(texts)), np.diff(starts))
@@ -139,40 +137,45 @@ def _cell_links(
         held = np.zeros((len(texts), 4096), np.float32)
         held[who[a:b], column[a:b] - low] = 1
         common += held @ held.T
-    linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+    union = sizes[:, None] + sizes[None, :] - common
+    linked = common >= threshold * union - 1e-6
     np.fill_diagonal(linked, False)
     if not left.all():
         linked &= left[:, None] != left[None, :]
-    fresh = linked.copy()
-    for earlier in range(tree):
-        fresh &= (own[:, None, earlier] != own[None, :, earlier]) | (own[:, None, earlier] == 0)
+    fresh = linked & ~met
+    least_similar = np.where(fresh, common / np.maximum(union, 1), 1).min(axis=1)
     root = np.arange(len(texts))
     while True:
         least = np.minimum(root, np.where(linked, root[None, :], len(texts)).min(axis=1))
         least = least[least]
         if (least == root).all():
-            return fresh.sum(axis=1), root
+            return fresh.sum(axis=1), root, least_similar
         root = least
 
 
-def _links(members: DataFrame, trees: int, threshold: float) -> DataFrame:
-    """Compares the texts of each cell; one row per text and cell, however many links it has."""
-    schema = "words bigint, root bigint, links bigint"
+def _links(members: DataFrame, trees: int, length: int, before: int | None, threshold: float) -> DataFrame:
+    """Compares the texts of each cell; one row per text and cell, however many links it has.
+
+    ``similarity`` is that of its least similar new link, 1 without any. Pairs
+    that share ``before`` values were compared earlier.
+    """
+    schema = "words bigint, root bigint, links bigint, similarity double"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(cell: dict[int, dict]) -> pa.RecordBatch:
             rows = list(cell.values())
-            own = np.zeros((len(rows), trees), np.int64)
-            for i, row in enumerate(rows):
-                for x in row["own"]:
-                    own[i, x["tree"]] = x["node"]
-            row = rows[0]
-            left = np.array([r["part"] == row["i"] for r in rows])
-            links, root = _cell_links([r["text"] for r in rows], own, left, row["tree"], threshold)
+            signatures = np.frombuffer(b"".join(r["signature"] for r in rows), ">u2").reshape(len(rows), trees, -1)
+            met = _meetings(signatures[:, : rows[0]["tree"]], length).any(axis=2)
+            if before:
+                met |= _meetings(signatures, before).any(axis=2)
+            left = np.array([r["part"] == r["i"] for r in rows])
+            links, root, similarity = _cell_links([r["text"] for r in rows], met, left, threshold)
             words = np.array([r["words"] for r in rows], np.int64)
             keep = (links > 0) | (root != np.arange(len(rows)))
-            columns = [words[keep], words[root][keep], links[keep].astype(np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["words", "root", "links"])
+            columns = [words[keep], words[root][keep], links[keep].astype(np.int64), similarity[keep].astype(float)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in columns], names=["words", "root", "links", "similarity"]
+            )
 
         key, cell = None, {}
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
@@ -190,6 +193,45 @@ def _links(members: DataFrame, trees: int, threshold: float) -> DataFrame:
     return cells.mapInArrow(compare, schema)
 
 
+def _forest_links(
+    rows: DataFrame, texts: DataFrame, trees: int, depth: int, length: int, before: int | None, seen: DataFrame | None,
+    threshold: float, cell: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Links between texts under one trie node at ``length`` values, and the sets of texts that were compared.
+
+    Sets in ``seen`` were compared at a longer prefix and are left out.
+    """
+    prefixes = [F.substring("signature", 2 * depth * tree + 1, 2 * length) for tree in range(trees)]
+    in_trees = texts.select("words", F.posexplode(F.array(*prefixes)).alias("tree", "node"))
+    # Nodes that bring the same texts together are redundant: the one in the first tree stands for them.
+    nodes = (
+        in_trees.groupBy("tree", "node")
+        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("words")).alias("members"))
+        .filter("size > 1")
+        .groupBy("size", "members")
+        .agg(F.min(F.struct("tree", "node")).alias("kept"))
+    )
+    if seen is not None:
+        nodes = nodes.join(seen, ["size", "members"], "left_anti")
+    nodes = stored(nodes.select("size", "members", "kept.*"))
+    wanted = in_trees.join(nodes.drop("members").hint("merge"), ["tree", "node"])
+    wanted = wanted.groupBy("words").agg(F.collect_list(F.struct("tree", "node", "size")).alias("own"))
+    wanted = stored(wanted.join(texts.select("words", "row_key", "signature"), "words"))
+
+    parts = F.ceil(F.col("x.size") / cell).cast("int")
+    part = F.pmod(F.xxhash64("words"), parts).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    members = (
+        rows.select("row_key", "text")
+        .join(wanted.hint("merge"), "row_key")  # grows with the corpus, so it is never broadcast
+        .select("words", "text", "signature", F.explode("own").alias("x"))
+        .select("words", "text", "signature", "x.tree", "x.node", parts.alias("parts"), part.alias("part"))
+        .select("*", other.alias("other"))
+        .select("*", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    )
+    return stored(_links(members, trees, length, before, threshold)), nodes.select("size", "members")
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -200,11 +242,12 @@ def near_duplicates(
 ) -> DataFrame:
     """Classes of texts that share ``threshold`` of their runs of five words, directly or through others.
 
-    Every text has a MinHash signature in each of ``trees`` prefix tries.
-    Texts that share a trie node at ``prefix_length`` are compared exactly.
-    Texts of the same words are one text throughout. A node with many texts is
-    compared in cells of ``cell`` by ``cell`` texts, which return counts and
-    one tree of links, never all pairs.
+    Every text has a MinHash signature of ``depth`` values in each of ``trees``
+    prefix tries. Texts with equal signatures in a tree are compared exactly.
+    Then prefixes are shortened until links like the weakest one found are met
+    with a chance of ``recall``, and the texts that newly share a node are
+    compared. Texts of the same words are one text throughout. A node with many texts is compared in cells of ``cell`` by
+    ``cell`` texts, which return counts and one tree of links, never all pairs.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``class_id`` (smallest id of the class), ``class_size`` (rows), ``n_links``
@@ -212,45 +255,27 @@ def near_duplicates(
     the row that stands for the class). A null text and one without letters or
     digits are a class of their own with no links.
     """
-    length = prefix_length(threshold, trees, depth, recall)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("doc_id", "text").alias("row_key"), "text"
     )
-    signed = stored(_signatures(rows, trees, length))
-    first = F.min(F.struct("id", "row_key", "nodes")).alias("first")
-    texts = signed.filter("words IS NOT NULL").groupBy("words").agg(first, F.count(F.lit(1)).alias("rows"))
-    texts = stored(texts)
-
-    in_trees = texts.select("words", F.posexplode("first.nodes").alias("tree", "node"))
-    # Trees that bring the same texts together are redundant: one node stands for them.
-    shared = (
-        in_trees.groupBy("tree", "node")
-        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("words")).alias("members"))
-        .filter("size > 1")
-        .groupBy("size", "members")
-        .agg(F.min(F.struct("tree", "node")).alias("kept"))
-        .select("kept.*", "size")
-    )
-    met = stored(in_trees.join(stored(shared).hint("merge"), ["tree", "node"]))
-    own = met.groupBy("words").agg(F.collect_list(F.struct("tree", "node", "size")).alias("own"))
-    wanted = stored(own.join(texts.select("words", "first.row_key"), "words"))
-
-    parts = F.ceil(F.col("x.size") / cell).cast("int")
-    part = F.pmod(F.xxhash64("words"), parts).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    members = (
-        rows.select("row_key", "text")
-        .join(wanted.hint("merge"), "row_key")  # grows with the corpus, so it is never broadcast
-        .select("words", "text", "own", F.explode("own").alias("x"))
-        .select("words", "text", "own", "x.tree", "x.node", parts.alias("parts"), part.alias("part"))
-        .select("*", other.alias("other"))
-        .select("*", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    )
-    links = stored(_links(members, trees, threshold))
+    signed = stored(_signatures(rows, trees, depth))
+    first = F.min(F.struct("id", "row_key")).alias("first")
+    texts = signed.filter("words IS NOT NULL").groupBy("words")
+    texts = stored(texts.agg(first, F.count(F.lit(1)).alias("rows"), F.min("signature").alias("signature")))
+    by_key = texts.select("words", "first.row_key", "signature")
+
+    length, before, seen, links = depth, None, None, None
+    weakest = 1.0
+    while length != before:
+        new, compared = _forest_links(rows, by_key, trees, depth, length, before, seen, threshold, cell)
+        links = new if links is None else links.union(new)
+        seen = compared if seen is None else seen.union(compared)
+        weakest = min(weakest, new.agg(F.min("similarity")).first()[0] or 1.0)
+        length, before = shorter_prefix(weakest, trees, length, recall), length
     roots = component_roots(links.select("words", "root"))
 
     classes = (
-        texts.withColumn("first", F.struct("first.id", "first.row_key"))
+        texts.select("words", "first", "rows")
         .join(roots, "words", "left")
         .join(links.groupBy("words").agg(F.sum("links").alias("n_links")), "words", "left")
         .withColumn("root", F.coalesce("root", "words"))

@@ -1,6 +1,6 @@
 from rows import odd_documents, words
 
-from shelfspark.llm.near_duplicates import near_duplicates, without_near_duplicates
+from shelfspark.llm.near_duplicates import near_duplicates, shorter_prefix, without_near_duplicates
 
 
 def brute_force(rows):
@@ -31,3 +31,19 @@ def test_classes_and_links_match_brute_force(spark):
     ids = [r.doc_id for r in kept.collect()]
     assert len([i for i in ids if i and i >= 100]) == 4 and {1, 2, 3, 4} <= set(ids)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_prefixes_get_shorter_for_weaker_links():
+    assert shorter_prefix(1.0, 20, 8, 0.999) == 8
+    assert shorter_prefix(0.9, 20, 8, 0.999) == 8
+    assert shorter_prefix(0.8, 20, 8, 0.999) == 5
+
+
+def test_pairs_near_the_threshold_are_found(spark):
+    texts = []
+    for i in range(300):  # five changed words in a row of 100 leave 87 of 105 runs
+        base = words(1000 + i, 100, 5000).split()
+        texts += [" ".join(base), " ".join([*base[:40], *words(5000 + i, 5, 5000).split(), *base[45:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = near_duplicates(docs)
+    assert found.filter("n_links = 1 AND class_size = 2 AND class_id = doc_id - doc_id % 2").count() >= 598
