@@ -14,6 +14,7 @@ from shelfspark.llm.characters import lower_codes, text_codes
 from shelfspark.llm.storage import text_slices
 
 Q = 10
+SHORT_Q = 5
 LEAKS = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 _BASE, _BASE2, _BASE4 = (np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in (1, 2, 4))
 _BREAK = np.uint32(0xFFFFFFFF)
@@ -26,11 +27,14 @@ def _squeezed(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[places], places
 
 
-def _qgrams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` = 10 codes from each position on, by doubling: 2, 4, 8 and 8 + 2."""
+def _qgrams(codes: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` codes from each position on, by doubling: 4 + 1 for 5, 8 + 2 for 10."""
     one = codes.astype(np.uint64)
     two = one[:-1] * _BASE + one[1:]
     four = two[:-2] * _BASE2 + two[2:]
+    if q == SHORT_Q:
+        mixed = four[:-1] * _BASE + one[4:]
+        return (mixed ^ (mixed >> np.uint64(29))) * _BASE
     eight = four[:-4] * _BASE4 + four[4:]
     mixed = eight[:-2] * _BASE2 + two[8:]
     return (mixed ^ (mixed >> np.uint64(29))) * _BASE
@@ -39,6 +43,7 @@ def _qgrams(codes: np.ndarray) -> np.ndarray:
 class PassageIndex(NamedTuple):
     """All q-grams of a block of benchmark items, sorted by hash, with their item and position."""
 
+    q: int
     ids: list[int | None]
     items: list[np.ndarray]
     budgets: np.ndarray
@@ -49,31 +54,42 @@ class PassageIndex(NamedTuple):
     filled: np.ndarray
 
 
-def passage_index(items: list[tuple[int | None, str | None]], max_edits: float) -> PassageIndex:
-    """Index (id, text) pairs; each text may differ in ``max_edits`` of its characters.
+def passage_indexes(items: list[tuple[int | None, str | None]], max_edits: float) -> list[PassageIndex]:
+    """Indexes of (id, text) pairs; each text may differ in ``max_edits`` of its characters.
 
     By the q-gram lemma, a text of m characters with e edits keeps at least
-    m - q + 1 - q e of its q-grams. Where that bound would fall below a tenth
-    of the text's q-grams, the budget shrinks until it doesn't.
+    m - q + 1 - q e of its q-grams. Texts for which that bound would fall below
+    a tenth of their q-grams are indexed by shorter ones.
     """
-    kept: list[tuple[int | None, np.ndarray]] = []
+    long, short = [], []
     for item, text in items:
         codes, _ = _squeezed(text_codes(text or ""))
         codes = codes[:-1] if codes.size and not codes[-1] else codes
         if codes.size >= Q:
-            kept.append((item, codes))
-    grams = [_qgrams(codes) if codes.size > Q else np.zeros(0, np.uint64) for _, codes in kept]
+            enough = int(codes.size * max_edits) <= _most_edits(codes.size, Q)
+            (long if enough else short).append((item, codes))
+    return [_passage_index(kept, max_edits, q) for kept, q in ((long, Q), (short, SHORT_Q)) if kept or q == Q]
+
+
+def _most_edits(size: int | np.ndarray, q: int) -> int | np.ndarray:
+    """The most edits that leave a text of ``size`` characters a tenth of its q-grams."""
+    return 9 * (size - q + 1) // 10 // q
+
+
+def _passage_index(kept: list[tuple[int | None, np.ndarray]], max_edits: float, q: int) -> PassageIndex:
+    grams = [_qgrams(codes, q) for _, codes in kept]
     sizes = np.array([codes.size for _, codes in kept], np.int64)
-    budgets = np.minimum((sizes * max_edits).astype(np.int64), np.maximum(0, (9 * (sizes - Q + 1) // 10) // Q))
+    budgets = np.minimum((sizes * max_edits).astype(np.int64), _most_edits(sizes, q))
     hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(hashes, kind="stable")
     filled = np.zeros(1 << 22, bool)
     filled[hashes >> np.uint64(42)] = True
     return PassageIndex(
+        q,
         [i for i, _ in kept],
         [codes for _, codes in kept],
         budgets,
-        np.maximum(1, sizes - Q + 1 - Q * budgets),
+        np.maximum(1, sizes - q + 1 - q * budgets),
         hashes[order],
         np.repeat(np.arange(len(kept)), [g.size for g in grams])[order],
         np.concatenate([*(np.arange(g.size) for g in grams), np.zeros(0, np.int64)])[order],
@@ -113,9 +129,9 @@ def find_passages(texts: list[str | None], index: PassageIndex) -> list[tuple[in
     for a, at in zip(arrays, starts):
         joined[at : at + a.size] = a
     codes, places = _squeezed(joined)
-    if codes.size <= Q or not index.hashes.size:
+    if codes.size < index.q or not index.hashes.size:
         return []
-    hashes = _qgrams(codes)
+    hashes = _qgrams(codes, index.q)
     at = np.flatnonzero(index.filled[hashes >> np.uint64(42)])
     low = np.searchsorted(index.hashes, hashes[at], "left")
     counts = np.searchsorted(index.hashes, hashes[at], "right") - low
@@ -154,7 +170,7 @@ def _indexes(benchmark: DataFrame, max_edits: float, block_chars: int) -> Iterat
     blocks = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     for block in range(blocks):
         items = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield passage_index([(r.item_id, r.text) for r in items], max_edits)
+        yield from passage_indexes([(r.item_id, r.text) for r in items], max_edits)
 
 
 def benchmark_leaks(
@@ -168,7 +184,8 @@ def benchmark_leaks(
     ``start`` and ``end`` of the passage in the text (the start is exact up to
     the edits) and ``edits``. Null and empty texts, and items of fewer than 10
     such characters, match nothing; repeated rows are found each. The benchmark
-    is searched for in blocks of bounded size, each in one pass over ``docs``.
+    is searched for in blocks of bounded size, each in one pass over ``docs``, or
+    two if it has short items.
     """
     found = None
     for index in _indexes(benchmark, max_edits, block_chars):

@@ -180,7 +180,7 @@ def _links(members: DataFrame, trees: int, length: int, before: int | None, thre
         key, cell = None, {}
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             for row in batch.to_pylist():
-                now = row["node"], row["i"], row["j"]
+                now = row["tree"], row["node"], row["i"], row["j"]
                 if now != key:
                     if len(cell) > 1:
                         yield result(cell)
@@ -189,7 +189,7 @@ def _links(members: DataFrame, trees: int, length: int, before: int | None, thre
         if len(cell) > 1:
             yield result(cell)
 
-    cells = members.repartition("node", "i", "j").sortWithinPartitions("node", "i", "j", "words")
+    cells = members.repartition("tree", "node", "i", "j").sortWithinPartitions("tree", "node", "i", "j", "words")
     return cells.mapInArrow(compare, schema)
 
 

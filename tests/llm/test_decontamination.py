@@ -24,3 +24,12 @@ def test_passages_are_found_up_to_the_edit_budget(spark):
     clean = without_leaks(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_get_their_whole_edit_budget(spark):
+    items = ["photograph", "an old lamp", "seven blue kettles sing", "grandmother kept nine red lanterns"]
+    edited = ["photograph", "an old lamp", "seven blu kettles sing", "grandmothr kept nine rad lanterns"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = odd_documents(spark, [f"{words(i, 40)} {text}, {words(9 + i, 40)}" for i, text in enumerate(edited)])
+    found = {(r.doc_id - 100, r.item_id, r.edits) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0, 0), (1, 1, 0), (2, 2, 1), (3, 3, 2)}
