@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -534,17 +534,53 @@ def trend_outliers(spark: SparkSession, root: str, degree: int = 2, k: int = 5)
     )
 
 
+def _bins(df: DataFrame, cols: list[str], most: int) -> Bucketizer:
+    """Cuts each column into at most ``most`` bins: one per value, or equally full ones where there are more values."""
+    cuts = []
+    for c in cols:
+        values = sorted(r[0] for r in df.select(c).distinct().limit(most + 1).collect())
+        if len(values) > most:
+            inner = df.approxQuantile(c, [i / most for i in range(1, most)], 1 / (4 * most))
+        else:
+            inner = [a + (b - a) / 2 for a, b in itertools.pairwise(values)]
+        # A bucketizer needs a cut, also where there are no values to tell apart.
+        cuts.append([-math.inf, *(sorted(set(inner)) or [0.0]), math.inf])
+    return Bucketizer(inputCols=cols, outputCols=[f"{c}_bin" for c in cols], splitsArray=cuts)
+
+
+def _alike(binned: DataFrame, bins: list[str], parts: int = 8) -> DataFrame:
+    """One row per combination of bins, with its number of lines and their mean revenue.
+
+    A tree that splits between bins gains the same from these rows as from the
+    lines. Each combination is dealt to ``parts`` rows by sale, so that a forest,
+    which draws rows anew for each tree, seldom loses a whole combination.
+    """
+    part = F.pmod(F.xxhash64("sale_id"), F.lit(parts)).alias("part")
+    return binned.groupBy(*bins, part).agg(F.count(F.lit(1)).cast("double").alias("lines"), F.avg(Y).alias(Y))
+
+
 def tree_importances(spark: SparkSession, root: str, trees: int = 20, depth: int = 10, seed: int = 42) -> DataFrame:
     """Predictors ranked by their share of the error reduction in a forest, with its R-squared on the test rows.
 
-    Unlike coefficients, the shares also see effects that are not linear.
+    Unlike coefficients, the shares also see effects that are not linear. The
+    forest splits between bins of the predictors, so it is grown from the sums
+    of the train rows per combination of bins: they are read a fixed number of
+    times, not once per tree level.
     """
-    rows = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(reused_model_rows(spark, root))
+    most = 256
+    rows = reused_model_rows(spark, root)
     is_test = F.pmod(F.col("sale_id"), F.lit(5)) == 0
+    binner = _bins(rows.filter(~is_test), PREDICTORS, most)
+    binned = binner.transform(rows)
+    for c in binner.getOutputCols():
+        # Bins are marked as categories, which the trees would split without regard to their order.
+        binned = binned.withMetadata(c, {})
+    vectors = VectorAssembler(inputCols=binner.getOutputCols(), outputCol="features")
     forest = RandomForestRegressor(
-        labelCol=Y, numTrees=trees, maxDepth=depth, maxBins=256, featureSubsetStrategy="all", seed=seed
-    ).fit(rows.filter(~is_test))
-    errors = forest.transform(rows.filter(is_test)).select(Y, (F.col(Y) - F.col("prediction")).alias("error"))
+        labelCol=Y, weightCol="lines", numTrees=trees, maxDepth=depth, maxBins=most, featureSubsetStrategy="all", seed=seed
+    ).fit(vectors.transform(materialize(_alike(binned.filter(~is_test), binner.getOutputCols()))))
+    tested = forest.transform(vectors.transform(binned.filter(is_test)))
+    errors = tested.select(Y, (F.col(Y) - F.col("prediction")).alias("error"))
     r2 = errors.agg(1 - F.try_divide(F.sum(F.col("error") * F.col("error")), F.var_pop(Y) * F.count(Y))).first()[0]
     ranked = sorted(zip(PREDICTORS, forest.featureImportances.toArray().tolist()), key=lambda r: (-r[1], r[0]))
     return _frame(

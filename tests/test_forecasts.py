@@ -56,4 +56,15 @@ def test_trees_see_more_than_the_linear_fit(spark, sf001):
     linear = regression.regression_metrics(spark, sf001).filter("scope = 'test'").first()["r2"]
     assert sorted(got["predictor"]) == sorted(PREDICTORS) and got["rank"].tolist() == [1, 2, 3]
     assert got["importance"].sum() == pytest.approx(1.0) and (got["importance"] >= 0).all()
-    assert (got["test_r2"] > linear).all()
+    assert (got["test_r2"] > linear).all() and (got["test_r2"] > 0.99).all()
+
+
+def test_lines_with_alike_predictors_reach_the_trees_as_one_row(spark):
+    lines = spark.range(4000).selectExpr(
+        "id AS sale_id", "CAST(id % 3 AS DOUBLE) AS quantity", "id / 7D AS price", "5D AS discount", "CAST(id AS DOUBLE) AS amount"
+    )
+    binner = regression._bins(lines, PREDICTORS, most=10)
+    assert [len(c) - 1 for c in binner.getSplitsArray()] == [3, 2, 10]
+    rows = regression._alike(binner.transform(lines), binner.getOutputCols(), parts=2).toPandas()
+    assert len(rows) == 3 * 10 * 2 and rows["discount_bin"].nunique() == 1
+    assert rows["lines"].sum() == 4000 and (rows["lines"] * rows["amount"]).sum() == pytest.approx(4000 * 3999 / 2)
