page_ingest_stream: find first fetches with built-in operators

Symptom: the page ingest spent nearly all its time in Python, about 5 ms of task time for each page key.
Evidence: over 0.01 GB of fetches (19,216 keys) the stage with the per-key pandas function took 108 of 112 task seconds; seconds a GB were JVM 210, Python 4302, GC 26.
Fix: Spark's own streaming de-duplication remembers the keys, and one aggregation per batch picks each new key's first fetch. Output files lie in one more partition level, the batch, so that a repeated batch adds only what its first try did not store. Checkpoints and output folders of the earlier version can't be continued; start with new ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 282 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5313 -> 430 s, shuffle 1.67 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1086 -> 272 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,13 +12,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from ..functions import cleaning as C
 from ..session import shared_folder
@@ -73,44 +70,50 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 # page ingest ---------------------------------------------------------------------------------
 
-def first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first fetch of a key that has none in its state yet; later fetches of a known key give nothing."""
-    if state.exists:
-        return
-    first = None
-    for part in fetches:  # the fetches of one key may come in several parts
-        both = part if first is None else pd.concat([first, part])
-        first = both.sort_values(PAGE_KEY_ORDER, na_position="first", kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
-def first_fetches(stream: DataFrame) -> DataFrame:
-    """One row per key of the whole stream: its first fetch. Failed fetches keep no HTML.
+def fetches_and_new_keys(stream: DataFrame) -> DataFrame:
+    """Every fetch with its key, and one row with ``new_key`` set for each key that no earlier batch had.
 
     Spark's state store remembers the keys between batches and restarts, so
-    nothing that was written is read again.
+    nothing that was written is read again. Failed fetches keep no HTML.
     """
-    keyed = stream.select(
-        C.digits_only(F.col("query")).alias("key"),
+    key = C.digits_only(F.col("query")).alias("key")
+    fetch = F.struct(
+        *PAGE_KEY_ORDER,
         "query",
-        "url",
-        "fetched_at",
         F.when(F.col("status") == "success", F.col("html")).alias("html"),
         (F.col("html").isNotNull() & (F.length("html") > 0)).alias("has_html"),
         "status",
     )
-    return keyed.groupBy("key").applyInPandasWithState(first_fetch, PAGE_SCHEMA, "seen boolean", "append", "NoTimeout")
+    new_keys = stream.select(key).dropDuplicates(["key"]).withColumn("new_key", F.lit(True))
+    return stream.select(key, fetch.alias("fetch")).unionByName(new_keys, allowMissingColumns=True)
 
 
-def run_page_ingest(stream: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Start the page ingest; with ``once`` it processes what is available now and returns.
+def first_fetches(batch: DataFrame) -> DataFrame:
+    """The first fetch of each new key. Structs compare by their first fields, here ``PAGE_KEY_ORDER``."""
+    firsts = batch.groupBy("key").agg(F.min("fetch").alias("fetch"), F.bool_or("new_key").alias("new_key"))
+    return firsts.filter("new_key").select("key", "fetch.*")
+
+
+def write_first_fetches(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Append the first fetches of a batch, split by status.
 
-    Spark's file sink records which files each batch wrote, so a batch that is
-    repeated after a failure adds nothing twice.
+    A batch that is repeated after a failure adds only the keys that its
+    first try did not store.
     """
-    w = first_fetches(stream).writeStream.format("parquet").partitionBy("status").outputMode("append")
-    w = w.option("path", out).option("checkpointLocation", checkpoint)
+    firsts = first_fetches(batch).withColumn("batch", F.lit(batch_id))
+    try:
+        stored = batch.sparkSession.read.schema("key string").parquet(f"{out}/status=*/batch={batch_id}")
+        firsts = firsts.join(stored, firsts["key"].eqNullSafe(stored["key"]), "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    firsts.write.mode("append").partitionBy("status", "batch").parquet(out)
+
+
+def run_page_ingest(stream: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Start the page ingest; with ``once`` it processes what is available now and returns."""
+    w = fetches_and_new_keys(stream).writeStream.foreachBatch(lambda df, i: write_first_fetches(df, i, out))
+    w = w.option("checkpointLocation", checkpoint)
     if once:
         w = w.trigger(availableNow=True)
     q = w.start()

@@ -113,6 +113,41 @@ def test_known_keys_are_remembered_without_reading_the_output(spark):
     assert sorted(found) == [("", "d", "success", False), ("1", "f", "fail", True), ("978", "a", "success", True)]
 
 
+def _fetches(spark, rows):
+    return spark.createDataFrame(rows, "query string, url string, html string, status string, at int").selectExpr(
+        "query", "url", "html", "null modal_html", "null title", "status", "timestamp_seconds(at) fetched_at"
+    )
+
+
+def test_first_fetch_of_odd_rows_is_found_without_python(spark):
+    log = _fetches(spark, [
+        (None, "b", "page", "success", 5), (None, "a", None, "success", 5),
+        ("978", "c", "page", "success", 3), ("978", "d", "", "fail", None), ("978", "d", "", "fail", None),
+        ("97", None, "page", "fail", 1), ("9-7", "a", "page", "success", 1),
+    ])
+    firsts = jobs.first_fetches(jobs.fetches_and_new_keys(log))
+    found = {r.key: (r.url, r.html, r.has_html, r.status) for r in firsts.collect()}
+    assert firsts.count() == len(found) == 3
+    assert found == {
+        None: ("a", None, False, "success"), "978": ("d", None, False, "fail"), "97": (None, None, True, "fail"),
+    }
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_repeated_page_batch_adds_only_what_is_missing(spark):
+    work = tempfile.mkdtemp(prefix="again-", dir="/tmp")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+    _fetches(spark, [(None, "a", "x", "success", 1), ("1", "b", "x", "success", 1), ("2", "c", "x", "fail", 1)]).write.parquet(src)
+    jobs.run_page_ingest(jobs.stream_files(spark, src, "fetch_log"), out, ck)
+    # As after a stop in the middle of a write: the batch is not committed, and its failed fetches are not stored.
+    os.rename(f"{ck}/commits", f"{work}/commits")
+    os.rename(f"{out}/status=fail", f"{work}/fail")
+    jobs.run_page_ingest(jobs.stream_files(spark, src, "fetch_log"), out, ck)
+    found = [(r.key, r.url, r.status) for r in jobs.page_ingest_result(spark, out).collect()]
+    assert sorted(found, key=str) == [("1", "b", "success"), ("2", "c", "fail"), (None, "a", "success")]
+
+
 def test_several_tasks_write_one_large_month(spark):
     out = tempfile.mkdtemp(prefix="month-", dir="/tmp") + "/sales"
     lines = spark.range(0, 60_000, numPartitions=6).selectExpr(
