box_cox_fit: fit the whole grid from one pass of built-in sums

Symptom: the Box-Cox fit spent most of its time in Python, raising every sale line to each of 1,001 powers, and removed repeated lines twice.
Evidence: over 0.03 GB of sale lines the pandas stage took 28 of about 35 task seconds; seconds a GB were JVM 244, Python 678, GC 5, and 118 MB were shuffled.
Fix: Spark sums powers of the logarithms in narrow bins, together with the predictors' cross products, in one pass. A Taylor series in each bin then gives the sums for every lambda, as exact as doubles are. The number of bins depends on the range of the revenue, not on the number of lines. A response without two different positive values now gives a clear error.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 244 s, shuffle 1.35 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3864 -> 718 s, shuffle 8.06 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.42 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 757 -> 259 s, shuffle 1.35 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 45 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,25 +1,29 @@
 """Power transforms fitted by maximum likelihood: Box-Cox for a regression
 response and Yeo-Johnson per group.
 
-Box-Cox evaluates the whole lambda grid in one pass: each Arrow batch adds
-its rows' transformed sums for every grid point, and Spark sums the partial
-results per lambda. Yeo-Johnson first reduces the data to (group, value,
-count), then evaluates refining lambda grids on those distinct values with
-native expressions.
+Box-Cox reads the data once for the whole lambda grid: Spark sums powers of
+the logarithms within narrow bins, and a Taylor series about the middle of
+each bin gives the transformed sums for every grid point. Yeo-Johnson first
+reduces the data to (group, value, count), then evaluates refining lambda
+grids on those distinct values with native expressions.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+import operator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .regression import gram_exprs, gram_from_row
+from .regression import gram_exprs, gram_from_row, merge_grams
+
+#: In bins of this width (for lambdas up to 1), so many terms of the Taylor series are as exact as a double.
+BIN_WIDTH = 0.3
+TAYLOR_TERMS = 12
 
 
 def box_cox_grid(points: int = 1000, lo: float = -10.0, hi: float = 10.0) -> np.ndarray:
@@ -27,58 +31,69 @@ def box_cox_grid(points: int = 1000, lo: float = -10.0, hi: float = 10.0) -> np.
     return np.unique(np.concatenate([np.linspace(lo, hi, points), [0.0]]))
 
 
+def log_bins(df: DataFrame, y: str, xs: list[str], width: float) -> DataFrame:
+    """Rows with positive ``y`` summed up in bins of its logarithm.
+
+    With d the distance of log y from the middle of its bin, ``sums`` has one
+    array for the count and one for each of ``xs``: the sums of 1 or x times
+    d^0, d^1, ... d^TAYLOR_TERMS. A bin also has the Gram columns of ``xs``
+    and its ``lowest`` and ``highest`` y.
+    """
+    data = (
+        df.select(F.col(y).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in xs])
+        .filter(F.col("y") > 0)
+        .withColumn("_log", F.log("y"))
+        .withColumn("_bin", F.rint(F.col("_log") / width))
+        .withColumn("_d", F.col("_log") - F.col("_bin") * width)
+    )
+    powers = list(itertools.accumulate([F.lit(1.0)] + [F.col("_d")] * TAYLOR_TERMS, operator.mul))
+    factors = [F.lit(1.0)] + [F.coalesce(x, F.lit(math.nan)) for x in xs]  # a fit with a NULL in it is NaN
+    sums = F.array(*[F.array(*[F.sum(x * d) for d in powers]) for x in factors])
+    return data.groupBy((F.col("_bin") * width).alias("middle")).agg(
+        *gram_exprs(xs), F.min("y").alias("lowest"), F.max("y").alias("highest"), sums.alias("sums")
+    )
+
+
 def box_cox_fit(df: DataFrame, y: str, xs: list[str], grid: np.ndarray | None = None) -> dict:
     """Profile-likelihood Box-Cox over a grid; returns lambda, objective and refitted coefficients.
 
     The response is divided by its geometric mean g before powering, which
     keeps powers of +-10 in range; the results are mapped back exactly
-    (z = g^lambda z_g + (g^lambda - 1)/lambda).
+    (z = g^lambda z_g + (g^lambda - 1)/lambda). The number of bins depends on
+    the range of the response, not on the number of rows.
     """
     grid = box_cox_grid() if grid is None else np.asarray(grid, dtype=float)
-    data = df.select(F.col(y).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in xs]).filter(
-        F.col("y") > 0
-    )
-    first = data.agg(F.avg(F.log("y")).alias("mlog"), F.sum(F.log("y")).alias("slog"), *gram_exprs(xs, "x")).first()
-    g_xs = gram_from_row(first, xs, "x")
-    n = g_xs.n
-    lng = float(first["mlog"])
-    slog = float(first["slog"])
     k = len(xs)
-    lams = grid.copy()
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc_z = np.zeros(len(lams))
-        acc_zz = np.zeros(len(lams))
-        acc_zx = np.zeros((len(lams), k))
-        for b in batches:
-            for start in range(0, len(b), 2000):
-                part = b.iloc[start : start + 2000]
-                lr = np.log(part["y"].to_numpy()) - lng
-                x = part[xs].to_numpy() - g_xs.mean
-                with np.errstate(over="ignore", invalid="ignore"):
-                    lam = lams[:, None]
-                    z = np.where(lam == 0, lr[None, :], np.expm1(lam * lr[None, :]) / np.where(lam == 0, 1.0, lam))
-                acc_z += z.sum(axis=1)
-                acc_zz += (z * z).sum(axis=1)
-                acc_zx += z @ x
-        out = {"i": np.arange(len(lams)), "sz": acc_z, "szz": acc_zz}
-        for j in range(k):
-            out[f"sx{j}"] = acc_zx[:, j]
-        yield pd.DataFrame(out)
-
-    schema = "i long, sz double, szz double" + "".join(f", sx{j} double" for j in range(k))
-    sums = data.mapInPandas(partial_sums, schema).groupBy("i").agg(
-        F.sum("sz").alias("sz"), F.sum("szz").alias("szz"), *[F.sum(f"sx{j}").alias(f"sx{j}") for j in range(k)]
-    )
-    rows = sorted(sums.collect(), key=lambda r: r["i"])
-    sxx = g_xs.cross
-    sxx_inv = np.linalg.pinv(sxx) if k else np.zeros((0, 0))
+    bins = log_bins(df, y, xs, BIN_WIDTH / max(1.0, float(np.abs(grid).max()))).collect()
+    if len({r[c] for r in bins for c in ("lowest", "highest")}) < 2:
+        raise ValueError(f"{y} needs two different positive values")
+    bins.sort(key=lambda r: r["middle"])
+    g_xs = merge_grams([gram_from_row(r, xs) for r in bins])
+    n = g_xs.n
+    sums = np.array([r["sums"] for r in bins])
+    sums[:, 1:] -= g_xs.mean[:, None] * sums[:, :1]  # centres x
+    middle = np.array([r["middle"] for r in bins])
+    slog = float(sums[:, 0, 0] @ middle + sums[:, 0, 1].sum())
+    lng = slog / n
+    middle -= lng
+
+    # With q = (e^(lambda d) - 1) / lambda, the series of q and of its square in powers of d from 1 on
+    m = np.arange(1, TAYLOR_TERMS + 1)
+    q_terms = 1.0 / np.cumprod(m, dtype=float)
+    qq_terms = (2.0**m - 2) * q_terms
+    sxx_inv = np.linalg.pinv(g_xs.cross) if k else np.zeros((0, 0))
     best = None
-    for r in rows:
-        lam = float(lams[r["i"]])
-        mz = r["sz"] / n
-        szz = r["szz"] - n * mz * mz
-        szx = np.array([r[f"sx{j}"] for j in range(k)])  # x already centred
+    for lam in map(float, grid):
+        q = q_terms * lam ** (m - 1)
+        qq = qq_terms * lam ** np.maximum(m - 2, 0)
+        with np.errstate(over="ignore", invalid="ignore"):
+            z = np.expm1(lam * middle) / lam if lam else middle  # in the middle of each bin; elsewhere z + slope q
+            slope = np.exp(lam * middle)
+            by_power = np.column_stack([z, np.outer(slope, q)])
+            squared_by_power = np.column_stack([z**2, np.outer(2 * z * slope, q) + np.outer(slope**2, qq)])
+            sz, *szx = np.einsum("bm,bxm->x", by_power, sums)
+            mz = float(sz) / n
+            szz = float((squared_by_power * sums[:, 0]).sum()) - n * mz * mz
         beta = sxx_inv @ szx if k else np.zeros(0)
         sse = max(szz - float(beta @ szx), 0.0)
         if sse <= 0:
@@ -88,7 +103,7 @@ def box_cox_fit(df: DataFrame, y: str, xs: list[str], grid: np.ndarray | None =
         if best is None or obj > best[1] + 1e-12 * abs(best[1]):
             best = (lam, obj, mz, beta)
     lam, obj, mz, beta = best
-    # the batches centred x, so the intercept at x = 0 subtracts the slopes times the means
+    # x is centred, so the intercept at x = 0 subtracts the slopes times the means
     b0_g = mz - float(beta @ g_xs.mean) if k else mz
     scale = math.exp(lam * lng)
     if lam == 0:

@@ -73,6 +73,15 @@ def gram_from_row(row, cols: list[str], prefix: str = "") -> Gram:
     return Gram(list(cols), n, mean, cross)
 
 
+def merge_grams(parts: list[Gram]) -> Gram:
+    """The Gram of all rows from those of separate groups of rows."""
+    sizes = np.array([g.n for g in parts], dtype=float)
+    means = np.array([g.mean for g in parts])
+    mean = sizes @ means / sizes.sum()
+    between = (means - mean).T @ ((means - mean) * sizes[:, None])
+    return Gram(parts[0].names, int(sizes.sum()), mean, sum(g.cross for g in parts) + between)
+
+
 def gram(df: DataFrame, cols: list[str]) -> Gram:
     """One aggregation pass: n, means and centred cross products of ``cols``."""
     return gram_from_row(df.agg(*gram_exprs(cols)).first(), cols)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfspark.functions import distributions as D
+from shelfspark.operators import power
 from shelfspark.operators import regression as R
 from shelfspark.plans import regression as q
 
@@ -111,6 +112,45 @@ def test_box_cox_choice_is_grid_maximum(spark, sf001, rows):
     assert got[0]["objective"] == pytest.approx(scores[max(scores, key=scores.get)], rel=1e-8)
 
 
+def test_box_cox_of_a_wide_response_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    y, a, b = np.exp(rng.normal(1, 3, 400)), rng.normal(50, 2, 400), rng.integers(0, 4, 400).astype(float)
+    y = np.round(y * (1 + b), 4) + 1e-4
+    odd = [(0.0, 1.0, 1.0), (-3.0, 1.0, 1.0), (None, 1.0, 1.0)]
+    rows = spark.createDataFrame([*zip(y.tolist(), a.tolist(), b.tolist()), *odd], "y double, a double, b double")
+    x = np.column_stack([np.ones(400), a, b])
+
+    def fit(lam):
+        z = np.log(y) if lam == 0 else (y**lam - 1) / lam
+        beta = np.linalg.lstsq(x, z, rcond=None)[0]
+        return -200 * math.log(np.sum((z - x @ beta) ** 2) / 400) + (lam - 1) * np.sum(np.log(y)), beta
+
+    for grid in (np.linspace(-1, 1, 41), np.array([0.0]), np.array([-1.5]), np.array([2.0])):
+        got = power.box_cox_fit(rows, "y", ["a", "b"], grid)
+        assert got["lambda"] == max(grid, key=lambda lam: fit(lam)[0])
+        objective, beta = fit(got["lambda"])
+        assert got["objective"] == pytest.approx(objective, rel=1e-9)
+        assert [c for _, c in got["coef"]] == pytest.approx(beta, rel=1e-6)
+
+
+def test_box_cox_reads_sums_of_bins_without_python(spark):
+    rows = spark.range(1, 5001).selectExpr("double(id) y", "double(id % 7) x")
+    bins = power.log_bins(rows, "y", ["x"], 0.03)
+    assert "Pandas" not in bins._jdf.queryExecution().executedPlan().toString()
+    assert bins.count() < 300
+    for few in (rows.filter("y < 0"), rows.filter("y = 7").union(rows.filter("y = 7"))):
+        with pytest.raises(ValueError, match="two different"):
+            power.box_cox_fit(few, "y", ["x"])
+
+
+def test_merged_grams_equal_the_gram_of_all_rows(spark):
+    rows = spark.range(100).selectExpr("id % 3 part", "double(id * id) x", "double(id % 7) y")
+    whole, merged = R.gram(rows, ["x", "y"]), R.merge_grams(list(R.grouped_grams(rows, "part", ["x", "y"]).values()))
+    assert merged.n == whole.n == 100
+    assert merged.mean == pytest.approx(whole.mean)
+    assert merged.cross == pytest.approx(whole.cross)
+
+
 def test_hand_worked_simple_regression(spark):
     # x = 1..5, y = 2, 4, 5, 4, 5
     df = spark.createDataFrame([(float(i), float(v)) for i, v in zip(range(1, 6), [2, 4, 5, 4, 5])], "x double, y double")
