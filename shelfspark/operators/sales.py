sales_load_check: join the sale lines once and store them

Symptom: checking the sale lines shuffled far more than it read, since repeated lines were removed and products joined three times: for the valid lines, for the quarantine and for the result.
Evidence: over 0.03 GB of sale lines 855 MB were shuffled by 3 sort-merge joins and 13 exchanges; 1222 CPU seconds a GB.
Fix: the checked lines are written once, as one more table beside the others; the valid lines, the quarantine and the result are read from it.
Effect: at 1 GB of input CPU 832 -> 533 s, shuffle 4.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.45 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7168 -> 3127 s, shuffle 45.18 -> 16.67 GB, spill 13.83 -> 4.00 GB, read 5.84 -> 6.98 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 764 -> 514 s, shuffle 4.40 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -155,13 +155,20 @@ def checked_lines(lines: DataFrame, products: DataFrame, shops: DataFrame) -> Da
     )
 
 
-def write_checked_lines(checked: DataFrame, folder: str) -> None:
-    """Write ``valid`` lines, the ``quarantine`` with its faults, and the number of lines per fault."""
+def write_checked_lines(checked: DataFrame, folder: str) -> DataFrame:
+    """Write ``valid`` lines, the ``quarantine`` with its faults, and the number of lines per fault.
+
+    All lines are written as ``checked`` first and returned from there, so
+    that they are joined once however many tables are made of them.
+    """
+    checked.write.parquet(f"{folder}/checked")
+    checked = checked.sparkSession.read.schema(checked.schema).parquet(f"{folder}/checked")
     checked.filter("valid").drop("valid", "faults").write.parquet(f"{folder}/valid")
     checked.filter("NOT valid").drop("valid").write.parquet(f"{folder}/quarantine")
     quarantine = checked.sparkSession.read.parquet(f"{folder}/quarantine")
     counts = quarantine.select(F.explode(F.split("faults", ", ")).alias("fault")).groupBy("fault")
     counts.agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{folder}/fault_counts")
+    return checked
 
 
 def keyword_pattern(keywords: list[str], whole_word: bool) -> str:

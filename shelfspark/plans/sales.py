@@ -135,8 +135,8 @@ def sales_load_check(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "book_products"),
         read_table(spark, root, "shop_list"),
     )
-    sales.write_checked_lines(checked, new_folder(spark, "load-check"))
-    return checked.select("sale_id", "location", "valid", "faults")
+    written = sales.write_checked_lines(checked, new_folder(spark, "load-check"))
+    return written.select("sale_id", "location", "valid", "faults")
 
 
 SALES_LOAD_CHECK_SQL = f"""WITH {UNIQUE_SALES},

@@ -3,6 +3,7 @@
 import tempfile
 
 from shelfspark.operators.sales import checked_lines, write_checked_lines
+from shelfspark.plans.sales import sales_load_check
 
 
 def test_valid_and_faulty_lines_are_written_apart(spark):
@@ -22,3 +23,10 @@ def test_valid_and_faulty_lines_are_written_apart(spark):
     }
     counts = {r.fault: r.lines for r in spark.read.parquet(f"{folder}/fault_counts").collect()}
     assert counts["unknown_shop"] == 2 and counts["no_amount"] == 1
+
+
+def test_checked_lines_are_not_joined_again_after_they_are_written(spark, sf001):
+    checked = sales_load_check(spark, sf001)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert checked.count() == checked.select("sale_id").distinct().count() > 0
