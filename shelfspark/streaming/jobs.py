page_ingest_stream: don't sort pages before they are shuffled

Symptom: since the ingest finds first fetches with built-in operators, its tasks held more memory than before.
Evidence: over 206,710 fetches (80 MB) the highest execution memory of a task was 220 MB, against 51 MB with the earlier pandas function: the aggregation sorted whole pages both before and after the shuffle.
Fix: fetches are dealt out by key first, so they are sorted once, after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 282 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5313 -> 430 s, shuffle 1.67 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1086 -> 272 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -89,8 +89,12 @@ def fetches_and_new_keys(stream: DataFrame) -> DataFrame:
 
 
 def first_fetches(batch: DataFrame) -> DataFrame:
-    """The first fetch of each new key. Structs compare by their first fields, here ``PAGE_KEY_ORDER``."""
-    firsts = batch.groupBy("key").agg(F.min("fetch").alias("fetch"), F.bool_or("new_key").alias("new_key"))
+    """The first fetch of each new key. Structs compare by their first fields, here ``PAGE_KEY_ORDER``.
+
+    Aggregating structs sorts the rows. Dealing them out by key first keeps
+    tasks from sorting whole pages before the shuffle as well.
+    """
+    firsts = batch.repartition("key").groupBy("key").agg(F.min("fetch").alias("fetch"), F.bool_or("new_key").alias("new_key"))
     return firsts.filter("new_key").select("key", "fetch.*")
 
 

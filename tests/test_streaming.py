@@ -133,6 +133,8 @@ def test_first_fetch_of_odd_rows_is_found_without_python(spark):
     }
     plan = firsts._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
+    # Pages are not sorted before they are shuffled.
+    assert "partial_min(fetch" in plan and "partial_min(fetch" not in plan.split("REPARTITION_BY_COL")[-1]
 
 
 def test_a_repeated_page_batch_adds_only_what_is_missing(spark):
